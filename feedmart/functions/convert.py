@@ -48,3 +48,30 @@ def is_lost(value: Column, target_type: str) -> Column:
 def lost_flag(value: Column, target_type: str) -> Column:
     """1 where :func:`is_lost`, else 0; handy inside ``sum``."""
     return F.when(is_lost(value, target_type), F.lit(1)).otherwise(F.lit(0))
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def convert_sql(source: str, target_type: str) -> str:
+    """SQL text of :func:`convert` over column ``source``.
+
+    Jobs that measure hundreds of columns build their expressions as SQL text, which the
+    JVM parses in one call per expression instead of many Python-to-JVM calls.
+    """
+    target_type = target_type.strip().lower()
+    if target_type == "string":
+        return f"CAST({quote(source)} AS STRING)"
+    return f"try_cast({quote(source)} AS {target_type})"
+
+
+def lost_sql(source: str, target_type: str) -> str:
+    """SQL text of :func:`is_lost`."""
+    return f"({quote(source)} IS NOT NULL AND {convert_sql(source, target_type)} IS NULL)"

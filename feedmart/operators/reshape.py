@@ -25,3 +25,54 @@ def label_struct(labels: dict[str, object], values: dict[str, Column]) -> Column
     parts = [F.lit(v).alias(k) for k, v in labels.items()]
     parts += [c.alias(k) for k, c in values.items()]
     return F.struct(*parts)
+
+
+# Aggregate expressions per pass. Planning and code generation grow faster than linearly
+# with the width of one aggregate, while column pruning lets every pass read only its own
+# columns, so several narrow passes read the same bytes as one wide pass, but plan and run
+# much faster.
+MEASURES_PER_PASS = 200
+
+
+def measure_columns(
+    df: DataFrame,
+    labels: Sequence[str],
+    items: Sequence[tuple[Sequence[str], Sequence[str]]],
+    measures: Sequence[str],
+    group_by: Sequence[str] = (),
+    per_pass: int | None = None,
+) -> DataFrame:
+    """Aggregate many per-column measures and return them one row per item.
+
+    ``items``: per item, its label values (strings, one per ``labels``) and one SQL
+    aggregate expression per ``measures``. The result has columns ``group_by``,
+    ``labels`` and ``measures``. Items are aggregated in passes of at most ``per_pass``
+    expressions, each pass combined map-side, and the passes are unioned into one job.
+    """
+    from feedmart.functions.convert import quote, sql_text
+
+    if not items:
+        raise ValueError("No columns to measure.")
+    per_item = max(1, len(measures))
+    step = max(1, (per_pass or MEASURES_PER_PASS) // per_item)
+    parts = []
+    keys = [quote(g) for g in group_by]
+    for start in range(0, len(items), step):
+        chunk = items[start : start + step]
+        aggs = []
+        stack_args = []
+        for k, (label_values, exprs) in enumerate(chunk):
+            names = [f"m{k}_{j}" for j in range(len(exprs))]
+            aggs += [f"{e} AS {n}" for e, n in zip(exprs, names)]
+            stack_args += [sql_text(v) for v in label_values] + names
+        if keys:
+            grouped = df.groupBy(*[F.col(k) for k in keys]).agg(*[F.expr(a) for a in aggs])
+        else:
+            grouped = df.selectExpr(*aggs)
+        out_cols = ", ".join(quote(c) for c in (*labels, *measures))
+        generator = f"stack({len(chunk)}, {', '.join(stack_args)}) AS ({out_cols})"
+        parts.append(grouped.selectExpr(*keys, generator))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

@@ -15,13 +15,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.convert import convert
+from feedmart.functions.convert import convert_sql
 from feedmart.functions.keys import consumer_key
 from feedmart.operators.dictionary import INDIVIDUAL, Product
-from feedmart.operators.reshape import unpivot_structs
+from feedmart.operators.reshape import measure_columns
 from feedmart.operators.shape import CONSUMER_LINK, build_product, col, load_time, payload_column
 from feedmart.operators.state import Ledger
-from feedmart.session import job_folder
+from feedmart.session import ensure_checkpoint_dir, job_folder
 from feedmart.sources.pointer import pointer_lines
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -233,20 +233,19 @@ def attribute_churn_between_deliveries(spark: SparkSession, tables_dir: str) ->
     pair = single_rows(old).withColumnRenamed("_v", "_old").join(
         single_rows(new).withColumnRenamed("_v", "_new"), "_key"
     )
+    # The pair of raw rows is written once, so each aggregation pass below reads it
+    # instead of recomputing both deliveries' grouping and the join.
+    ensure_checkpoint_dir(spark)
+    flat = pair.select(
+        *[F.col("_old")[c].alias(f"o{i}") for i, c in enumerate(raw_columns)],
+        *[F.col("_new")[c].alias(f"n{i}") for i, c in enumerate(raw_columns)],
+    ).checkpoint()
+    index = {c: i for i, c in enumerate(raw_columns)}
     tagged = [(p.table, f) for p in tables.dictionary for f in p.fields]
-    aggs = [F.count(F.lit(1)).alias("compared")]
-    for i, (_, f) in enumerate(tagged):
-        o = convert(F.col("_old")[f.source], f.type)
-        n = convert(F.col("_new")[f.source], f.type)
-        aggs.append(F.count(F.when(~o.eqNullSafe(n), F.lit(1))).alias(f"c{i}"))
-    wide = pair.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table).alias("product_table"),
-            F.lit(f.target).alias("target_column"),
-            F.col(f"c{i}").alias("changed"),
-        )
-        for i, (table, f) in enumerate(tagged)
-    ]
-    long = unpivot_structs(wide, ["compared"], entries)
+    items = []
+    for table, f in tagged:
+        o = convert_sql(f"o{index[f.source]}", f.type)
+        n = convert_sql(f"n{index[f.source]}", f.type)
+        items.append(([table, f.target], ["count(1)", f"count(CASE WHEN NOT ({o} <=> {n}) THEN 1 END)"]))
+    long = measure_columns(flat, ["product_table", "target_column"], items, ["compared", "changed"])
     return long.select("product_table", "target_column", "compared", "changed")

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.convert import convert
+from feedmart.functions.convert import convert, convert_sql
 from feedmart.functions.keys import consumer_key, household, normalise_state
 from feedmart.operators.cooccurrence import pair_counts
 from feedmart.operators.dictionary import INTERESTS, PURCHASES, Field
-from feedmart.operators.reshape import unpivot_structs
+from feedmart.operators.reshape import measure_columns, unpivot_structs
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -34,24 +34,23 @@ def is_one(f: Field) -> Column:
     return value(f) == F.lit(1)
 
 
+def _indicator_items(tagged) -> list:
+    items = []
+    for labels, f in tagged:
+        v = convert_sql(f.source, f.type)
+        items.append((labels, [f"count(CASE WHEN {v} = 1 THEN 1 END)", f"count({v})"]))
+    return items
+
+
+def _share(ones: str, non_null: str) -> Column:
+    return F.when(F.col(non_null) > 0, F.col(ones) / F.col(non_null)).cast("double")
+
+
 def penetration(rows: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """Per field: rows with value 1, rows with a value, and their ratio."""
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(F.count(F.when(is_one(f), F.lit(1))).alias(f"o{i}"))
-        aggs.append(F.count(value(f)).alias(f"n{i}"))
-    wide = rows.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f.target).alias("target_column"),
-            F.col(f"o{i}").alias("ones"),
-            F.col(f"n{i}").alias("non_null"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    long = unpivot_structs(wide, [], entries)
-    share = F.when(F.col("non_null") > 0, F.col("ones") / F.col("non_null")).cast("double")
-    return long.select("target_column", "ones", "non_null", share.alias("share"))
+    items = _indicator_items([([f.target], f) for f in fields])
+    long = measure_columns(rows, ["target_column"], items, ["ones", "non_null"])
+    return long.select("target_column", "ones", "non_null", _share("ones", "non_null").alias("share"))
 
 
 def interest_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,20 +166,11 @@ def indicator_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = [(PURCHASES, f) for f in indicator_fields(tables, PURCHASES)]
     tagged += [(INTERESTS, f) for f in indicator_fields(tables, INTERESTS)]
     rows = tables.feed.where(F.col(DELIVERY_COLUMN).isin(old, new))
-    aggs = []
-    for i, (_, f) in enumerate(tagged):
-        aggs.append(F.count(F.when(is_one(f), F.lit(1))).alias(f"o{i}"))
-        aggs.append(F.count(value(f)).alias(f"n{i}"))
-    per_delivery = rows.groupBy(DELIVERY_COLUMN).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table).alias("product_table"),
-            F.lit(f.target).alias("target_column"),
-            F.when(F.col(f"n{i}") > 0, F.col(f"o{i}") / F.col(f"n{i}")).cast("double").alias("share"),
-        )
-        for i, (table, f) in enumerate(tagged)
-    ]
-    long = unpivot_structs(per_delivery, [DELIVERY_COLUMN], entries)
+    items = _indicator_items([([t, f.target], f) for t, f in tagged])
+    counted = measure_columns(
+        rows, ["product_table", "target_column"], items, ["ones", "non_null"], group_by=[DELIVERY_COLUMN]
+    )
+    long = counted.withColumn("share", _share("ones", "non_null"))
     both = long.groupBy("product_table", "target_column").agg(
         F.max(F.when(F.col(DELIVERY_COLUMN) == F.lit(old), F.col("share"))).alias("old_share"),
         F.max(F.when(F.col(DELIVERY_COLUMN) == F.lit(new), F.col("share"))).alias("new_share"),

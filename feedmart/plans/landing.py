@@ -114,7 +114,7 @@ def out_of_order_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         list(enumerate(tables.pointer.listed, start=1)), f"position int, {DELIVERY_COLUMN} string"
     )
     dated = listed.withColumn(
-        "name_date", F.try_to_date(F.substring(DELIVERY_COLUMN, 1, 8), F.lit("yyyyMMdd"))
+        "name_date", F.try_to_date(F.substring(DELIVERY_COLUMN, 1, 8), "yyyyMMdd")
     )
     earlier = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     flagged = dated.withColumn(

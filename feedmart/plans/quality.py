@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.convert import convert, is_lost
+from feedmart.functions.convert import lost_sql, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
-from feedmart.operators.reshape import unpivot_structs
+from feedmart.operators.reshape import measure_columns, unpivot_structs
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -116,30 +116,25 @@ def cast_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product column: delivered values the declared conversion turns into null."""
     tables = FeedTables(spark, tables_dir)
     tagged = [(p.table, f) for p in tables.dictionary for f in p.fields]
-    return _loss_table(tables.current_rows(), tagged, with_detail=True)
-
-
-def _loss_table(rows: DataFrame, tagged, with_detail: bool) -> DataFrame:
-    aggs = []
-    for i, (_, f) in enumerate(tagged):
-        src = col(f.source)
-        aggs.append(F.count(src).alias(f"n{i}"))
-        aggs.append(F.count(F.when(is_lost(src, f.type), F.lit(1))).alias(f"l{i}"))
-    wide = rows.agg(*aggs)
-    entries = []
-    for i, (table, f) in enumerate(tagged):
-        parts = [F.lit(table).alias("product_table"), F.lit(f.target).alias("target_column")]
-        if with_detail:
-            parts += [F.lit(f.source).alias("source_column"), F.lit(f.type).alias("target_type")]
-        parts += [F.col(f"n{i}").alias("non_null_inputs"), F.col(f"l{i}").alias("lost")]
-        entries.append(F.struct(*parts))
-    long = unpivot_structs(wide, [], entries)
-    if not with_detail:
-        return long
+    long = loss_measures(tables.current_rows(), tagged, detail=True)
     share = F.when(F.col("non_null_inputs") > 0, F.col("lost") / F.col("non_null_inputs"))
     return long.withColumn("lost_share", share.cast("double"))
 
 
+def loss_measures(rows: DataFrame, tagged, detail: bool = False) -> DataFrame:
+    """Per (product, field): non-null inputs and values lost by conversion, over ``rows``."""
+    labels = ["product_table", "target_column"] + (["source_column", "target_type"] if detail else [])
+    items = []
+    for table, f in tagged:
+        values = [table, f.target] + ([f.source, f.type] if detail else [])
+        exprs = [
+            f"count({quote(f.source)})",
+            f"count(CASE WHEN {lost_sql(f.source, f.type)} THEN 1 END)",
+        ]
+        items.append((values, exprs))
+    return measure_columns(rows, labels, items, ["non_null_inputs", "lost"])
+
+
 # Plain or exponent decimal notation, after trimming.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -153,31 +148,33 @@ def pct_unit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         for f in p.fields
         if f.type == "decimal(3,2)" and f.target.endswith("_PCT")
     ]
-    rows = tables.current_rows()
-    aggs = []
-    for i, (_, f) in enumerate(tagged):
-        text = F.trim(col(f.source))
-        numeric = text.rlike(NUMERIC_PATTERN)
-        number = F.when(numeric, text.try_cast("double"))
-        aggs += [
-            F.count(F.when(number.between(0, 1), F.lit(1))).alias(f"f{i}"),
-            F.count(F.when((number > 1) & (number <= 100), F.lit(1))).alias(f"p{i}"),
-            F.count(F.when(numeric, F.lit(1))).alias(f"a{i}"),
-            F.count(F.when(col(f.source).isNotNull() & ~numeric, F.lit(1))).alias(f"x{i}"),
+    pattern = sql_text(NUMERIC_PATTERN)
+    items = []
+    for table, f in tagged:
+        text = f"trim({quote(f.source)})"
+        numeric = f"({text} RLIKE {pattern})"
+        number = f"(CASE WHEN {numeric} THEN try_cast({text} AS DOUBLE) END)"
+        exprs = [
+            f"count(CASE WHEN {number} BETWEEN 0 AND 1 THEN 1 END)",
+            f"count(CASE WHEN {number} > 1 AND {number} <= 100 THEN 1 END)",
+            f"count(CASE WHEN {numeric} THEN 1 END)",
+            f"count(CASE WHEN {quote(f.source)} IS NOT NULL AND NOT {numeric} THEN 1 END)",
         ]
-    wide = rows.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table).alias("product_table"),
-            F.lit(f.target).alias("target_column"),
-            F.col(f"f{i}").alias("fraction_like"),
-            F.col(f"p{i}").alias("percent_like"),
-            (F.col(f"a{i}") - F.col(f"f{i}") - F.col(f"p{i}")).alias("other_numeric"),
-            F.col(f"x{i}").alias("non_numeric"),
-        )
-        for i, (table, f) in enumerate(tagged)
-    ]
-    return unpivot_structs(wide, [], entries)
+        items.append(([table, f.target], exprs))
+    long = measure_columns(
+        tables.current_rows(),
+        ["product_table", "target_column"],
+        items,
+        ["fraction_like", "percent_like", "_numeric", "non_numeric"],
+    )
+    return long.select(
+        "product_table",
+        "target_column",
+        "fraction_like",
+        "percent_like",
+        (F.col("_numeric") - F.col("fraction_like") - F.col("percent_like")).alias("other_numeric"),
+        "non_numeric",
+    )
 
 
 def _column_values(feed: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
@@ -218,27 +215,41 @@ def column_profile_approx(
 ) -> DataFrame:
     """Approximate distinct values per raw column over all rows, exact for small counts.
 
-    One pass computes exact non-null counts and a HyperLogLog++ estimate per column. Columns
-    whose estimate is small are then counted exactly; their explode collapses map-side to a
-    handful of values per task, so the second pass stays cheap.
+    One pass explodes every cell into (column, value) and aggregates per column: an exact
+    non-null count and a HyperLogLog++ sketch, both merged map-side, so only one sketch
+    per column and task is shuffled. Columns whose estimate is small are then counted
+    exactly; their values collapse map-side to a handful per task, so that pass is cheap.
     """
     feed = FeedTables(spark, tables_dir).feed
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(col(c)).alias(f"n{i}"), F.approx_count_distinct(col(c), relative_error).alias(f"d{i}")]
-    wide = feed.agg(*aggs).first()
-    small = [c for i, c in enumerate(columns) if wide[f"d{i}"] < EXACT_BELOW]
-    exact: dict[str, int] = {}
+    values = _column_values(feed, columns, [])
+    estimated = values.groupBy("column_name").agg(
+        F.count("value").alias("non_null"),
+        F.approx_count_distinct("value", relative_error).alias("estimate"),
+    )
+    estimated = estimated.checkpoint() if _ensure(spark) else estimated
+    small = [r["column_name"] for r in estimated.where(F.col("estimate") < EXACT_BELOW).select("column_name").collect()]
+    exact = None
     if small:
-        values = _column_values(feed, small, []).where(F.col("value").isNotNull())
-        counted = values.groupBy("column_name", "value").agg().groupBy("column_name").count()
-        exact = {r["column_name"]: r["count"] for r in counted.collect()}
-    result = [
-        (c, wide[f"n{i}"], min(exact.get(c, wide[f"d{i}"]) if c in small else wide[f"d{i}"], wide[f"n{i}"]))
-        for i, c in enumerate(columns)
-    ]
-    return spark.createDataFrame(result, "column_name string, non_null bigint, approx_distinct bigint")
+        exact = (
+            _column_values(feed.select(*[col(c) for c in small]), small, [])
+            .where(F.col("value").isNotNull())
+            .distinct()
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("exact"))
+        )
+    out = estimated if exact is None else estimated.join(exact, "column_name", "left")
+    distinct = F.coalesce(F.col("exact"), F.col("estimate")) if exact is not None else F.col("estimate")
+    return out.select(
+        "column_name", "non_null", F.least(distinct, F.col("non_null")).alias("approx_distinct")
+    )
+
+
+def _ensure(spark: SparkSession) -> bool:
+    from feedmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return True
 
 
 AREA_STAT_PREFIX = "miACS_"

@@ -8,6 +8,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Layout version of the job state kept under the work folder; a new layout gets a new
+# folder instead of misreading state written by an older release.
+STATE_LAYOUT = "state-v1"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     where the previous run stopped instead of mixing state from other inputs.
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/{job}/{digest}"
+    return f"{work_root(spark)}/feedmart/{STATE_LAYOUT}/{job}/{digest}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
