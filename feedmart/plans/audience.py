@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.convert import convert
 from feedmart.functions.keys import consumer_key, household, normalise_city, normalise_state
+from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
+from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
+from feedmart.functions.sql import STATE_SQL as _ST
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import FeedTables
 
 STATE_COLUMN = "INPUT_STATE_3038"
@@ -43,7 +47,7 @@ def top_cities(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame
     counted = (
         rows.select(
             normalise_city(col(CITY_COLUMN)).alias("city"),
-            normalise_state(col(STATE_COLUMN)).alias("state"),
+            F.upper(F.trim(col(STATE_COLUMN))).alias("state"),
             consumer_key(col(CONSUMER_LINK)).alias("key"),
         )
         .where(F.col("city").isNotNull() & F.col("key").isNotNull())
@@ -120,3 +124,37 @@ def income_quantiles_by_state_approx(
         F.col("q")[0].cast("int").alias("p50"),
         F.col("q")[1].cast("int").alias("p90"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+
+CONSUMERS_BY_STATE_SQL = f"""WITH {_CTES}
+SELECT {_ST} AS state, count(*) AS rows, count(DISTINCT {_K}) AS consumers FROM cur GROUP BY 1"""
+
+TOP_CITIES_SQL = f"""WITH {_CTES},
+c AS (
+    SELECT nullif(trim(regexp_replace(upper(trim(INPUT_CITY_3040)), '\\s+', ' ', 'g')), '') AS city,
+           upper(trim(INPUT_STATE_3038)) AS state, {_K} AS k
+    FROM cur
+),
+g AS (SELECT city, state, count(DISTINCT k) AS consumers FROM c WHERE city IS NOT NULL AND k IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY consumers DESC, city, state NULLS FIRST) AS INTEGER) AS rank, city, state, consumers
+FROM g QUALIFY rank <= 20"""
+
+BIRTH_DECADE_DISTRIBUTION_SQL = f"""WITH {_CTES},
+y AS (SELECT CASE WHEN regexp_matches(trim(IBE8623_01), '^[+-]?[0-9]+$') THEN try_cast(trim(IBE8623_01) AS SMALLINT) END AS y FROM cur)
+SELECT CASE WHEN y BETWEEN 1900 AND 2024 THEN CAST(floor(y / 10) * 10 AS INTEGER) END AS birth_decade, count(*) AS rows
+FROM y GROUP BY 1"""
+
+HOUSEHOLD_SIZE_DISTRIBUTION_SQL = f"""WITH {_CTES},
+h AS (SELECT {_HH} AS hh, count(DISTINCT {_K}) AS household_size FROM cur WHERE {_HH} IS NOT NULL GROUP BY 1)
+SELECT household_size, count(*) AS households FROM h GROUP BY 1"""
+
+HOT_ADDRESS_LINKS_SQL = """WITH t AS (SELECT count(*) AS n FROM consumer_feed),
+g AS (
+    SELECT INPUT_ABILITEC_ADDRESS_LINK_16BYTE AS address_link, count(*) AS rows
+    FROM consumer_feed WHERE INPUT_ABILITEC_ADDRESS_LINK_16BYTE IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, address_link) AS INTEGER) AS rank, address_link, rows,
+       rows / (SELECT n FROM t) AS share
+FROM g QUALIFY rank <= 10"""

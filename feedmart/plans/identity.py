@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.components import bipartite_components
+from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
+from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
-from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
+from feedmart.sources.tables import FeedTables
 
 FIRST_NAME_COLUMN = "INPUT_FIRST_NAME_3131"
 LAST_NAME_COLUMN = "INPUT_LAST_NAME_3131"
@@ -173,3 +176,56 @@ def new_consumers_per_delivery(spark: SparkSession, tables_dir: str) -> DataFram
         .cast("bigint")
         .alias("returning_consumers"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+
+DUPLICATE_CONSUMER_LINKS_SQL = f"""WITH {_CTES},
+d AS (SELECT {_K} AS k, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM cur) GROUP BY 1),
+r AS (SELECT {_K} AS k, count(*) AS rows, count(DISTINCT INPUT_ABILITEC_CONSUMER_LINK_16BYTE) AS raw_links
+      FROM cur GROUP BY 1)
+SELECT r.k AS consumer_key, r.rows, d.distinct_rows, r.raw_links
+FROM r JOIN d USING (k) WHERE r.k IS NOT NULL AND r.rows > 1"""
+
+POSSIBLE_DUPLICATE_IDENTITIES_SQL = f"""WITH {_CTES},
+i AS (
+    SELECT nullif(upper(trim(INPUT_FIRST_NAME_3131)), '') AS first_name,
+           nullif(upper(trim(INPUT_LAST_NAME_3131)), '') AS last_name,
+           {_HH} AS household, nullif(trim(IBE8623_01), '') AS birth_year, {_K} AS k
+    FROM consumer_feed WHERE delivery_id IN (SELECT delivery_id FROM listed)
+)
+SELECT first_name, last_name, household, birth_year, count(DISTINCT k) AS consumer_keys, count(*) AS rows
+FROM i
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND household IS NOT NULL
+  AND birth_year IS NOT NULL AND k IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT k) >= 2"""
+
+CONSUMER_DELIVERY_HISTORY_SQL = f"""WITH {_CTES},
+r AS (SELECT {_K} AS k, INPUT_ABILITEC_CONSUMER_LINK_16BYTE AS raw, l.position, l.delivery_id
+      FROM consumer_feed JOIN listed l USING (delivery_id))
+SELECT k AS consumer_key, arg_min(delivery_id, position) AS first_delivery,
+       arg_max(delivery_id, position) AS last_delivery, count(DISTINCT position) AS deliveries,
+       count(*) AS rows, count(DISTINCT raw) AS link_variants
+FROM r WHERE k IS NOT NULL GROUP BY 1"""
+
+NEW_CONSUMERS_PER_DELIVERY_SQL = f"""WITH {_CTES},
+r AS (SELECT {_K} AS k, l.position FROM consumer_feed JOIN listed l USING (delivery_id)),
+fp AS (SELECT k, min(position) AS fp FROM r WHERE k IS NOT NULL GROUP BY 1),
+c AS (SELECT r.position, count(DISTINCT r.k) AS consumers,
+             count(DISTINCT CASE WHEN fp.fp = r.position THEN r.k END) AS new_consumers
+      FROM r JOIN fp USING (k) GROUP BY 1),
+n AS (SELECT position, count(*) AS rows FROM r GROUP BY 1)
+SELECT l.delivery_id, l.position, coalesce(n.rows, 0) AS rows, coalesce(c.consumers, 0) AS consumers,
+       coalesce(c.new_consumers, 0) AS new_consumers,
+       coalesce(c.consumers, 0) - coalesce(c.new_consumers, 0) AS returning_consumers
+FROM listed l LEFT JOIN n USING (position) LEFT JOIN c USING (position)"""
+
+ADDRESS_MOVES_SQL = f"""WITH {_CTES},
+r AS (SELECT {_K} AS k, {_HH} AS hh, l.position FROM consumer_feed JOIN listed l USING (delivery_id)),
+p AS (SELECT k, position, max(hh) AS hh FROM r WHERE k IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT hh) = 1),
+s AS (SELECT k, lag(position) OVER w AS fp, position AS tp, lag(hh) OVER w AS old_hh, hh AS new_hh
+      FROM p WINDOW w AS (PARTITION BY k ORDER BY position))
+SELECT s.k AS consumer_key, a.delivery_id AS from_delivery, b.delivery_id AS to_delivery,
+       old_hh AS old_household, new_hh AS new_household
+FROM s JOIN listed a ON a.position = s.fp JOIN listed b ON b.position = s.tp
+WHERE old_hh <> new_hh"""

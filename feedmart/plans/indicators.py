@@ -16,7 +16,12 @@ from feedmart.functions.keys import consumer_key, household, normalise_state
 from feedmart.operators.cooccurrence import pair_counts
 from feedmart.operators.dictionary import INTERESTS, PURCHASES, Field
 from feedmart.operators.reshape import measure_columns, unpivot_structs
+from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
+from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
+from feedmart.functions.sql import STATE_SQL as _ST
+from feedmart.functions.sql import TINYINT_VALUE_SQL as _ONE
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
 STATE_COLUMN = "INPUT_STATE_3038"
@@ -192,3 +197,69 @@ def indicator_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "new_share",
         (F.col("new_share") - F.col("old_share")).alias("change"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+
+
+def _penetration_sql(product_table: str) -> str:
+    return f"""WITH {_CTES},
+f AS (SELECT DISTINCT source_column, target_column FROM product_fields
+      WHERE product_table = '{product_table}' AND target_type = 'tinyint'),
+u AS (FROM (SELECT * EXCLUDE (delivery_id) FROM cur) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(*)))),
+v AS (SELECT f.target_column, {_ONE} AS v FROM f LEFT JOIN u USING (source_column))
+SELECT target_column, count(*) FILTER (WHERE v = 1) AS ones, count(v) AS non_null,
+       count(*) FILTER (WHERE v = 1) / nullif(count(v), 0) AS share
+FROM v GROUP BY 1"""
+
+
+INTEREST_PENETRATION_SQL = _penetration_sql(INTERESTS)
+PURCHASE_PENETRATION_SQL = _penetration_sql(PURCHASES)
+
+INTEREST_LONG_FORMAT_SQL = f"""WITH {_CTES},
+f AS (SELECT DISTINCT source_column, target_column FROM product_fields
+      WHERE product_table = '{INTERESTS}' AND target_type = 'tinyint'),
+u AS (FROM (SELECT {_K} AS _k, * EXCLUDE (delivery_id) FROM cur) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (_k)))))
+SELECT _k AS consumer_key, f.target_column AS interest, count(*) AS rows
+FROM u JOIN f USING (source_column) WHERE _k IS NOT NULL AND {_ONE} = 1 GROUP BY 1, 2"""
+
+INTEREST_BY_STATE_SQL = f"""WITH {_CTES},
+f AS (SELECT DISTINCT source_column, target_column FROM product_fields
+      WHERE product_table = '{INTERESTS}' AND target_type = 'tinyint'),
+u AS (FROM (SELECT {_K} AS _k, {_ST} AS _state, * EXCLUDE (delivery_id) FROM cur) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (_k, _state)))))
+SELECT _state AS state, f.target_column AS interest, count(DISTINCT _k) AS consumers
+FROM u JOIN f USING (source_column) WHERE _k IS NOT NULL AND {_ONE} = 1 GROUP BY 1, 2"""
+
+
+def _rollup_sql(product_table: str) -> str:
+    return f"""WITH {_CTES},
+f AS (SELECT DISTINCT source_column, target_column FROM product_fields
+      WHERE product_table = '{product_table}' AND target_type = 'tinyint'),
+h AS (SELECT {_HH} AS _hh, {_K} AS _k, * EXCLUDE (delivery_id) FROM cur WHERE {_HH} IS NOT NULL),
+m AS (SELECT _hh, count(DISTINCT _k) AS members, count(*) AS rows FROM h GROUP BY 1),
+u AS (FROM (SELECT * EXCLUDE (_k) FROM h) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (_hh)))))
+SELECT u._hh AS household, f.target_column AS indicator, max({_ONE}) AS value, m.members, m.rows
+FROM u JOIN f USING (source_column) JOIN m USING (_hh)
+GROUP BY u._hh, f.target_column, m.members, m.rows"""
+
+
+HOUSEHOLD_PURCHASE_ROLLUP_SQL = _rollup_sql(PURCHASES)
+HOUSEHOLD_INTEREST_ROLLUP_SQL = _rollup_sql(INTERESTS)
+
+INDICATOR_SHARE_DRIFT_SQL = f"""WITH {_CTES},
+n AS (SELECT max(position) AS n FROM listed),
+od AS (SELECT delivery_id FROM listed WHERE position = (SELECT n - 1 FROM n)),
+nd AS (SELECT delivery_id FROM listed WHERE position = (SELECT n FROM n)),
+f AS (SELECT DISTINCT product_table, source_column, target_column FROM product_fields
+      WHERE product_table IN ('{PURCHASES}', '{INTERESTS}') AND target_type = 'tinyint'),
+u AS (FROM (SELECT * FROM consumer_feed
+        WHERE delivery_id IN (SELECT delivery_id FROM od UNION ALL SELECT delivery_id FROM nd)) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (delivery_id))))),
+s AS (SELECT u.delivery_id, f.product_table, f.target_column,
+             count(*) FILTER (WHERE {_ONE} = 1) / nullif(count({_ONE}), 0) AS share
+      FROM u JOIN f USING (source_column) GROUP BY ALL)
+SELECT f.product_table, f.target_column, o.share AS old_share, w.share AS new_share, w.share - o.share AS change
+FROM f
+LEFT JOIN s o ON o.product_table = f.product_table AND o.target_column = f.target_column
+           AND o.delivery_id = (SELECT delivery_id FROM od)
+LEFT JOIN s w ON w.product_table = f.product_table AND w.target_column = f.target_column
+           AND w.delivery_id = (SELECT delivery_id FROM nd)"""

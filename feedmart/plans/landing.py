@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.pointer import pointer_lines
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -157,3 +158,61 @@ def pointer_resolution_history(spark: SparkSession, tables_dir: str) -> DataFram
         (first | ~F.col("current_delivery").eqNullSafe(previous)).alias("changed"),
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+
+_CURRENT_OBJECTS_SQL = """_last AS (
+    SELECT object_key, arg_max(struct_pack(event_name, size_bytes, etag, event_ts), sequencer) AS last
+    FROM landing_log WHERE object_key <> 'PROSPECT/feed/notification.txt' GROUP BY 1
+),
+_current AS (
+    SELECT object_key, nullif(regexp_extract(object_key, '^PROSPECT/feed/([^/]+)/', 1), '') AS delivery_id,
+           ends_with(object_key, '/_SUCCESS') AS is_marker, last.size_bytes AS size_bytes,
+           last.etag AS etag, last.event_ts AS last_event_ts
+    FROM _last WHERE starts_with(last.event_name, 'ObjectCreated')
+)"""
+
+LANDING_FILE_INVENTORY_SQL = f"""WITH {_CURRENT_OBJECTS_SQL}
+SELECT object_key, delivery_id, is_marker, size_bytes, etag, last_event_ts FROM _current"""
+
+DELIVERY_COMPLETENESS_SQL = f"""WITH {_CTES}, {_CURRENT_OBJECTS_SQL},
+ld AS (
+    SELECT delivery_id, count(*) FILTER (WHERE NOT is_marker) AS data_files,
+           coalesce(sum(size_bytes) FILTER (WHERE NOT is_marker), 0) AS data_bytes, bool_or(is_marker) AS has_marker,
+           min(last_event_ts) FILTER (WHERE NOT is_marker) AS first_file_ts,
+           max(last_event_ts) FILTER (WHERE NOT is_marker) AS last_file_ts
+    FROM _current WHERE delivery_id IS NOT NULL GROUP BY 1
+),
+fr AS (SELECT delivery_id, count(*) AS n FROM consumer_feed GROUP BY 1),
+ids AS (SELECT delivery_id FROM ld UNION SELECT delivery_id FROM fr UNION SELECT delivery_id FROM listed)
+SELECT ids.delivery_id, coalesce(ld.data_files, 0) AS data_files, coalesce(ld.data_bytes, 0) AS data_bytes,
+       coalesce(ld.has_marker, false) AS has_marker, ld.first_file_ts, ld.last_file_ts,
+       ls.position IS NOT NULL AS listed, coalesce(fr.n, 0) AS feed_rows,
+       coalesce(ld.has_marker, false) AND coalesce(ld.data_files, 0) > 0 AND coalesce(fr.n, 0) > 0 AS complete
+FROM ids LEFT JOIN ld USING (delivery_id) LEFT JOIN fr USING (delivery_id) LEFT JOIN listed ls USING (delivery_id)"""
+
+LATE_NOTIFICATIONS_SQL = """SELECT DISTINCT message_id, event_name, object_key, event_ts, received_ts,
+       (epoch_us(received_ts) - epoch_us(event_ts)) / 1e6 AS delay_seconds
+FROM landing_log WHERE epoch_us(received_ts) - epoch_us(event_ts) > 3600000000"""
+
+OUT_OF_ORDER_DELIVERIES_SQL = f"""WITH {_CTES},
+d AS (SELECT delivery_id, position, CAST(try_strptime(substr(delivery_id, 1, 8), '%Y%m%d') AS DATE) AS name_date FROM listed),
+fl AS (SELECT regexp_extract(object_key, '^PROSPECT/feed/([^/]+)/', 1) AS delivery_id, min(event_ts) AS first_landed
+       FROM landing_log WHERE starts_with(event_name, 'ObjectCreated') GROUP BY 1)
+SELECT d.delivery_id, d.position, d.name_date,
+       coalesce(max(d.name_date) OVER (ORDER BY d.position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > d.name_date, false)
+         AS out_of_order,
+       fl.first_landed
+FROM d LEFT JOIN fl USING (delivery_id)"""
+
+POINTER_RESOLUTION_HISTORY_SQL = r"""WITH s AS (SELECT version_no, regexp_split_to_array(content, '\r\n|\r|\n') AS arr FROM pointer_log),
+ln AS (SELECT version_no, trim(arr[i]) AS d, i FROM s, range(1, len(arr) + 1) AS t(i)),
+v AS (SELECT version_no, arg_max(d, i) FILTER (WHERE d <> '') AS cur,
+             count(DISTINCT d) FILTER (WHERE d <> '') AS listed FROM ln GROUP BY 1),
+fr AS (SELECT delivery_id, count(*) AS n FROM consumer_feed GROUP BY 1)
+SELECT p.version_no, p.written_at, v.cur AS current_delivery, coalesce(v.listed, 0) AS listed,
+       coalesce(fr.n, 0) AS feed_rows,
+       (row_number() OVER (ORDER BY p.version_no) = 1)
+         OR (lag(v.cur) OVER (ORDER BY p.version_no) IS DISTINCT FROM v.cur) AS changed
+FROM pointer_log p LEFT JOIN v USING (version_no) LEFT JOIN fr ON fr.delivery_id = v.cur"""

@@ -15,7 +15,11 @@ from feedmart.functions.convert import lost_sql, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
 from feedmart.operators.reshape import measure_columns, unpivot_structs
+from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
+from feedmart.functions.sql import CONVERTED_IS_NULL_SQL as _CONV_NULL
+from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
 LINK_COLUMNS = (CONSUMER_LINK, ADDRESS_LINK)
@@ -272,3 +276,59 @@ def area_stat_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_household.where(F.col("variants") > 1).select(
         F.col("_household").alias("household"), "rows", "variants"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the checks above.
+
+DICTIONARY_CHECK_SQL = """WITH pf AS (SELECT DISTINCT * FROM product_fields),
+rs AS (SELECT product_table, count(*) FILTER (WHERE uses > 1) AS repeated_sources
+       FROM (SELECT product_table, source_column, count(*) AS uses FROM pf GROUP BY ALL) GROUP BY 1)
+SELECT product_table, count(*) AS fields, count(*) + 7 AS width, count(DISTINCT target_column) AS distinct_targets,
+       (min(position) = 8 AND count(DISTINCT position) = count(*) AND max(position) = count(*) + 7) AS positions_ok,
+       rs.repeated_sources,
+       count(*) FILTER (WHERE contains(target_column, ' ') OR contains(target_column, '__')) AS odd_names
+FROM pf JOIN rs USING (product_table) GROUP BY product_table, rs.repeated_sources"""
+
+DELIVERY_ROW_COUNTS_SQL = f"""WITH {_CTES},
+d AS (SELECT delivery_id, count(*) AS n FROM (SELECT DISTINCT * FROM consumer_feed) GROUP BY 1),
+r AS (SELECT delivery_id, {_K} AS k FROM consumer_feed)
+SELECT r.delivery_id, count(*) AS rows, count(DISTINCT k) AS consumers,
+       count(*) FILTER (WHERE k IS NULL) AS unkeyed_rows, count(*) - d.n AS duplicate_rows,
+       ls.position AS pointer_position
+FROM r JOIN d USING (delivery_id) LEFT JOIN listed ls USING (delivery_id)
+GROUP BY r.delivery_id, d.n, ls.position"""
+
+CAST_LOSS_AUDIT_SQL = f"""WITH {_CTES},
+u AS (FROM (SELECT * EXCLUDE (delivery_id) FROM cur) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(*)))),
+j AS (SELECT f.product_table, f.target_column, f.source_column, f.target_type, u.raw,
+             (u.raw IS NOT NULL AND {_CONV_NULL}) AS lost
+      FROM (SELECT DISTINCT * FROM product_fields) f LEFT JOIN u USING (source_column))
+SELECT product_table, target_column, source_column, target_type, count(raw) AS non_null_inputs,
+       count(*) FILTER (WHERE lost) AS lost, count(*) FILTER (WHERE lost) / nullif(count(raw), 0) AS lost_share
+FROM j GROUP BY ALL"""
+
+PCT_UNIT_CHECK_SQL = f"""WITH {_CTES},
+u AS (FROM (SELECT * EXCLUDE (delivery_id) FROM cur) UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(*)))),
+j AS (SELECT f.product_table, f.target_column, u.raw,
+             coalesce(regexp_matches(trim(u.raw), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'), false) AS numeric
+      FROM (SELECT DISTINCT * FROM product_fields) f LEFT JOIN u USING (source_column)
+      WHERE f.target_type = 'decimal(3,2)' AND ends_with(f.target_column, '_PCT')),
+k AS (SELECT *, CASE WHEN numeric THEN try_cast(trim(raw) AS DOUBLE) END AS num FROM j)
+SELECT product_table, target_column,
+       count(*) FILTER (WHERE num BETWEEN 0 AND 1) AS fraction_like,
+       count(*) FILTER (WHERE num > 1 AND num <= 100) AS percent_like,
+       count(*) FILTER (WHERE numeric) - count(*) FILTER (WHERE num BETWEEN 0 AND 1)
+         - count(*) FILTER (WHERE num > 1 AND num <= 100) AS other_numeric,
+       count(*) FILTER (WHERE raw IS NOT NULL AND NOT numeric) AS non_numeric
+FROM k GROUP BY 1, 2"""
+
+COLUMN_PROFILE_SQL = """WITH u AS (FROM consumer_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (delivery_id)))))
+SELECT delivery_id, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND regexp_matches(value, '^\\s*$')) AS blanks,
+       count(DISTINCT value) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM u GROUP BY 1, 2"""
+
+AREA_STAT_CONSISTENCY_SQL = f"""WITH {_CTES},
+h AS (SELECT {_HH} AS household, COLUMNS('^miACS_') FROM cur WHERE {_HH} IS NOT NULL),
+c AS (SELECT household, COLUMNS('^miACS_'), count(*) AS n FROM h GROUP BY ALL)
+SELECT household, sum(n) AS rows, count(*) AS variants FROM c GROUP BY 1 HAVING count(*) > 1"""

@@ -97,3 +97,27 @@ def read_pointer_text(spark, path: str) -> PointerListing:
         "content",
     )
     return resolve_pointer(versioned, 1)
+
+
+# Reference SQL (DuckDB) fragments shared by the reports' SQL cross-checks: the lines of
+# the latest pointer version, the listed deliveries with their 1-based position, the
+# current delivery, and the current delivery's feed rows.
+POINTER_SQL_CTES = r"""
+_latest AS (
+    SELECT regexp_split_to_array(content, '\r\n|\r|\n') AS arr
+    FROM pointer_log ORDER BY version_no DESC LIMIT 1
+),
+_lines AS (
+    SELECT trim(arr[i]) AS delivery_id, i FROM _latest, range(1, len(arr) + 1) AS t(i)
+),
+listed AS (
+    SELECT delivery_id, CAST(row_number() OVER (ORDER BY min(i)) AS INTEGER) AS position
+    FROM _lines WHERE delivery_id <> '' GROUP BY delivery_id
+),
+current_delivery AS (
+    SELECT delivery_id FROM _lines WHERE delivery_id <> '' ORDER BY i DESC LIMIT 1
+),
+cur AS (
+    SELECT f.* FROM consumer_feed f WHERE f.delivery_id = (SELECT delivery_id FROM current_delivery)
+)
+"""
