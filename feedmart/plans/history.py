@@ -25,7 +25,9 @@ from feedmart.session import ensure_checkpoint_dir, job_folder
 from feedmart.sources.pointer import pointer_lines
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
-KEY = consumer_key(col(CONSUMER_LINK))
+def consumer_key_column() -> Column:
+    """The normalised consumer key of a feed row."""
+    return consumer_key(col(CONSUMER_LINK))
 
 
 def _merged(ledger: Ledger) -> tuple[list[str], str | None]:
@@ -44,7 +46,7 @@ def keyed_product_rows(tables: FeedTables, product: Product, deliveries: list[st
         rows,
         product,
         load_ts=load_ts,
-        key=KEY,
+        key=consumer_key_column(),
         extra=(F.col(DELIVERY_COLUMN), tables.listed_position().alias("_position")),
     )
     return built.where(F.col(product.key_column).isNotNull())
@@ -133,7 +135,7 @@ def individual_scd2_history(
     key = "ACXIOM_INDIV_DTL_KEY"
     if pending:
         rows = tables.feed.where(F.col(DELIVERY_COLUMN).isin(pending)).select(
-            KEY.alias(key), F.col(DELIVERY_COLUMN), _profile(product).alias("_p")
+            consumer_key_column().alias(key), F.col(DELIVERY_COLUMN), _profile(product).alias("_p")
         ).where(F.col(key).isNotNull())
         sets = rows.groupBy(key, DELIVERY_COLUMN).agg(F.sort_array(F.collect_set("_p")).alias("_set"))
         candidates = sets.select(
@@ -199,7 +201,7 @@ def individual_changes_between_deliveries(spark: SparkSession, tables_dir: str)
     old, new = tables.pointer.previous_and_last
 
     def profiles(delivery: str) -> DataFrame:
-        rows = tables.delivery_rows(delivery).select(KEY.alias("consumer_key"), _profile(product).alias("_p"))
+        rows = tables.delivery_rows(delivery).select(consumer_key_column().alias("consumer_key"), _profile(product).alias("_p"))
         return _single_distinct(rows.where(F.col("consumer_key").isNotNull()), "consumer_key", F.col("_p"))
 
     pair = profiles(old).withColumnRenamed("_v", "_old").join(
@@ -226,7 +228,7 @@ def attribute_churn_between_deliveries(spark: SparkSession, tables_dir: str) ->
 
     def single_rows(delivery: str) -> DataFrame:
         rows = tables.delivery_rows(delivery).select(
-            KEY.alias("_key"), F.struct(*[col(c) for c in raw_columns]).alias("_raw")
+            consumer_key_column().alias("_key"), F.struct(*[col(c) for c in raw_columns]).alias("_raw")
         )
         return _single_distinct(rows.where(F.col("_key").isNotNull()), "_key", F.col("_raw"))
 
