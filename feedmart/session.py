@@ -13,6 +13,10 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 STATE_LAYOUT = "state-v1"
 
 
+# Session setting that remembers the folder chosen for a local session without a checkpoint dir.
+_LOCAL_ROOT_KEY = "spark.feedmart.localWorkDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state, staging output and lineage cuts.
 
@@ -24,16 +28,19 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
+    own = spark.conf.get(_LOCAL_ROOT_KEY, None)
+    if own:
+        return own
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "Set spark.checkpoint.dir to a shared folder (HDFS, S3, ...): feedmart keeps "
             "job state and lineage cuts there."
         )
-    root = tempfile.mkdtemp(prefix="feedmart-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root
+    own = tempfile.mkdtemp(prefix="feedmart-")
+    spark.conf.set(_LOCAL_ROOT_KEY, own)
+    spark.sparkContext.setCheckpointDir(own + "/rdd-checkpoints")
+    return own
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
