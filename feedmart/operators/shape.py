@@ -135,3 +135,55 @@ def first_lossy_field(df: DataFrame, product: Product) -> tuple[Field, int] | No
         if row[f"l{i}"]:
             return f, row[f"l{i}"]
     return None
+
+
+# The header steps one at a time, for callers that shape their own tables. ``build_product``
+# does all of them in its single select.
+
+
+def with_load_timestamp(df: DataFrame, load_ts: datetime | Column | None = None) -> DataFrame:
+    """Stamp every row with one load time, ``CRET_TS``."""
+    return df.withColumn("CRET_TS", load_ts_column(load_ts))
+
+
+def with_channel_tags(df: DataFrame, channel: str = CHANNEL) -> DataFrame:
+    """Add the constant provenance columns ``CHNL_CD`` and ``CHNL_SRC_CD``."""
+    return df.withColumns({"CHNL_CD": F.lit(channel), "CHNL_SRC_CD": F.lit(channel)})
+
+
+def with_link_keys(df: DataFrame, address_link: str = ADDRESS_LINK, household_link: str | None = None) -> DataFrame:
+    """Copy the address link to ``ADDR_LNK_KEY`` and the household link to ``HSHLD_LNK_KEY``.
+
+    The feed has no separate household link, so by default both come from the address link.
+    """
+    return df.withColumns(
+        {
+            "ADDR_LNK_KEY": col(address_link).cast("string"),
+            "HSHLD_LNK_KEY": col(household_link or address_link).cast("string"),
+        }
+    )
+
+
+def with_current_flag(df: DataFrame) -> DataFrame:
+    """Mark every row as the current record, ``CURR_RCD_IND = 'Y'``."""
+    return df.withColumn("CURR_RCD_IND", F.lit("Y"))
+
+
+def with_product_key(df: DataFrame, product: Product, consumer_link: str = CONSUMER_LINK) -> DataFrame:
+    """Copy the consumer link to the product's key column, unchanged."""
+    return df.withColumn(product.key_column, col(consumer_link).cast("string"))
+
+
+def project_fields(df: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Keep the fields' source columns, converted, in field order, under their source names.
+
+    A source listed twice appears twice; :func:`rename_by_position` then names each copy.
+    """
+    return df.select(*[convert(col(f.source), f.type) for f in fields])
+
+
+def rename_by_position(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename all columns by position; the number of names must match."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    return df.toDF(*names)
