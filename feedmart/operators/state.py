@@ -7,6 +7,7 @@ which steps finished, and a rerun continues with the rest under the same run set
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime
 
@@ -31,6 +32,8 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._lock = threading.Lock()
+        self._next_seq: int | None = None
 
     def entries(self) -> list[Row]:
         try:
@@ -40,13 +43,18 @@ class Ledger:
         return sorted(rows, key=lambda r: (r["seq"] if r["seq"] is not None else -1))
 
     def append(self, **fields) -> None:
-        seq = fields.pop("seq", None)
-        if seq is None:
-            seq = max((r["seq"] or 0 for r in self.entries()), default=0) + 1
-        row = {name: fields.get(name) for name in LEDGER_SCHEMA.fieldNames()}
-        row["seq"] = seq
-        df = self.spark.createDataFrame([row], LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.path)
+        """Record one step; safe to call from several threads of one job."""
+        with self._lock:
+            seq = fields.pop("seq", None)
+            if seq is None:
+                if self._next_seq is None:
+                    self._next_seq = max((r["seq"] or 0 for r in self.entries()), default=0) + 1
+                seq = self._next_seq
+            self._next_seq = max(self._next_seq or 0, seq) + 1
+            row = {name: fields.get(name) for name in LEDGER_SCHEMA.fieldNames()}
+            row["seq"] = seq
+            df = self.spark.createDataFrame([row], LEDGER_SCHEMA)
+            df.coalesce(1).write.mode("append").parquet(self.path)
 
 
 class ResumableRun:
@@ -90,3 +98,25 @@ class ResumableRun:
             load_ts=self.load_ts, detail=detail,
         )
         self.committed.add(item)
+
+    def run_pending(self, work, parallelism: int = 1) -> None:
+        """Run ``work(item)`` for each pending item and commit it when it returns.
+
+        With ``parallelism`` > 1 the items run as concurrent Spark jobs, which share the
+        cluster's executors; each is still committed on its own as soon as it finishes.
+        """
+        pending = self.pending
+        if parallelism <= 1 or len(pending) <= 1:
+            for item in pending:
+                work(item)
+                self.commit(item)
+            return
+        from concurrent.futures import ThreadPoolExecutor
+
+        def run(item):
+            work(item)
+            self.commit(item)
+
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(pending))) as pool:
+            for future in [pool.submit(run, item) for item in pending]:
+                future.result()

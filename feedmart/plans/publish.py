@@ -131,6 +131,7 @@ def publish_all_products(
     state_root: str | None = None,
     load_ts: datetime | None = None,
     delivery_id: str | None = None,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Publish all six products from one delivery with one load time, resumably.
 
@@ -152,10 +153,13 @@ def publish_all_products(
     delivery = run.delivery_id
     ts = load_time(run.load_ts)
     shaped = {p.table: shape_delivery(tables, p, delivery, ts) for p in products}
-    for table in run.pending:
-        product = tables.dictionary.get(table)
-        write_delimited(shaped[table], product_path(product_root, product))
-        run.commit(table)
+
+    def write(table: str) -> None:
+        write_delimited(shaped[table], product_path(product_root, tables.dictionary.get(table)))
+
+    # The products read disjoint columns, so their scans do not overlap; writing them as
+    # concurrent jobs keeps the executors busy while one product's tasks finish.
+    run.run_pending(write, parallelism=parallelism)
     rows_written = tables.delivery_rows(delivery).count()
     summary = [
         (p.table, delivery, rows_written, p.width, ts) for p in products
@@ -195,6 +199,7 @@ def backfill_individual_by_delivery(
     product_root: str | None = None,
     state_root: str | None = None,
     load_ts: datetime | None = None,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Rebuild the individual product for every listed delivery, one folder per delivery.
 
@@ -212,10 +217,12 @@ def backfill_individual_by_delivery(
     run = ResumableRun(Ledger(spark, f"{state_root}/ledger"), listed, None, load_time(load_ts))
     ts = load_time(run.load_ts)
     base = product_path(product_root, product)
-    for delivery in run.pending:
+
+    def write(delivery: str) -> None:
         rows = build_product(tables.delivery_rows(delivery), product, load_ts=ts)
         write_delimited(rows, f"{base}/{DELIVERY_COLUMN}={delivery}")
-        run.commit(delivery)
+
+    run.run_pending(write, parallelism=parallelism)
     return build_product(
         tables.listed_rows(), product, load_ts=ts, extra=(F.col(DELIVERY_COLUMN),)
     )

@@ -182,9 +182,18 @@ def pct_unit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _column_values(feed: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """One row per (kept columns, column name, value): the explode behind exact profiles."""
-    entries = [F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns]
-    return unpivot_structs(feed, keep, entries)
+    """One row per (kept columns, column index, value): the explode behind exact profiles.
+
+    ``stack`` generates the rows inside generated code without building an array per row,
+    and the column travels as its small integer index rather than as its name.
+    """
+    args = ", ".join(f"{i}, CAST({quote(c)} AS STRING)" for i, c in enumerate(columns))
+    generator = f"stack({len(columns)}, {args}) AS (column_index, value)"
+    return feed.selectExpr(*[quote(k) for k in keep], generator)
+
+
+def _column_name(columns: list[str]):
+    return F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("column_index") + 1)
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,17 +206,26 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = FeedTables(spark, tables_dir).feed
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
     values = _column_values(feed, columns, [DELIVERY_COLUMN])
-    per_value = values.groupBy(DELIVERY_COLUMN, "column_name", "value").agg(
+    per_value = values.groupBy(DELIVERY_COLUMN, "column_index", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
     blank = F.col("value").isNotNull() & (F.regexp_replace("value", r"\s", "") == F.lit(""))
-    return per_value.groupBy(DELIVERY_COLUMN, "column_name").agg(
+    per_column = per_value.groupBy(DELIVERY_COLUMN, "column_index").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
+    return per_column.select(
+        DELIVERY_COLUMN,
+        _column_name(columns).alias("column_name"),
+        "rows",
+        "nulls",
+        "blanks",
+        "distinct_values",
+        "max_length",
+    )
 
 
 # Columns whose estimate is below this are counted exactly in a second, cheap pass.
@@ -226,7 +244,7 @@ def column_profile_approx(
     """
     feed = FeedTables(spark, tables_dir).feed
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
-    values = _column_values(feed, columns, [])
+    values = _column_values(feed, columns, []).withColumn("column_name", _column_name(columns))
     estimated = values.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
         F.approx_count_distinct("value", relative_error).alias("estimate"),
@@ -236,7 +254,8 @@ def column_profile_approx(
     exact = None
     if small:
         exact = (
-            _column_values(feed.select(*[col(c) for c in small]), small, [])
+            _column_values(feed, small, [])
+            .withColumn("column_name", _column_name(small))
             .where(F.col("value").isNotNull())
             .distinct()
             .groupBy("column_name")
