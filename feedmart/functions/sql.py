@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) building blocks for cross-checking jobs on small tables.
+"""Cross-check SQL (DuckDB) building blocks for cross-checking jobs on small tables.
 
 These strings restate the conversion and key rules in plain SQL, so tests can compare a
 Spark plan with an independent engine's answer over the same Parquet tables.

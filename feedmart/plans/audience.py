@@ -126,7 +126,7 @@ def income_quantiles_by_state_approx(
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+# Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 CONSUMERS_BY_STATE_SQL = f"""WITH {_CTES}
 SELECT {_ST} AS state, count(*) AS rows, count(DISTINCT {_K}) AS consumers FROM cur GROUP BY 1"""

@@ -178,7 +178,7 @@ def new_consumers_per_delivery(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+# Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 DUPLICATE_CONSUMER_LINKS_SQL = f"""WITH {_CTES},
 d AS (SELECT {_K} AS k, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM cur) GROUP BY 1),

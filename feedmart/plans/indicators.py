@@ -199,7 +199,7 @@ def indicator_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+# Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 
 def _penetration_sql(product_table: str) -> str:

@@ -160,7 +160,7 @@ def pointer_resolution_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) of the reports above.
+# Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 _CURRENT_OBJECTS_SQL = """_last AS (
     SELECT object_key, arg_max(struct_pack(event_name, size_bytes, etag, event_ts), sequencer) AS last

@@ -297,7 +297,7 @@ def area_stat_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) of the checks above.
+# Cross-check SQL (DuckDB, tables as views under their names) of the checks above.
 
 DICTIONARY_CHECK_SQL = """WITH pf AS (SELECT DISTINCT * FROM product_fields),
 rs AS (SELECT product_table, count(*) FILTER (WHERE uses > 1) AS repeated_sources

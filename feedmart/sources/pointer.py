@@ -99,7 +99,7 @@ def read_pointer_text(spark, path: str) -> PointerListing:
     return resolve_pointer(versioned, 1)
 
 
-# Reference SQL (DuckDB) fragments shared by the reports' SQL cross-checks: the lines of
+# Cross-check SQL (DuckDB) fragments shared by the reports' SQL cross-checks: the lines of
 # the latest pointer version, the listed deliveries with their 1-based position, the
 # current delivery, and the current delivery's feed rows.
 POINTER_SQL_CTES = r"""

@@ -48,6 +48,6 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
     got = rel.columns
     missing = [c for c in columns if c not in got]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"cross-check SQL lacks columns {missing}"
     quoted = ", ".join('"' + c + '"' for c in columns)
     return normalise(con.sql(f"SELECT {quoted} FROM ({sql})").fetchall())

@@ -1,4 +1,4 @@
-"""Each report agrees with its reference SQL, run by DuckDB over the same tables."""
+"""Each report agrees with its cross-check SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_matches_cross_check_sql(spark, data_root, job, sql, folder):
     tables_dir = f"{data_root}/{folder}"
     df = job(spark, tables_dir)
     expected = duck_rows(duck(tables_dir), sql, df.columns)
