@@ -117,6 +117,25 @@ def first_listed_at(tables: FeedTables) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.col(DELIVERY_COLUMN))
 
 
+def profile_sets(rows: DataFrame, key: str, profile: Column) -> DataFrame:
+    """Per (key, delivery): a signature of the set of distinct profiles, and one profile.
+
+    Distinct profiles are found by grouping, which combines map-side, and the set is
+    summarised by its size and two order-independent 64-bit hash folds, so a key with
+    many rows never has its profiles collected into one task. Two sets are taken as equal
+    when their signatures are.
+    """
+    distinct = rows.select(key, DELIVERY_COLUMN, profile.alias("_p")).distinct()
+    h1 = F.xxhash64(F.col("_p"))
+    h2 = F.xxhash64(F.lit("second"), F.col("_p"))
+    return distinct.groupBy(key, DELIVERY_COLUMN).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("h1"), F.bit_xor(h2).alias("h2")
+        ).alias("_sig"),
+        F.min("_p").alias("_p"),
+    )
+
+
 def individual_scd2_history(
     spark: SparkSession, tables_dir: str, state_root: str | None = None
 ) -> DataFrame:
@@ -132,18 +151,20 @@ def individual_scd2_history(
     ledger = Ledger(spark, f"{state_root}/ledger")
     merged, snapshot = _merged(ledger)
     pending = [d for d in tables.pointer.listed if d not in merged]
-    key = "ACXIOM_INDIV_DTL_KEY"
+    key = product.key_column
     if pending:
         rows = tables.feed.where(F.col(DELIVERY_COLUMN).isin(pending)).select(
-            consumer_key_column().alias(key), F.col(DELIVERY_COLUMN), _profile(product).alias("_p")
+            consumer_key_column().alias(key), F.col(DELIVERY_COLUMN), *[payload_column(f) for f in product.fields]
         ).where(F.col(key).isNotNull())
-        sets = rows.groupBy(key, DELIVERY_COLUMN).agg(F.sort_array(F.collect_set("_p")).alias("_set"))
+        profile = F.struct(*[col(f.target) for f in product.fields])
+        sets = profile_sets(rows, key, profile)
         candidates = sets.select(
             key,
             DELIVERY_COLUMN,
             tables.listed_position().alias("_position"),
             first_listed_at(tables).alias("valid_from"),
-            "_set",
+            "_sig",
+            "_p",
             F.lit(False).alias("_old"),
         )
         closed = None
@@ -151,23 +172,22 @@ def individual_scd2_history(
             history = spark.read.parquet(snapshot)
             closed = history.where(F.col("CURR_RCD_IND") == F.lit("N"))
             open_ = history.where(F.col("CURR_RCD_IND") == F.lit("Y")).select(
-                key, DELIVERY_COLUMN, "_position", "valid_from", "_set", F.lit(True).alias("_old")
+                key, DELIVERY_COLUMN, "_position", "valid_from", "_sig", "_p", F.lit(True).alias("_old")
             )
             candidates = open_.unionByName(candidates)
         w = Window.partitionBy(key).orderBy("_position")
-        starts = candidates.withColumn("_prev", F.lag("_set").over(w)).where(
-            F.col("_old") | F.col("_prev").isNull() | (F.col("_set") != F.col("_prev"))
+        starts = candidates.withColumn("_prev", F.lag("_sig").over(w)).where(
+            F.col("_old") | F.col("_prev").isNull() | (F.col("_sig") != F.col("_prev"))
         )
-        versions = starts.withColumn("valid_to", F.lead("valid_from").over(w)).select(
+        versions = starts.select(
             key,
             DELIVERY_COLUMN,
             "_position",
             "valid_from",
-            "valid_to",
-            F.when(F.col("valid_to").isNull() & F.lead("_position").over(w).isNull(), F.lit("Y"))
-            .otherwise(F.lit("N"))
-            .alias("CURR_RCD_IND"),
-            "_set",
+            F.lead("valid_from").over(w).alias("valid_to"),
+            F.when(F.lead("_position").over(w).isNull(), F.lit("Y")).otherwise(F.lit("N")).alias("CURR_RCD_IND"),
+            "_sig",
+            "_p",
         )
         new_history = versions if closed is None else closed.unionByName(versions)
         seq = len(ledger.entries()) + 1
@@ -184,7 +204,7 @@ def individual_scd2_history(
         "valid_from",
         "valid_to",
         "CURR_RCD_IND",
-        *[F.col("_set")[0][f.target].alias(f.target) for f in product.fields],
+        *[F.col("_p")[f.target].alias(f.target) for f in product.fields],
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.keys import consumer_key
@@ -231,6 +231,31 @@ def backfill_individual_by_delivery(
 # Reasons a raw row is kept out of the published product.
 MISSING_KEY = "missing_key"
 DUPLICATE_ROW = "duplicate_row"
+# Copies of one raw row re-emitted per generated block; blocks spread over tasks.
+COPIES_PER_BLOCK = 100_000
+
+
+def _repeat_copies(groups: DataFrame, columns: list[str], copies: str) -> DataFrame:
+    """Each row of ``groups`` repeated ``copies`` times, spread over tasks in blocks.
+
+    A group of exact copies may hold a large share of a delivery; its repeats are cut into
+    blocks of at most ``COPIES_PER_BLOCK`` that are repartitioned before they are expanded,
+    so no single task emits the whole group.
+    """
+    n = F.col(copies)
+    blocks = groups.select(
+        *[col(c) for c in columns],
+        n.alias("_copies"),
+        F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / COPIES_PER_BLOCK).cast("long"))).alias("_block"),
+    )
+    # An explicit partition count keeps adaptive execution from merging the (small) block
+    # rows back into one task before they are expanded.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = blocks.repartition(tasks, F.col("_block"), col(CONSUMER_LINK))
+    in_block = F.least(F.lit(COPIES_PER_BLOCK).cast("long"), F.col("_copies") - F.col("_block") * COPIES_PER_BLOCK)
+    return spread.select(
+        *[col(c) for c in columns], F.explode(F.sequence(F.lit(1).cast("long"), in_block)).alias("_copy")
+    ).drop("_copy")
 
 
 def quarantine_unkeyed_rows(
@@ -245,6 +270,9 @@ def quarantine_unkeyed_rows(
     identical in every column, all but one are quarantined as ``duplicate_row``. The clean
     rows replace the product folder; the quarantined rows, with their reason, go to
     ``<product root>/_quarantine/ACXIOM_INDIV_DTL`` as Parquet.
+
+    Exact copies are found by grouping on every column, which combines map-side: a group
+    of copies, however large, shrinks to one row per task before the shuffle.
     """
     product_root = product_root or default_product_root(spark, tables_dir)
     _check_output_path(tables_dir, product_root)
@@ -252,20 +280,23 @@ def quarantine_unkeyed_rows(
     product = tables.dictionary.get(INDIVIDUAL)
     raw = tables.current_rows()
     require_sources(raw, product)
-    # Identical rows share every column, so partitioning by all of them groups exact copies.
-    copies = Window.partitionBy(*[col(c) for c in raw.columns]).orderBy(F.lit(1))
-    reason = (
-        F.when(consumer_key(col(CONSUMER_LINK)).isNull(), F.lit(MISSING_KEY))
-        .when(F.row_number().over(copies) > 1, F.lit(DUPLICATE_ROW))
+    ts = load_time(load_ts)
+    columns = raw.columns
+    has_key = consumer_key(col(CONSUMER_LINK)).isNotNull()
+    groups = (
+        raw.where(has_key)
+        .groupBy(*[col(c) for c in columns])
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    flagged = build_product(
-        raw, product, load_ts=load_time(load_ts), extra=(reason.alias("reason"),)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = flagged.where(F.col("reason").isNull()).drop("reason")
+        clean = build_product(groups, product, load_ts=ts)
+        unkeyed = build_product(raw.where(~has_key | has_key.isNull()), product, load_ts=ts, extra=(F.lit(MISSING_KEY).alias("reason"),))
+        repeats = _repeat_copies(groups.where(F.col("_n") > 1).withColumn("_extra", F.col("_n") - 1), columns, "_extra")
+        duplicates = build_product(repeats, product, load_ts=ts, extra=(F.lit(DUPLICATE_ROW).alias("reason"),))
         quarantine_path = f"{product_root.rstrip('/')}/_quarantine/{product.table}"
-        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        unkeyed.unionByName(duplicates).write.mode("overwrite").parquet(quarantine_path)
         write_delimited(clean, product_path(product_root, product))
     finally:
-        flagged.unpersist()
+        groups.unpersist()
     return spark.read.parquet(quarantine_path)

@@ -204,3 +204,17 @@ def test_quarantine_accounts_for_every_row(spark, sf001, scratch):
     assert reasons.get("duplicate_row", 0) == dup
     clean = spark.read.csv(os.path.join(scratch, INDIVIDUAL), sep="|", multiLine=True).count()
     assert clean + q.count() == len(cur)
+
+
+def test_repeat_copies_spreads_a_hot_group(spark):
+    from feedmart.operators.shape import CONSUMER_LINK
+
+    groups = spark.createDataFrame(
+        [("HOT", "x", 250_000), ("COLD", "y", 2), ("ONE", "z", 1)],
+        f"{CONSUMER_LINK} string, v string, extra bigint",
+    )
+    out = publish._repeat_copies(groups, [CONSUMER_LINK, "v"], "extra")
+    counts = {r[0]: r[1] for r in out.groupBy(CONSUMER_LINK).count().collect()}
+    assert counts == {"HOT": 250_000, "COLD": 2, "ONE": 1}
+    per_task = out.where(out[CONSUMER_LINK] == "HOT").rdd.glom().map(len).collect()
+    assert max(per_task) < 250_000 and sum(1 for n in per_task if n) >= 2
