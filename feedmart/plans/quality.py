@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from feedmart.functions.convert import lost_sql, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
-from feedmart.operators.reshape import measure_columns, unpivot_structs
+from feedmart.operators.reshape import measure_columns
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_IS_NULL_SQL as _CONV_NULL
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -249,7 +250,9 @@ def column_profile_approx(
         F.count("value").alias("non_null"),
         F.approx_count_distinct("value", relative_error).alias("estimate"),
     )
-    estimated = estimated.checkpoint() if _ensure(spark) else estimated
+    # The estimates are read twice (small columns, then the result); keep them once.
+    ensure_checkpoint_dir(spark)
+    estimated = estimated.checkpoint()
     small = [r["column_name"] for r in estimated.where(F.col("estimate") < EXACT_BELOW).select("column_name").collect()]
     exact = None
     if small:
@@ -268,13 +271,6 @@ def column_profile_approx(
     )
 
 
-def _ensure(spark: SparkSession) -> bool:
-    from feedmart.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    return True
-
-
 AREA_STAT_PREFIX = "miACS_"
 
 

@@ -78,3 +78,16 @@ class FeedTables:
     def listed_name(self, position: Column) -> Column:
         """Delivery name of a 1-based pointer position."""
         return F.try_element_at(F.array(*[F.lit(n) for n in self.pointer.listed]), position)
+
+
+def read_latest_delivery(spark: SparkSession, feed_root: str, pointer_name: str = "notification.txt") -> DataFrame:
+    """Read the delivery that a raw zone's pointer file names, from its own folder.
+
+    The raw-zone layout is ``<feed_root>/<pointer_name>`` plus one Parquet folder per
+    delivery, ``<feed_root>/<delivery_id>/``. Only the named folder is listed and read.
+    """
+    from feedmart.sources.pointer import read_pointer_text
+
+    root = feed_root.rstrip("/")
+    listing = read_pointer_text(spark, f"{root}/{pointer_name}")
+    return spark.read.parquet(f"{root}/{listing.current}")
