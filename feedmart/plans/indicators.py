@@ -21,6 +21,7 @@ from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.functions.sql import STATE_SQL as _ST
 from feedmart.functions.sql import TINYINT_VALUE_SQL as _ONE
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.session import spread_narrow_scan
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -76,7 +77,7 @@ def interest_pair_affinity(spark: SparkSession, tables_dir: str, top: int = 50)
     # Byte order of UTF-8 names equals code point order, which Python's sort uses.
     fields = sorted(indicator_fields(tables, INTERESTS), key=lambda f: f.target)
     names = F.array(*[F.lit(f.target) for f in fields])
-    pairs = pair_counts(tables.current_rows(), [is_one(f) for f in fields])
+    pairs = pair_counts(spread_narrow_scan(tables.current_rows()), [is_one(f) for f in fields])
     named = pairs.select(
         F.element_at(names, F.col("i") + 1).alias("first_interest"),
         F.element_at(names, F.col("j") + 1).alias("second_interest"),

@@ -19,7 +19,7 @@ from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_IS_NULL_SQL as _CONV_NULL
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
-from feedmart.session import ensure_checkpoint_dir
+from feedmart.session import ensure_checkpoint_dir, spread_narrow_scan
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -204,7 +204,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeated values (most indicator cells) are collapsed inside each task and only the
     distinct values per task cross the shuffle.
     """
-    feed = FeedTables(spark, tables_dir).feed
+    feed = spread_narrow_scan(FeedTables(spark, tables_dir).feed)
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
     values = _column_values(feed, columns, [DELIVERY_COLUMN])
     per_value = values.groupBy(DELIVERY_COLUMN, "column_index", "value").agg(
@@ -243,7 +243,7 @@ def column_profile_approx(
     per column and task is shuffled. Columns whose estimate is small are then counted
     exactly; their values collapse map-side to a handful per task, so that pass is cheap.
     """
-    feed = FeedTables(spark, tables_dir).feed
+    feed = spread_narrow_scan(FeedTables(spark, tables_dir).feed)
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
     values = _column_values(feed, columns, []).withColumn("column_name", _column_name(columns))
     estimated = values.groupBy("column_name").agg(
