@@ -169,7 +169,7 @@ _CURRENT_OBJECTS_SQL = """_last AS (
 _current AS (
     SELECT object_key, nullif(regexp_extract(object_key, '^PROSPECT/feed/([^/]+)/', 1), '') AS delivery_id,
            ends_with(object_key, '/_SUCCESS') AS is_marker, last.size_bytes AS size_bytes,
-           last.etag AS etag, last.event_ts AS last_event_ts
+           last.etag AS etag, CAST(last.event_ts AS TIMESTAMP) AS last_event_ts
     FROM _last WHERE starts_with(last.event_name, 'ObjectCreated')
 )"""
 
@@ -192,13 +192,14 @@ SELECT ids.delivery_id, coalesce(ld.data_files, 0) AS data_files, coalesce(ld.da
        coalesce(ld.has_marker, false) AND coalesce(ld.data_files, 0) > 0 AND coalesce(fr.n, 0) > 0 AS complete
 FROM ids LEFT JOIN ld USING (delivery_id) LEFT JOIN fr USING (delivery_id) LEFT JOIN listed ls USING (delivery_id)"""
 
-LATE_NOTIFICATIONS_SQL = """SELECT DISTINCT message_id, event_name, object_key, event_ts, received_ts,
+LATE_NOTIFICATIONS_SQL = """SELECT DISTINCT message_id, event_name, object_key,
+       CAST(event_ts AS TIMESTAMP) AS event_ts, CAST(received_ts AS TIMESTAMP) AS received_ts,
        (epoch_us(received_ts) - epoch_us(event_ts)) / 1e6 AS delay_seconds
 FROM landing_log WHERE epoch_us(received_ts) - epoch_us(event_ts) > 3600000000"""
 
 OUT_OF_ORDER_DELIVERIES_SQL = f"""WITH {_CTES},
 d AS (SELECT delivery_id, position, CAST(try_strptime(substr(delivery_id, 1, 8), '%Y%m%d') AS DATE) AS name_date FROM listed),
-fl AS (SELECT regexp_extract(object_key, '^PROSPECT/feed/([^/]+)/', 1) AS delivery_id, min(event_ts) AS first_landed
+fl AS (SELECT regexp_extract(object_key, '^PROSPECT/feed/([^/]+)/', 1) AS delivery_id, CAST(min(event_ts) AS TIMESTAMP) AS first_landed
        FROM landing_log WHERE starts_with(event_name, 'ObjectCreated') GROUP BY 1)
 SELECT d.delivery_id, d.position, d.name_date,
        coalesce(max(d.name_date) OVER (ORDER BY d.position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > d.name_date, false)
@@ -211,7 +212,7 @@ ln AS (SELECT version_no, trim(arr[i]) AS d, i FROM s, range(1, len(arr) + 1) AS
 v AS (SELECT version_no, arg_max(d, i) FILTER (WHERE d <> '') AS cur,
              count(DISTINCT d) FILTER (WHERE d <> '') AS listed FROM ln GROUP BY 1),
 fr AS (SELECT delivery_id, count(*) AS n FROM consumer_feed GROUP BY 1)
-SELECT p.version_no, p.written_at, v.cur AS current_delivery, coalesce(v.listed, 0) AS listed,
+SELECT p.version_no, CAST(p.written_at AS TIMESTAMP) AS written_at, v.cur AS current_delivery, coalesce(v.listed, 0) AS listed,
        coalesce(fr.n, 0) AS feed_rows,
        (row_number() OVER (ORDER BY p.version_no) = 1)
          OR (lag(v.cur) OVER (ORDER BY p.version_no) IS DISTINCT FROM v.cur) AS changed
