@@ -1,12 +1,15 @@
 """Connected components of a bipartite graph (e.g. consumers linked through households).
 
-Label propagation: every node starts with its own id as label; each round, a group node
-(household) takes the smallest label of its members, and each member takes the smallest
-label of its groups. Rounds repeat until no label changes, so every member ends labelled
-with the smallest id of its component. Each round is two map-side-combined aggregations
-and two joins; labels are checkpointed every round so lineage stays short and a lost
-executor recomputes at most one round. A hot group (a big shared building) is only ever
-joined many-to-one, which adaptive execution splits when it is skewed.
+Label propagation with pointer jumping: every member starts with its own id as label;
+each round, a group (household) takes the smallest label of its members, each member takes
+the smallest label of its groups, and then the label of its label when that is smaller.
+Labels are always member ids of the same component and only decrease, so when no label
+changes every member carries the smallest id of its component. Jumping makes long chains
+converge in a number of rounds that grows with the logarithm of their length rather than
+with the length. Each round is two map-side-combined aggregations and three joins; labels
+are checkpointed every round so lineage stays short and a lost executor recomputes at most
+one round. A hot group (a big shared building) or a hot label (a giant component) is only
+ever joined many-to-one, which adaptive execution splits when it is skewed.
 """
 
 from __future__ import annotations
@@ -37,13 +40,19 @@ def bipartite_components(
     for _ in range(max_rounds):
         group_label = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
         offered = links.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("offer"))
+        propagated = labels.join(offered, "m", "left").select(
+            "m",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        )
+        hops = propagated.select(F.col("m").alias("label"), F.col("label").alias("hop"))
         updated = (
-            labels.join(offered, "m", "left")
+            propagated.join(hops, "label", "left")
             .select(
                 "m",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("moved"),
+                F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
             )
+            .join(labels.select("m", F.col("label").alias("old")), "m")
+            .select("m", "label", (F.col("label") < F.col("old")).alias("moved"))
             .checkpoint()
         )
         changed = updated.where(F.col("moved")).limit(1).count()

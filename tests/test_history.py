@@ -181,3 +181,16 @@ def test_attribute_churn_string_columns(spark, sf001):
         changed = sum(a[k][f.source] != b[k][f.source] for k in both)
         assert churn[(product.table, f.target)] == (len(both), changed)
     assert len(churn) == 778
+
+
+def test_components_of_a_long_chain(spark):
+    from feedmart.operators.components import bipartite_components
+
+    # Made-up ids for the test: consumer c<i> shares household h<i> with c<i+1>, one chain.
+    n = 300
+    names = [f"c{i:04d}" for i in range(n)]
+    edges = [(names[i], f"h{i}") for i in range(n - 1)] + [(names[i + 1], f"h{i}") for i in range(n - 1)]
+    members = spark.createDataFrame([(m,) for m in names + ["lonely"]], "member string")
+    links = spark.createDataFrame(edges, "member string, group string")
+    got = {r.member: r.component for r in bipartite_components(members, links, max_rounds=30).collect()}
+    assert got == {**{m: "c0000" for m in names}, "lonely": "lonely"}
