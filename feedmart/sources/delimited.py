@@ -1,7 +1,7 @@
 """Headerless delimited text: the wire format of the product zone.
 
-Products are written as ``|``-delimited text without a header, so column order is the
-contract. Spark's CSV defaults apply otherwise: null is an empty field, empty text is
+Products are written as ``|``-delimited text without a header, so column order is what
+readers rely on. Spark's CSV defaults apply otherwise: null is an empty field, empty text is
 ``""``, a field holding the delimiter, a quote or a line break is quoted with inner quotes
 escaped as ``\\"``, leading and trailing spaces are dropped, decimals keep their scale and
 timestamps are written to the millisecond with their zone offset.

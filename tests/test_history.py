@@ -194,3 +194,41 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(edges, "member string, group string")
     got = {r.member: r.component for r in bipartite_components(members, links, max_rounds=30).collect()}
     assert got == {**{m: "c0000" for m in names}, "lonely": "lonely"}
+
+
+def _tables_with_pointer(spark, source_dir, target_dir, content):
+    """A copy of a feed folder whose pointer lists only ``content``'s deliveries."""
+    from datetime import datetime
+
+    for t in ("consumer_feed", "product_fields", "landing_log"):
+        spark.read.parquet(f"{source_dir}/{t}.parquet").write.mode("overwrite").parquet(f"{target_dir}/{t}.parquet")
+    log = spark.read.parquet(f"{source_dir}/pointer_log.parquet").orderBy("version_no").collect()
+    rows = [(r.version_no, r.written_at, r.content) for r in log]
+    rows.append((rows[-1][0] + 1, datetime(2024, 7, 1), content))
+    spark.createDataFrame(rows, "version_no bigint, written_at timestamp, content string").write.mode(
+        "overwrite"
+    ).parquet(f"{target_dir}/pointer_log.parquet")
+
+
+def test_incremental_merges_equal_full_recompute(spark, sf001, scratch):
+    listed = list(FeedTables(spark, sf001).pointer.listed)
+    early, full = scratch + "/early", scratch + "/full"
+    _tables_with_pointer(spark, sf001, early, "\n".join(listed[:3]) + "\n")
+    _tables_with_pointer(spark, sf001, full, "\n".join(listed) + "\n")
+
+    def scd2(tables_dir, state):
+        df = history.individual_scd2_history(spark, tables_dir, state_root=state)
+        return sorted(tuple(str(x) for x in r) for r in df.drop("valid_from", "valid_to").collect())
+
+    def current(tables_dir, state):
+        df = history.merge_individual_current(spark, tables_dir, state_root=state)
+        return sorted((r.ACXIOM_INDIV_DTL_KEY, r.delivery_id) for r in df.collect())
+
+    # Merge the first three deliveries, then the rest into the same state ...
+    scd2(early, scratch + "/s-inc")
+    incremental = scd2(full, scratch + "/s-inc")
+    current(early, scratch + "/m-inc")
+    incremental_current = current(full, scratch + "/m-inc")
+    # ... and compare with merging everything at once.
+    assert incremental == scd2(full, scratch + "/s-all")
+    assert incremental_current == current(full, scratch + "/m-all")
