@@ -63,7 +63,16 @@ class ResumableRun:
     The run's delivery and load time are fixed when it starts and reused on resume.
     """
 
-    def __init__(self, ledger: Ledger, items: list[str], delivery_id: str | None, load_ts: datetime):
+    def __init__(
+        self,
+        ledger: Ledger,
+        items: list[str],
+        delivery_id: str | None,
+        load_ts: datetime,
+        restart_completed: bool = True,
+    ):
+        """Resume the last run if unfinished; if finished, start a new run, or with
+        ``restart_completed=False`` keep the finished one, leaving nothing pending."""
         self.ledger = ledger
         entries = ledger.entries()
         starts = [e for e in entries if e["kind"] == "start"]
@@ -73,7 +82,8 @@ class ResumableRun:
             committed = {
                 e["item"] for e in entries if e["kind"] == "commit" and e["run_id"] == last["run_id"]
             }
-        if last is not None and not set(items) <= committed:
+        finished = last is not None and set(items) <= committed
+        if last is not None and (not finished or not restart_completed):
             self.run_id = last["run_id"]
             self.delivery_id = last["delivery_id"]
             self.load_ts = last["load_ts"]

@@ -132,12 +132,14 @@ def publish_all_products(
     load_ts: datetime | None = None,
     delivery_id: str | None = None,
     parallelism: int = 3,
+    restart_completed: bool = True,
 ) -> DataFrame:
     """Publish all six products from one delivery with one load time, resumably.
 
     The pointer and the load time are resolved once and recorded; after a stop, a rerun
     publishes only the products not yet committed, from the same delivery and load time.
-    Returns one summary row per product.
+    A finished run is followed by a new one, unless ``restart_completed`` is False: then
+    nothing is written again. Returns one summary row per product.
     """
     product_root = product_root or default_product_root(spark, tables_dir)
     _check_output_path(tables_dir, product_root)
@@ -149,6 +151,7 @@ def publish_all_products(
         [p.table for p in products],
         delivery_id=delivery_id or tables.pointer.current,
         load_ts=load_time(load_ts),
+        restart_completed=restart_completed,
     )
     delivery = run.delivery_id
     ts = load_time(run.load_ts)
@@ -170,6 +173,29 @@ def publish_all_products(
     )
 
 
+def delivery_publisher(
+    spark: SparkSession, tables_dir: str, product_root: str, state_root: str
+):
+    """A function that publishes all six products of one delivery at most once.
+
+    Each delivery keeps its own publish ledger under ``state_root``; a delivery whose
+    publish finished is never written again, and one that stopped half-way finishes with
+    its original load time.
+    """
+
+    def publish(delivery_id: str) -> None:
+        publish_all_products(
+            spark,
+            tables_dir,
+            product_root=product_root,
+            state_root=f"{state_root.rstrip('/')}/{delivery_id}",
+            delivery_id=delivery_id,
+            restart_completed=False,
+        )
+
+    return publish
+
+
 def readback_individual_snapshot(
     spark: SparkSession, tables_dir: str, product_root: str | None = None
 ) -> DataFrame:

@@ -218,3 +218,16 @@ def test_repeat_copies_spreads_a_hot_group(spark):
     assert counts == {"HOT": 250_000, "COLD": 2, "ONE": 1}
     per_task = out.where(out[CONSUMER_LINK] == "HOT").rdd.glom().map(len).collect()
     assert max(per_task) < 250_000 and sum(1 for n in per_task if n) >= 2
+
+
+def test_delivery_publisher_publishes_once(spark, sf001, scratch):
+    root, state = scratch + "/products", scratch + "/state"
+    publish_once = publish.delivery_publisher(spark, sf001, root, state)
+    publish_once("20240504_delta")
+    folder = os.path.join(local(root), INDIVIDUAL)
+    before = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
+    publish_once("20240504_delta")
+    after = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
+    assert before == after
+    commits = [e for e in Ledger(spark, state + "/20240504_delta/ledger").entries() if e["kind"] == "commit"]
+    assert len(commits) == 6
