@@ -11,6 +11,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType,
+    DecimalType,
+    IntegerType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from feedmart.functions.convert import convert, is_lost
 from feedmart.operators.dictionary import Field, Product
@@ -71,6 +81,26 @@ def header_columns(
     ]
 
 
+def product_schema(product: Product) -> StructType:
+    """The typed schema of a product's rows: header columns, then the dictionary's fields."""
+    header = [
+        StructField(product.key_column, StringType()),
+        StructField("CRET_TS", TimestampType()),
+        *[StructField(c, StringType()) for c in HEADER_COLUMNS[1:]],
+    ]
+    return StructType(header + [StructField(f.target, _parse_type(f.type)) for f in product.fields])
+
+
+def _parse_type(target_type: str):
+    return {
+        "string": StringType(),
+        "timestamp": TimestampType(),
+        "tinyint": ByteType(),
+        "smallint": ShortType(),
+        "int": IntegerType(),
+    }.get(target_type) or DecimalType(*[int(x) for x in target_type[len("decimal("):-1].split(",")])
+
+
 def payload_column(f: Field) -> Column:
     return convert(col(f.source), f.type).alias(f.target)
 

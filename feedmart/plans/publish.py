@@ -22,6 +22,7 @@ from feedmart.operators.shape import (
     col,
     first_lossy_field,
     load_time,
+    product_schema,
     require_sources,
 )
 from feedmart.operators.state import Ledger, ResumableRun
@@ -196,15 +197,19 @@ def delivery_publisher(
     return publish
 
 
+def read_product(spark: SparkSession, product_root: str, product: Product) -> DataFrame:
+    """Read a published snapshot back with the product's names and types."""
+    return read_delimited(spark, product_path(product_root, product), product_schema(product))
+
+
 def readback_individual_snapshot(
     spark: SparkSession, tables_dir: str, product_root: str | None = None
 ) -> DataFrame:
     """Publish the individual product, then read its text snapshot back into typed rows."""
     root = product_root or default_product_root(spark, tables_dir)
-    rows = publish_product(spark, tables_dir, root, INDIVIDUAL)
-    tables = FeedTables(spark, tables_dir)
-    product = tables.dictionary.get(INDIVIDUAL)
-    return read_delimited(spark, product_path(root, product), rows.schema)
+    publish_product(spark, tables_dir, root, INDIVIDUAL)
+    product = FeedTables(spark, tables_dir).dictionary.get(INDIVIDUAL)
+    return read_product(spark, root, product)
 
 
 # The fixed load time of the wire-format check: midnight, 1 January 2024, UTC.

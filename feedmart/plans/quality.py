@@ -126,7 +126,25 @@ def cast_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.withColumn("lost_share", share.cast("double"))
 
 
-def loss_measures(rows: DataFrame, tagged, detail: bool = False) -> DataFrame:
+def cast_loss_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed delivery and product column: delivered values lost by conversion.
+
+    Shows in which delivery a too-narrow declared type started (or stopped) losing values.
+    """
+    tables = FeedTables(spark, tables_dir)
+    tagged = [(p.table, f) for p in tables.dictionary for f in p.fields]
+    long = loss_measures(tables.listed_rows(), tagged, group_by=[DELIVERY_COLUMN])
+    return long.select(
+        DELIVERY_COLUMN,
+        tables.listed_position().alias("position"),
+        "product_table",
+        "target_column",
+        "non_null_inputs",
+        "lost",
+    )
+
+
+def loss_measures(rows: DataFrame, tagged, detail: bool = False, group_by=()) -> DataFrame:
     """Per (product, field): non-null inputs and values lost by conversion, over ``rows``."""
     labels = ["product_table", "target_column"] + (["source_column", "target_type"] if detail else [])
     items = []
@@ -137,7 +155,7 @@ def loss_measures(rows: DataFrame, tagged, detail: bool = False) -> DataFrame:
             f"count(CASE WHEN {lost_sql(f.source, f.type)} THEN 1 END)",
         ]
         items.append((values, exprs))
-    return measure_columns(rows, labels, items, ["non_null_inputs", "lost"])
+    return measure_columns(rows, labels, items, ["non_null_inputs", "lost"], group_by=list(group_by))
 
 
 # Plain or exponent decimal notation, after trimming.
@@ -337,6 +355,16 @@ SELECT product_table, target_column,
        count(*) FILTER (WHERE raw IS NOT NULL AND NOT numeric) AS non_numeric
 FROM k GROUP BY 1, 2"""
 
+CAST_LOSS_BY_DELIVERY_SQL = f"""WITH {_CTES},
+u AS (FROM (SELECT * FROM consumer_feed WHERE delivery_id IN (SELECT delivery_id FROM listed))
+      UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (delivery_id))))),
+j AS (SELECT u.delivery_id, f.product_table, f.target_column, u.raw,
+             (u.raw IS NOT NULL AND {_CONV_NULL}) AS lost
+      FROM (SELECT DISTINCT * FROM product_fields) f JOIN u USING (source_column))
+SELECT j.delivery_id, ls.position, product_table, target_column, count(raw) AS non_null_inputs,
+       count(*) FILTER (WHERE lost) AS lost
+FROM j JOIN listed ls USING (delivery_id) GROUP BY ALL"""
+
 COLUMN_PROFILE_SQL = """WITH u AS (FROM consumer_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (delivery_id)))))
 SELECT delivery_id, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
        count(*) FILTER (WHERE value IS NOT NULL AND regexp_matches(value, '^\\s*$')) AS blanks,

@@ -21,6 +21,7 @@ CASES = [
     (quality.dictionary_check, quality.DICTIONARY_CHECK_SQL),
     (quality.delivery_row_counts, quality.DELIVERY_ROW_COUNTS_SQL),
     (quality.cast_loss_audit, quality.CAST_LOSS_AUDIT_SQL),
+    (quality.cast_loss_by_delivery, quality.CAST_LOSS_BY_DELIVERY_SQL),
     (quality.pct_unit_check, quality.PCT_UNIT_CHECK_SQL),
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.area_stat_consistency, quality.AREA_STAT_CONSISTENCY_SQL),
