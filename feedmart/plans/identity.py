@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.components import bipartite_components
+from feedmart.operators.copies import copy_groups
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
@@ -31,21 +32,31 @@ def _all_columns(df: DataFrame):
 def duplicate_consumer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers held by more than one row of the current delivery.
 
-    ``distinct_rows`` tells exact copies (1) from conflicting records (> 1).
+    ``distinct_rows`` tells exact copies (1) from conflicting records (> 1): it is the
+    key's rows minus the surplus copies of each group of identical rows.
     """
     rows = FeedTables(spark, tables_dir).current_rows()
-    # Collapse exact copies first: one row per distinct raw row, with its multiplicity.
-    distinct = rows.groupBy(*_all_columns(rows)).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = distinct.select(
-        consumer_key(col(CONSUMER_LINK)).alias("consumer_key"), col(CONSUMER_LINK).alias("_raw"), "_copies"
-    ).where(F.col("consumer_key").isNotNull())
-    per_key = keyed.groupBy("consumer_key").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.countDistinct("_raw").alias("raw_links"),
+    key = consumer_key(col(CONSUMER_LINK))
+    per_key = (
+        rows.select(key.alias("consumer_key"), col(CONSUMER_LINK).alias("_raw"))
+        .where(F.col("consumer_key").isNotNull())
+        .groupBy("consumer_key")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_raw").alias("raw_links"))
+        .where(F.col("rows") > 1)
+    )
+    surplus = (
+        copy_groups(rows)
+        .select(key.alias("consumer_key"), (F.col("_n") - 1).alias("_extra"))
+        .where(F.col("consumer_key").isNotNull())
+        .groupBy("consumer_key")
+        .agg(F.sum("_extra").alias("_extra"))
     )
-    return per_key.where(F.col("rows") > 1).select(
-        "consumer_key", F.col("rows").cast("bigint"), "distinct_rows", "raw_links"
+    out = per_key.join(surplus, "consumer_key", "left")
+    return out.select(
+        "consumer_key",
+        "rows",
+        (F.col("rows") - F.coalesce(F.col("_extra"), F.lit(0))).cast("bigint").alias("distinct_rows"),
+        "raw_links",
     )
 
 

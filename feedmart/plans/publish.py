@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.keys import consumer_key
+from feedmart.operators.copies import split_by_fingerprint
 from feedmart.operators.dictionary import INDIVIDUAL, Product
 from feedmart.operators.shape import (
     CONSUMER_LINK,
@@ -302,8 +303,9 @@ def quarantine_unkeyed_rows(
     rows replace the product folder; the quarantined rows, with their reason, go to
     ``<product root>/_quarantine/ACXIOM_INDIV_DTL`` as Parquet.
 
-    Exact copies are found by grouping on every column, which combines map-side: a group
-    of copies, however large, shrinks to one row per task before the shuffle.
+    Exact copies are found by fingerprint first (``copy_groups``): rows without a copy pass
+    through unshuffled, and only candidate rows are grouped on every column, which combines
+    map-side, so a group of copies, however large, shrinks to one row per task.
     """
     product_root = product_root or default_product_root(spark, tables_dir)
     _check_output_path(tables_dir, product_root)
@@ -313,16 +315,13 @@ def quarantine_unkeyed_rows(
     require_sources(raw, product)
     ts = load_time(load_ts)
     columns = raw.columns
-    has_key = consumer_key(col(CONSUMER_LINK)).isNotNull()
-    groups = (
-        raw.where(has_key)
-        .groupBy(*[col(c) for c in columns])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    key = consumer_key(col(CONSUMER_LINK))
+    singles, groups = split_by_fingerprint(raw.where(key.isNotNull()))
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = build_product(groups, product, load_ts=ts)
-        unkeyed = build_product(raw.where(~has_key | has_key.isNull()), product, load_ts=ts, extra=(F.lit(MISSING_KEY).alias("reason"),))
+        kept = singles.unionByName(groups.select(*[col(c) for c in columns]))
+        clean = build_product(kept, product, load_ts=ts)
+        unkeyed = build_product(raw.where(key.isNull()), product, load_ts=ts, extra=(F.lit(MISSING_KEY).alias("reason"),))
         repeats = _repeat_copies(groups.where(F.col("_n") > 1).withColumn("_extra", F.col("_n") - 1), columns, "_extra")
         duplicates = build_product(repeats, product, load_ts=ts, extra=(F.lit(DUPLICATE_ROW).alias("reason"),))
         quarantine_path = f"{product_root.rstrip('/')}/_quarantine/{product.table}"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.convert import lost_sql, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
+from feedmart.operators.copies import copy_groups
 from feedmart.operators.reshape import measure_columns
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_IS_NULL_SQL as _CONV_NULL
@@ -94,25 +95,28 @@ def delivery_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery: rows, consumers, unkeyed rows, exact duplicate rows, pointer position."""
+    """Per delivery: rows, consumers, unkeyed rows, exact duplicate rows, pointer position.
+
+    ``duplicate_rows`` is rows minus distinct rows: the surplus copies of each group of
+    rows identical in every column, found by fingerprint first (see ``copy_groups``).
+    """
     tables = FeedTables(spark, tables_dir)
     feed = tables.feed
-    # One row per distinct raw row (all columns, null equal to null) with its multiplicity.
-    distinct = feed.groupBy(*[col(c) for c in feed.columns]).agg(F.count(F.lit(1)).alias("_copies"))
-    per_delivery = distinct.select(
-        DELIVERY_COLUMN, consumer_key(col(CONSUMER_LINK)).alias("_key"), "_copies"
-    ).groupBy(DELIVERY_COLUMN).agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("_distinct"),
+    per_delivery = feed.select(DELIVERY_COLUMN, consumer_key(col(CONSUMER_LINK)).alias("_key")).groupBy(
+        DELIVERY_COLUMN
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.countDistinct("_key").alias("consumers"),
-        F.sum(F.when(F.col("_key").isNull(), F.col("_copies"))).alias("_unkeyed"),
+        F.count(F.when(F.col("_key").isNull(), F.lit(1))).alias("unkeyed_rows"),
     )
-    return per_delivery.select(
+    surplus = copy_groups(feed).groupBy(DELIVERY_COLUMN).agg(F.sum(F.col("_n") - 1).alias("_extra"))
+    out = per_delivery.join(surplus, DELIVERY_COLUMN, "left")
+    return out.select(
         DELIVERY_COLUMN,
-        F.col("rows").cast("bigint"),
+        "rows",
         "consumers",
-        F.coalesce("_unkeyed", F.lit(0)).cast("bigint").alias("unkeyed_rows"),
-        (F.col("rows") - F.col("_distinct")).cast("bigint").alias("duplicate_rows"),
+        "unkeyed_rows",
+        F.coalesce(F.col("_extra"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         tables.listed_position().cast("int").alias("pointer_position"),
     )
 
