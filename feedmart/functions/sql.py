@@ -30,3 +30,15 @@ CONVERTED_IS_NULL_SQL = f"""(CASE target_type
 END)"""
 TINYINT_VALUE_SQL = f"(CASE WHEN {_INT} THEN try_cast(trim(raw) AS TINYINT) END)"
 
+
+# The converted value of ``raw`` as text (decimals with their two places), for comparing
+# converted values of different types in one column.
+CONVERTED_TEXT_SQL = f"""(CASE target_type
+    WHEN 'string' THEN raw
+    WHEN 'tinyint' THEN CAST(CASE WHEN {_INT} THEN try_cast(trim(raw) AS TINYINT) END AS VARCHAR)
+    WHEN 'smallint' THEN CAST(CASE WHEN {_INT} THEN try_cast(trim(raw) AS SMALLINT) END AS VARCHAR)
+    WHEN 'int' THEN CAST(CASE WHEN {_INT} THEN try_cast(trim(raw) AS INTEGER) END AS VARCHAR)
+    WHEN 'decimal(3,2)' THEN CAST(try_cast(trim(raw) AS DECIMAL(3,2)) AS VARCHAR)
+    WHEN 'decimal(4,2)' THEN CAST(try_cast(trim(raw) AS DECIMAL(4,2)) AS VARCHAR)
+    WHEN 'decimal(5,2)' THEN CAST(try_cast(trim(raw) AS DECIMAL(5,2)) AS VARCHAR)
+END)"""

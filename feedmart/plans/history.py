@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from feedmart.functions.convert import convert_sql
 from feedmart.functions.keys import consumer_key
 from feedmart.operators.dictionary import INDIVIDUAL, Product
+from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
+from feedmart.functions.sql import CONVERTED_TEXT_SQL as _TEXT
 from feedmart.operators.reshape import measure_columns
 from feedmart.operators.shape import CONSUMER_LINK, build_product, col, load_time, payload_column
 from feedmart.operators.state import Ledger
 from feedmart.session import ensure_checkpoint_dir, job_folder
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.pointer import pointer_lines
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -271,3 +274,27 @@ def attribute_churn_between_deliveries(spark: SparkSession, tables_dir: str) ->
         items.append(([table, f.target], ["count(1)", f"count(CASE WHEN NOT ({o} <=> {n}) THEN 1 END)"]))
     long = measure_columns(flat, ["product_table", "target_column"], items, ["compared", "changed"])
     return long.select("product_table", "target_column", "compared", "changed")
+
+
+# Cross-check SQL (DuckDB, tables as views under their names) of the diffs above.
+
+_LAST_TWO_SQL = """_n AS (SELECT max(position) AS n FROM listed),
+old_d AS (SELECT delivery_id FROM listed WHERE position = (SELECT n - 1 FROM _n)),
+new_d AS (SELECT delivery_id FROM listed WHERE position = (SELECT n FROM _n))"""
+
+ATTRIBUTE_CHURN_BETWEEN_DELIVERIES_SQL = f"""WITH {_CTES}, {_LAST_TWO_SQL},
+d AS (SELECT DISTINCT * FROM consumer_feed
+      WHERE delivery_id IN (SELECT delivery_id FROM old_d UNION ALL SELECT delivery_id FROM new_d)),
+k AS (SELECT {_K} AS _k, * FROM d),
+one AS (SELECT delivery_id, _k FROM k WHERE _k IS NOT NULL GROUP BY 1, 2 HAVING count(*) = 1),
+both_keys AS (SELECT _k FROM one GROUP BY 1 HAVING count(*) = 2),
+r AS (SELECT k.* FROM k JOIN one USING (delivery_id, _k) WHERE _k IN (SELECT _k FROM both_keys)),
+u AS (FROM r UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (delivery_id, _k))))),
+v AS (SELECT u._k, u.delivery_id, f.product_table, f.target_column, {_TEXT} AS value
+      FROM u JOIN (SELECT DISTINCT * FROM product_fields) f USING (source_column)),
+o AS (SELECT * FROM v WHERE delivery_id = (SELECT delivery_id FROM old_d)),
+w AS (SELECT * FROM v WHERE delivery_id = (SELECT delivery_id FROM new_d))
+SELECT o.product_table, o.target_column, count(*) AS compared,
+       count(*) FILTER (WHERE o.value IS DISTINCT FROM w.value) AS changed
+FROM o JOIN w USING (_k, product_table, target_column)
+GROUP BY 1, 2"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedmart.plans import audience, identity, indicators, landing, quality
+from feedmart.plans import audience, history, identity, indicators, landing, quality
 from tests.compare import duck, duck_rows, spark_rows
 
 CASES = [
@@ -30,6 +30,7 @@ CASES = [
     (identity.consumer_delivery_history, identity.CONSUMER_DELIVERY_HISTORY_SQL),
     (identity.new_consumers_per_delivery, identity.NEW_CONSUMERS_PER_DELIVERY_SQL),
     (identity.address_moves, identity.ADDRESS_MOVES_SQL),
+    (history.attribute_churn_between_deliveries, history.ATTRIBUTE_CHURN_BETWEEN_DELIVERIES_SQL),
     (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     (landing.delivery_completeness, landing.DELIVERY_COMPLETENESS_SQL),
     (landing.late_notifications, landing.LATE_NOTIFICATIONS_SQL),
