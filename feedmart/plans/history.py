@@ -298,3 +298,22 @@ SELECT o.product_table, o.target_column, count(*) AS compared,
        count(*) FILTER (WHERE o.value IS DISTINCT FROM w.value) AS changed
 FROM o JOIN w USING (_k, product_table, target_column)
 GROUP BY 1, 2"""
+
+INDIVIDUAL_CHANGES_BETWEEN_DELIVERIES_SQL = f"""WITH {_CTES}, {_LAST_TWO_SQL},
+r AS (SELECT {_K} AS _k, row_number() OVER () AS _row, * FROM consumer_feed
+      WHERE delivery_id IN (SELECT delivery_id FROM old_d UNION ALL SELECT delivery_id FROM new_d)),
+u AS (FROM r UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (delivery_id, _k, _row))))),
+v AS (SELECT u._k, u._row, u.delivery_id, f.position, f.target_column, {_TEXT} AS value
+      FROM u JOIN (SELECT * FROM product_fields WHERE product_table = 'ACXIOM_INDIV_DTL') f USING (source_column)
+      WHERE u._k IS NOT NULL),
+p AS (SELECT _k, _row, delivery_id, list(value ORDER BY position) AS profile,
+             list(target_column ORDER BY position) AS names
+      FROM v GROUP BY 1, 2, 3),
+one AS (SELECT _k, delivery_id, min(profile) AS profile, min(names) AS names FROM p
+        GROUP BY 1, 2 HAVING count(DISTINCT profile) = 1),
+o AS (SELECT * FROM one WHERE delivery_id = (SELECT delivery_id FROM old_d)),
+w AS (SELECT * FROM one WHERE delivery_id = (SELECT delivery_id FROM new_d)),
+x AS (SELECT o._k, unnest(o.names) AS target_column, unnest(o.profile) AS old_value, unnest(w.profile) AS new_value
+      FROM o JOIN w USING (_k))
+SELECT _k AS consumer_key, target_column, old_value, new_value FROM x
+WHERE old_value IS DISTINCT FROM new_value"""

@@ -31,6 +31,7 @@ CASES = [
     (identity.new_consumers_per_delivery, identity.NEW_CONSUMERS_PER_DELIVERY_SQL),
     (identity.address_moves, identity.ADDRESS_MOVES_SQL),
     (history.attribute_churn_between_deliveries, history.ATTRIBUTE_CHURN_BETWEEN_DELIVERIES_SQL),
+    (history.individual_changes_between_deliveries, history.INDIVIDUAL_CHANGES_BETWEEN_DELIVERIES_SQL),
     (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     (landing.delivery_completeness, landing.DELIVERY_COMPLETENESS_SQL),
     (landing.late_notifications, landing.LATE_NOTIFICATIONS_SQL),
