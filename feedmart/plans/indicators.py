@@ -264,3 +264,18 @@ LEFT JOIN s o ON o.product_table = f.product_table AND o.target_column = f.targe
            AND o.delivery_id = (SELECT delivery_id FROM od)
 LEFT JOIN s w ON w.product_table = f.product_table AND w.target_column = f.target_column
            AND w.delivery_id = (SELECT delivery_id FROM nd)"""
+
+INTEREST_PAIR_AFFINITY_SQL = f"""WITH {_CTES},
+f AS (SELECT DISTINCT source_column, target_column FROM product_fields
+      WHERE product_table = '{INTERESTS}' AND target_type = 'tinyint'),
+r AS (SELECT row_number() OVER () AS _row, * EXCLUDE (delivery_id) FROM cur),
+u AS (FROM r UNPIVOT INCLUDE NULLS (raw FOR source_column IN (COLUMNS(* EXCLUDE (_row))))),
+h AS (SELECT u._row, f.target_column FROM u JOIN f USING (source_column) WHERE {_ONE} = 1),
+held AS (SELECT a.target_column AS first_interest, b.target_column AS second_interest, count(*) AS both_rows
+         FROM h a JOIN h b ON a._row = b._row AND a.target_column < b.target_column GROUP BY 1, 2),
+pairs AS (SELECT a.target_column AS first_interest, b.target_column AS second_interest
+          FROM f a JOIN f b ON a.target_column < b.target_column)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(both_rows, 0) DESC, first_interest, second_interest) AS INTEGER) AS rank,
+       first_interest, second_interest, coalesce(both_rows, 0) AS both_rows
+FROM pairs LEFT JOIN held USING (first_interest, second_interest)
+QUALIFY rank <= 50"""

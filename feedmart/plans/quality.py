@@ -326,6 +326,22 @@ SELECT product_table, count(*) AS fields, count(*) + 7 AS width, count(DISTINCT
        count(*) FILTER (WHERE contains(target_column, ' ') OR contains(target_column, '__')) AS odd_names
 FROM pf JOIN rs USING (product_table) GROUP BY product_table, rs.repeated_sources"""
 
+DELIVERY_SCHEMA_CHECK_SQL = """WITH fc AS (
+    SELECT lower(column_name) AS name FROM information_schema.columns WHERE table_name = 'consumer_feed'
+),
+pf AS (SELECT DISTINCT product_table, lower(source_column) AS name FROM product_fields),
+m AS (SELECT product_table, count(*) AS mapped_sources,
+             count(*) FILTER (WHERE name NOT IN (SELECT name FROM fc)) AS missing_sources
+      FROM pf GROUP BY 1),
+unused AS (SELECT count(*) AS n FROM fc
+           WHERE name NOT IN ('input_abilitec_consumer_link_16byte', 'input_abilitec_address_link_16byte', 'delivery_id')
+             AND name NOT IN (SELECT name FROM pf)),
+links AS (SELECT count(*) = 2 AS ok FROM fc
+          WHERE name IN ('input_abilitec_consumer_link_16byte', 'input_abilitec_address_link_16byte'))
+SELECT product_table, mapped_sources, missing_sources, (SELECT n FROM unused) AS unused_feed_columns,
+       missing_sources = 0 AND (SELECT ok FROM links) AS ready
+FROM m"""
+
 DELIVERY_ROW_COUNTS_SQL = f"""WITH {_CTES},
 d AS (SELECT delivery_id, count(*) AS n FROM (SELECT DISTINCT * FROM consumer_feed) GROUP BY 1),
 r AS (SELECT delivery_id, {_K} AS k FROM consumer_feed)

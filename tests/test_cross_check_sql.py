@@ -14,12 +14,14 @@ CASES = [
     (indicators.interest_penetration, indicators.INTEREST_PENETRATION_SQL),
     (indicators.purchase_penetration, indicators.PURCHASE_PENETRATION_SQL),
     (indicators.interest_long_format, indicators.INTEREST_LONG_FORMAT_SQL),
+    (indicators.interest_pair_affinity, indicators.INTEREST_PAIR_AFFINITY_SQL),
     (indicators.interest_by_state, indicators.INTEREST_BY_STATE_SQL),
     (indicators.household_purchase_rollup, indicators.HOUSEHOLD_PURCHASE_ROLLUP_SQL),
     (indicators.household_interest_rollup, indicators.HOUSEHOLD_INTEREST_ROLLUP_SQL),
     (indicators.indicator_share_drift, indicators.INDICATOR_SHARE_DRIFT_SQL),
     (quality.dictionary_check, quality.DICTIONARY_CHECK_SQL),
     (quality.delivery_row_counts, quality.DELIVERY_ROW_COUNTS_SQL),
+    (quality.delivery_schema_check, quality.DELIVERY_SCHEMA_CHECK_SQL),
     (quality.cast_loss_audit, quality.CAST_LOSS_AUDIT_SQL),
     (quality.cast_loss_by_delivery, quality.CAST_LOSS_BY_DELIVERY_SQL),
     (quality.pct_unit_check, quality.PCT_UNIT_CHECK_SQL),
