@@ -37,6 +37,7 @@ from feedmart.operators.shape import (
 from feedmart.plans import publish as _publish
 from feedmart.plans.publish import default_product_root, product_path
 from feedmart.sources.delimited import write_delimited
+from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import FeedTables
 
 LINKS = [CONSUMER_LINK, ADDRESS_LINK]
@@ -187,3 +188,18 @@ def publish_product(spark: SparkSession, tables_dir: str, name: str = INDIVIDUAL
     """Publish one named product (default: individual) from the current delivery."""
     return _publish.publish_product(spark, tables_dir, default_product_root(spark, tables_dir), name)
 
+
+
+# Cross-check SQL (DuckDB, tables as views under their names) of the deterministic steps.
+_LINK_COLUMNS_SQL = "INPUT_ABILITEC_CONSUMER_LINK_16BYTE, INPUT_ABILITEC_ADDRESS_LINK_16BYTE"
+
+SCAN_LATEST_BATCH_SQL = f"WITH {_CTES} SELECT * FROM cur"
+SCAN_PARQUET_SQL = "SELECT * FROM consumer_feed"
+ADD_CHANNEL_TAGS_SQL = f"""WITH {_CTES}
+SELECT {_LINK_COLUMNS_SQL}, 'ACXIOM' AS CHNL_CD, 'ACXIOM' AS CHNL_SRC_CD FROM cur"""
+ADD_LINK_KEYS_SQL = f"""WITH {_CTES}
+SELECT {_LINK_COLUMNS_SQL}, INPUT_ABILITEC_ADDRESS_LINK_16BYTE AS ADDR_LNK_KEY,
+       INPUT_ABILITEC_ADDRESS_LINK_16BYTE AS HSHLD_LNK_KEY FROM cur"""
+ADD_CURRENT_FLAG_SQL = f"WITH {_CTES} SELECT {_LINK_COLUMNS_SQL}, 'Y' AS CURR_RCD_IND FROM cur"
+ADD_PRODUCT_KEY_SQL = f"""WITH {_CTES}
+SELECT {_LINK_COLUMNS_SQL}, INPUT_ABILITEC_CONSUMER_LINK_16BYTE AS ACXIOM_INDIV_DTL_KEY FROM cur"""

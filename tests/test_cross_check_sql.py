@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedmart.plans import audience, history, identity, indicators, landing, quality
+from feedmart.plans import audience, history, identity, indicators, landing, quality, steps
 from tests.compare import duck, duck_rows, spark_rows
 
 CASES = [
@@ -39,6 +39,12 @@ CASES = [
     (landing.late_notifications, landing.LATE_NOTIFICATIONS_SQL),
     (landing.out_of_order_deliveries, landing.OUT_OF_ORDER_DELIVERIES_SQL),
     (landing.pointer_resolution_history, landing.POINTER_RESOLUTION_HISTORY_SQL),
+    (steps.scan_latest_batch, steps.SCAN_LATEST_BATCH_SQL),
+    (steps.scan_parquet, steps.SCAN_PARQUET_SQL),
+    (steps.add_channel_tags, steps.ADD_CHANNEL_TAGS_SQL),
+    (steps.add_link_keys, steps.ADD_LINK_KEYS_SQL),
+    (steps.add_current_flag, steps.ADD_CURRENT_FLAG_SQL),
+    (steps.add_product_key, steps.ADD_PRODUCT_KEY_SQL),
 ]
 
 
