@@ -8,6 +8,10 @@ a fingerprint are grouped by all columns, which settles exactly which rows are c
 (a fingerprint collision between different rows simply yields groups of one). The set of
 repeated fingerprints is counted before use and broadcast only when it is small enough;
 otherwise the candidate rows are found with a shuffled semi-join.
+
+The fingerprint pass reads the input twice to avoid shuffling it. An input that fits in
+one wave of tasks is cheaper to group directly, so that is done when the input has no
+more splits than the cluster has task slots; both ways give the same, exact groups.
 """
 
 from __future__ import annotations
@@ -26,15 +30,27 @@ def _fingerprint(columns: list[Column]) -> list[Column]:
     ]
 
 
-def split_by_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def _fits_one_wave(df: DataFrame) -> bool:
+    return df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
+
+
+def split_by_fingerprint(
+    df: DataFrame, columns: list[str] | None = None, fingerprint: bool | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows that have no copy, and exact groups (with ``_n``) of the rows that might.
 
-    The first frame keeps ``df``'s rows whose fingerprint occurs once, untouched and
-    unshuffled. The second holds every group of identical rows among the rest, each once
-    with its count ``_n`` (1 for a row that only shares a fingerprint by collision).
+    The first frame keeps ``df``'s rows that have no copy. The second holds groups of
+    identical rows, each once with its count ``_n``; it holds every group of two or more
+    (and, on the fingerprint path, rows that only share a fingerprint by collision, with
+    ``_n`` = 1). ``fingerprint`` forces the path; by default it follows the input's size.
     """
     names = list(columns or df.columns)
     cols = [F.col(f"`{c}`") for c in names]
+    if fingerprint is None:
+        fingerprint = not _fits_one_wave(df)
+    if not fingerprint:
+        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        return counted.where(F.col("_n") == 1).select(*cols), counted.where(F.col("_n") > 1)
     printed = df.select(*cols, *_fingerprint(cols))
     repeated = (
         printed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("_fp1", "_fp2")
@@ -49,7 +65,9 @@ def split_by_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tup
     return singles, groups
 
 
-def copy_groups(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def copy_groups(
+    df: DataFrame, columns: list[str] | None = None, fingerprint: bool | None = None
+) -> DataFrame:
     """Groups of two or more identical rows: the row's ``columns`` plus ``_n``, its count."""
-    _, groups = split_by_fingerprint(df, columns)
+    _, groups = split_by_fingerprint(df, columns, fingerprint)
     return groups.where(F.col("_n") > 1)
