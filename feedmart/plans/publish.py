@@ -239,7 +239,9 @@ def backfill_individual_by_delivery(
     its own, so a rerun after a stop rewrites only the folders not yet committed, with the
     run's original load time.
     """
-    product_root = product_root or default_product_root(spark, tables_dir)
+    # By default the backfill gets a product zone of its own, so that publishing the
+    # current snapshot and rebuilding past ones never replace each other's folders.
+    product_root = product_root or job_folder(spark, "backfill_products", tables_dir)
     _check_output_path(tables_dir, product_root)
     state_root = state_root or job_folder(spark, "backfill_individual", tables_dir)
     tables = FeedTables(spark, tables_dir)
