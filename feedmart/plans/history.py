@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.convert import convert_sql
-from feedmart.functions.keys import consumer_key
+from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import INDIVIDUAL, Product
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_TEXT_SQL as _TEXT
@@ -100,6 +100,48 @@ def merge_individual_current(
     return merge_current(tables, product, state_root, load_ts)
 
 
+# Address columns of the individual product that a household row carries.
+HOUSEHOLD_ADDRESS_COLUMNS = (
+    "ADDR_LN_1", "ADDR_LN_2", "ST_NM", "ST_DIRCTN_CD", "ADDR_COMPRS_TXT", "CITY_NM", "ST_CD",
+    "POSTL_CD", "POSTL_EXT_CD", "DLVRY_PNT_NUM",
+)
+
+
+def household_current(
+    spark: SparkSession, tables_dir: str, state_root: str | None = None
+) -> DataFrame:
+    """One current row per household, rolled up from the current individual table.
+
+    Households are address links trimmed and upper-cased, the unresolved sentinel left
+    out. members: distinct consumers currently at the household; delivery_id: the latest
+    listed delivery among them; the address columns come from that delivery's member with
+    the smallest consumer key. Every aggregate combines map-side, so a very large
+    household costs no more shuffle than a small one.
+    """
+    tables = FeedTables(spark, tables_dir)
+    current = merge_individual_current(spark, tables_dir, state_root=state_root)
+    key = "ACXIOM_INDIV_DTL_KEY"
+    rows = current.select(
+        household(F.col("ADDR_LNK_KEY")).alias("household"),
+        key,
+        DELIVERY_COLUMN,
+        tables.listed_position().alias("_position"),
+        F.struct(*[F.col(c) for c in HOUSEHOLD_ADDRESS_COLUMNS]).alias("_address"),
+    ).where(F.col("household").isNotNull())
+    # Latest delivery first, then the smallest key: the minimum of (-position, key).
+    rank = F.struct((-F.col("_position")).alias("p"), F.col(key).alias("k"))
+    per_household = rows.groupBy("household").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.min_by(F.struct(F.col(DELIVERY_COLUMN), F.col("_address")), rank).alias("_pick"),
+    )
+    return per_household.select(
+        "household",
+        "members",
+        F.col("_pick").getField(DELIVERY_COLUMN).alias(DELIVERY_COLUMN),
+        *[F.col("_pick._address").getField(c).alias(c) for c in HOUSEHOLD_ADDRESS_COLUMNS],
+    )
+
+
 def _profile(product: Product) -> Column:
     return F.struct(*[payload_column(f) for f in product.fields])
 

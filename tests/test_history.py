@@ -232,3 +232,23 @@ def test_incremental_merges_equal_full_recompute(spark, sf001, scratch):
     # ... and compare with merging everything at once.
     assert incremental == scd2(full, scratch + "/s-all")
     assert incremental_current == current(full, scratch + "/m-all")
+
+
+def test_household_current_brute_force(spark, sf001, scratch):
+    state = scratch + "/merge"
+    merged = history.merge_individual_current(spark, sf001, state_root=state).toPandas()
+    listed = list(FeedTables(spark, sf001).pointer.listed)
+    merged["hh"] = merged.ADDR_LNK_KEY.map(norm_key)
+    merged = merged[merged.hh.notna() & (merged.hh != "0000000000000000")]
+    got = {r.household: r for r in history.household_current(spark, sf001, state_root=state).collect()}
+    assert set(got) == set(merged.hh)
+    for hh, g in merged.groupby("hh"):
+        g = g.assign(pos=g.delivery_id.map(listed.index)).sort_values(["pos", "ACXIOM_INDIV_DTL_KEY"], ascending=[False, True])
+        pick = g.iloc[0]
+        r = got[hh]
+        assert r.members == len(g)
+        assert r.delivery_id == pick.delivery_id
+        assert (r.CITY_NM, r.ST_CD) == (
+            None if pd.isna(pick.CITY_NM) else pick.CITY_NM,
+            None if pd.isna(pick.ST_CD) else pick.ST_CD,
+        )
