@@ -71,7 +71,7 @@ def pointer_lines(pointer_log: DataFrame) -> DataFrame:
 def resolve_pointer(pointer_log: DataFrame, version_no: int | None = None) -> PointerListing:
     """Read the pointer version ``version_no`` (default: the greatest) into a listing.
 
-    Only the chosen version's handful of lines reach the driver; they become literal
+    Only the chosen version's handful of lines reach Spark's driver; they become literal
     filters, so the feed scan is pruned to the deliveries a job needs.
     """
     if version_no is None:
