@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.joins import join_few
 from feedmart.session import ensure_checkpoint_dir
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -39,8 +40,6 @@ WINDOW = 80
 MIN_CONTEXTS = 3
 REMOVE_BITS = 0.2
 GENERALISE_BITS = 1.0
-# Up to so many terms are sent to all tasks; more are joined by a shuffle.
-BROADCAST_TERMS = 200_000
 
 _SPAN = "struct<start:int,end:int,value:string>"
 
@@ -125,11 +124,6 @@ def _terms_beside(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _with_few(rows: DataFrame, few: DataFrame, on: str | list[str]) -> DataFrame:
-    """Join a table that is small as a rule: broadcast up to a counted size, shuffled beyond it."""
-    return rows.join(F.broadcast(few) if few.count() <= BROADCAST_TERMS else few, on)
-
-
 def disclosing_terms(documents: DataFrame, near: DataFrame, text: str = "text") -> DataFrame:
     """Terms that leave at most ``GENERALISE_BITS`` of an entity hidden.
 
@@ -146,7 +140,7 @@ def disclosing_terms(documents: DataFrame, near: DataFrame, text: str = "text")
         .checkpoint()
     )
     words = F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("term")
-    everywhere = _with_few(documents.select(words), pairs.select("term").distinct().checkpoint(), "term")
+    everywhere = join_few(documents.select(words), pairs.select("term").distinct().checkpoint(), "term")
     counts = everywhere.groupBy("term").agg(F.count("*").alias("anywhere"))
     hidden = -F.log2(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0)))
     return pairs.join(counts, "term").select("entity", "term", hidden.alias("hidden_bits")).where(F.col("hidden_bits") <= GENERALISE_BITS)
@@ -175,7 +169,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
     near = _terms_beside(mentions).checkpoint()
     telling = disclosing_terms(documents, near, text).checkpoint()
     hidden = (
-        _with_few(near, telling, ["entity", "term"])
+        join_few(near, telling, ["entity", "term"])
         .groupBy("row", "start", "end", "term")
         .agg(F.min("hidden_bits").alias("hidden_bits"))
         .groupBy("row")

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.byte_level import byte_characters
 from feedmart.session import ensure_checkpoint_dir
 
 # The split pattern of byte-level vocabularies without one of their own.
@@ -29,16 +30,10 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @cache
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """Encoding of a byte-level BPE vocabulary in a ``tokenizers`` file.
-
-    Such files write each byte as a visible character: printable Latin-1 bytes as themselves,
-    and the others, in order, as the characters from U+0100. A token's id is its merge rank.
-    """
+    """Encoding of a byte-level BPE vocabulary in a ``tokenizers`` file, whose ids are merge ranks."""
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in printable]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte = {character: b for b, character in enumerate(byte_characters())}
     special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank for token, rank in stored["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)

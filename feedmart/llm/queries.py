@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.disclosure import PATTERNS, find_personal_data
+from feedmart.llm.encoding import build_lexicon, decode, encode
 from feedmart.llm.exact_search import exact_top_k
+from feedmart.llm.jaccard import similar_texts
 from feedmart.llm.language import fit_languages, identify_language
 from feedmart.llm.neighbours import nearest
 from feedmart.llm.packing import pack_pieces, token_pieces
@@ -115,3 +117,19 @@ def search_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", 20)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read_table(spark, tables_dir, "documents")
+    encoded = documents.select("doc_id", encode(F.col("text"), tokenizer, build_lexicon(documents, tokenizer)).alias("encoded"))
+    return encoded.select(
+        "doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("encoded.ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share at least 80% of their five-word shingles."""
+    return similar_texts(read_table(spark, tables_dir, "documents"))
