@@ -27,7 +27,7 @@ from feedmart.session import ensure_checkpoint_dir
 
 # Texts link when 100 * shared >= PERCENT * different shingles of both.
 PERCENT = 80
-GROUPS = 64
+GROUPS = 128
 BANDS, BAND_ROWS = 24, 3
 # Points on a page, and texts of one band that a tree gets; more are dealt to several trees,
 # each with two parts of the band, so that every pair meets in one.
@@ -136,7 +136,11 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _search_trees(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` to verify from rows ``tree, id, counts[, label]``."""
+    """Distinct pairs ``a < b`` to verify from rows ``tree, id, counts[, label]``.
+
+    ``members`` must be checkpointed: a plan that is already dealt by tree, as after a join,
+    would skip the repartitioning, and a skewed join splits the rows of one tree.
+    """
     sorted_ = members.repartition("tree").sortWithinPartitions("tree", "id")
     pairs = sorted_.mapInPandas(_candidates, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
@@ -217,7 +221,7 @@ def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text")
     labels = _labels(links)
     failed = pairs.join(links, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     again = members.join(failed, "id", "left_semi").select("tree").distinct()
-    hidden = members.join(again, "tree").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    hidden = members.join(again, "tree").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")).checkpoint()
     more = _verified(_search_trees(hidden).join(pairs, ["a", "b"], "left_anti"), rows)
     if more.limit(1).count():
         labels = _labels(links.unionByName(more))

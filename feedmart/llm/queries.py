@@ -12,12 +12,12 @@ from feedmart.llm.disclosure import PATTERNS, find_personal_data
 from feedmart.llm.encoding import build_lexicon, decode, encode
 from feedmart.llm.exact_search import exact_top_k
 from feedmart.llm.jaccard import similar_texts
-from feedmart.llm.language import fit_languages, identify_language
+from feedmart.llm.language import LanguageModel, fit_languages, identify_language
 from feedmart.llm.neighbours import nearest
 from feedmart.llm.packing import pack_pieces, token_pieces
 from feedmart.llm.quality import fit_quality, quality_score, text_statistics
 from feedmart.llm.sharding import assign_slots, load_slot_map, place_records, save_slot_map, slot_of, slot_totals
-from feedmart.llm.toxicity import fit_toxicity, toxicity_score
+from feedmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from feedmart.session import ensure_checkpoint_dir, read_table, work_root
 
 
@@ -26,29 +26,33 @@ def _remainder(id: str, n: int) -> Column:
     return F.crc32(F.col(id).cast("string")) % n
 
 
+def learn_languages(documents: DataFrame) -> LanguageModel:
+    """Language model from three quarters of the documents."""
+    return fit_languages(documents.where(_remainder("doc_id", 4) != 2))
+
+
 def predict_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, learned from three quarters of them."""
+    """Language of every document; a quarter of them is held out."""
     documents = read_table(spark, tables_dir, "documents")
-    held_out = _remainder("doc_id", 4) == 2
-    model = fit_languages(documents.where(~held_out))
-    return documents.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), model).alias("found")).select(
+    found = identify_language(F.col("text"), learn_languages(documents)).alias("found")
+    return documents.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
     )
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str):
-    """Toxicity classifier fitted on four fifths of the documents and their labels."""
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Toxicity classifier from four fifths of the documents and their labels."""
     learn = _remainder("doc_id", 5) != 0
-    labels = read_table(spark, tables_dir, "labels").where(learn & F.col("toxic").isNotNull())
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    documents = read_table(spark, tables_dir, "documents").where(learn)
-    return fit_toxicity(documents, labels.where("toxic = 1"), prior)
+    known = labels.where(learn & F.col("toxic").isNotNull())
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    return fit_toxicity(documents.where(learn), known.where("toxic = 1"), prior)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out."""
-    score = toxicity_score(F.col("text"), toxicity_model(spark, tables_dir))
-    scored = read_table(spark, tables_dir, "documents").select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
+    documents = read_table(spark, tables_dir, "documents")
+    score = toxicity_score(F.col("text"), learn_toxicity(documents, read_table(spark, tables_dir, "labels")))
+    scored = documents.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -99,16 +103,21 @@ def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Data
     )
 
 
-def pack_documents(spark: SparkSession, tables_dir: str, max_length: int = 2048) -> DataFrame:
-    """All documents' tokens in as few sequences of at most ``max_length`` as possible."""
+def pack_texts(documents: DataFrame, max_length: int = 2048) -> DataFrame:
+    """Tokens of ``documents`` in as few sequences of at most ``max_length`` as possible."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(read_table(spark, tables_dir, "documents"), tokenizer, max_length, end_id=0)
+    pieces = token_pieces(documents, tokenizer, max_length, end_id=0)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_length, ["doc_id", "piece"])
     return packed.select(
         "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset"
     )
 
 
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens, packed for training."""
+    return pack_texts(read_table(spark, tables_dir, "documents"))
+
+
 def search_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest whole-number scores for every twentieth vector."""
     return exact_top_k(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", 20)
