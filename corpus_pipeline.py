@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import use_text_batches
 from feedmart.llm.disclosure import find_personal_data, masked
 from feedmart.llm.jaccard import similar_texts
 from feedmart.llm.joins import join_few
@@ -23,18 +24,21 @@ from feedmart.session import ensure_checkpoint_dir, read_table, work_root
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without letters."""
+    use_text_batches(spark)
     found = identify_language(F.col("text"), learn_languages(docs))
     return docs.where(found["language"] != UNDETERMINED)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
+    use_text_batches(spark)
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar texts."""
+    use_text_batches(spark)
     ensure_checkpoint_dir(spark)
     others = similar_texts(docs).where("component_id < doc_id").select("doc_id").distinct().checkpoint()
     return join_few(docs, others, "doc_id", "left_anti").select(docs.columns)
@@ -48,6 +52,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document's tokens lies in the training sequences."""
+    use_text_batches(spark)
     return pack_texts(docs)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 
 # Characters handled at once; bounds the working memory of a task. A longer text is
 # handled alone.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 
 
 @cache

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import use_text_batches
 from feedmart.llm.disclosure import PATTERNS, find_personal_data
 from feedmart.llm.encoding import build_lexicon, decode, encode
 from feedmart.llm.exact_search import exact_top_k
@@ -26,6 +27,11 @@ def _remainder(id: str, n: int) -> Column:
     return F.crc32(F.col(id).cast("string")) % n
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_text_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def learn_languages(documents: DataFrame) -> LanguageModel:
     """Language model from three quarters of the documents."""
     return fit_languages(documents.where(_remainder("doc_id", 4) != 2))
@@ -33,7 +39,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
 
 def predict_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of them is held out."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = _documents(spark, tables_dir)
     found = identify_language(F.col("text"), learn_languages(documents)).alias("found")
     return documents.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
@@ -50,7 +56,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = _documents(spark, tables_dir)
     score = toxicity_score(F.col("text"), learn_toxicity(documents, read_table(spark, tables_dir, "labels")))
     scored = documents.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -59,7 +65,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out."""
     ensure_checkpoint_dir(spark)
-    documents = read_table(spark, tables_dir, "documents")
+    documents = _documents(spark, tables_dir)
     # The statistics are a few numbers a text: labels join them, and no text is shuffled.
     measured = documents.select("doc_id", text_statistics(F.col("text")).alias("statistics")).checkpoint()
     labels = read_table(spark, tables_dir, "labels").where(_remainder("doc_id", 5) != 0)
@@ -73,7 +79,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data and disclosing terms in every document."""
-    found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(_documents(spark, tables_dir).select("doc_id", "text"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -90,7 +96,7 @@ def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Data
     ensure_checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
     records = (
-        read_table(spark, tables_dir, "documents")
+        _documents(spark, tables_dir)
         .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), slot_of(F.col("doc_id")).alias("virtual_slot"))
         .checkpoint()
     )
@@ -115,7 +121,7 @@ def pack_texts(documents: DataFrame, max_length: int = 2048) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' tokens, packed for training."""
-    return pack_texts(read_table(spark, tables_dir, "documents"))
+    return pack_texts(_documents(spark, tables_dir))
 
 
 def search_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def search_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    documents = read_table(spark, tables_dir, "documents")
+    documents = _documents(spark, tables_dir)
     encoded = documents.select("doc_id", encode(F.col("text"), tokenizer, build_lexicon(documents, tokenizer)).alias("encoded"))
     return encoded.select(
         "doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
@@ -141,4 +147,4 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share at least 80% of their five-word shingles."""
-    return similar_texts(read_table(spark, tables_dir, "documents"))
+    return similar_texts(_documents(spark, tables_dir))
