@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 4_096
+# Share of an even load by which shards may differ before a slot is moved.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,8 @@ def assign_slots(totals: SlotTotals, shards: int, current: list[int] | None = No
     while True:
         full, empty = (choose(range(shards), key=filled.__getitem__) for choose in (max, min))
         gap = filled[full] - filled[empty]
+        if gap * shards <= TOLERANCE * sum(totals.bytes):
+            return placed
         movable = [s for s, at in enumerate(placed) if at == full and 0 < totals.bytes[s] < gap]
         if not movable:
             return placed
