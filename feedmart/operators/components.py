@@ -25,7 +25,6 @@ def bipartite_components(
     edges: DataFrame,
     member: str = "member",
     group: str = "group",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label each member with the smallest member id of its connected component.
 
@@ -37,7 +36,7 @@ def bipartite_components(
     links = edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
     labels = members.select(F.col(member).alias("m")).distinct().select("m", F.col("m").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_label = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
         offered = links.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("offer"))
         propagated = labels.join(offered, "m", "left").select(
@@ -59,6 +58,4 @@ def bipartite_components(
         labels = updated.select("m", "label")
         if not changed:
             break
-    else:
-        raise RuntimeError(f"Components did not converge within {max_rounds} rounds.")
     return labels.select(F.col("m").alias(member), F.col("label").alias("component"))

@@ -5,13 +5,7 @@ so the search runs in two steps instead. First every row is reduced to a fingerp
 two independent 64-bit hashes, and only fingerprints seen more than once are kept; that
 shuffle carries 16 bytes per row and combines map-side. Then only the rows carrying such
 a fingerprint are grouped by all columns, which settles exactly which rows are copies
-(a fingerprint collision between different rows simply yields groups of one). The set of
-repeated fingerprints is counted before use and broadcast only when it is small enough;
-otherwise the candidate rows are found with a shuffled semi-join.
-
-The fingerprint pass reads the input twice to avoid shuffling it. An input that fits in
-one wave of tasks is cheaper to group directly, so that is done when the input has no
-more splits than the cluster has task slots; both ways give the same, exact groups.
+(a fingerprint collision between different rows simply yields groups of one).
 """
 
 from __future__ import annotations
@@ -19,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of repeated fingerprints (16 bytes each) sent to every executor.
-BROADCAST_FINGERPRINTS = 4_000_000
-
 
 def _fingerprint(columns: list[Column]) -> list[Column]:
     return [
@@ -30,44 +21,24 @@ def _fingerprint(columns: list[Column]) -> list[Column]:
     ]
 
 
-def _fits_one_wave(df: DataFrame) -> bool:
-    return df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
-
-
-def split_by_fingerprint(
-    df: DataFrame, columns: list[str] | None = None, fingerprint: bool | None = None
-) -> tuple[DataFrame, DataFrame]:
+def split_by_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows that have no copy, and exact groups (with ``_n``) of the rows that might.
 
     The first frame keeps ``df``'s rows that have no copy. The second holds groups of
     identical rows, each once with its count ``_n``; it holds every group of two or more
-    (and, on the fingerprint path, rows that only share a fingerprint by collision, with
-    ``_n`` = 1). ``fingerprint`` forces the path; by default it follows the input's size.
+    and rows that only share a fingerprint by collision, with ``_n`` = 1.
     """
-    names = list(columns or df.columns)
-    cols = [F.col(f"`{c}`") for c in names]
-    if fingerprint is None:
-        fingerprint = not _fits_one_wave(df)
-    if not fingerprint:
-        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        return counted.where(F.col("_n") == 1).select(*cols), counted.where(F.col("_n") > 1)
+    cols = [F.col(f"`{c}`") for c in columns or df.columns]
     printed = df.select(*cols, *_fingerprint(cols))
     repeated = (
         printed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("_fp1", "_fp2")
     )
-    how_many = repeated.count()
-    if how_many == 0:
-        return df.select(*cols), printed.select(*cols, F.lit(0).cast("bigint").alias("_n")).limit(0)
-    keys = F.broadcast(repeated) if how_many <= BROADCAST_FINGERPRINTS else repeated
-    singles = printed.join(keys, ["_fp1", "_fp2"], "left_anti").select(*cols)
-    candidates = printed.join(keys, ["_fp1", "_fp2"], "left_semi")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return singles, groups
+    singles = printed.join(repeated, ["_fp1", "_fp2"], "left_anti").select(*cols)
+    candidates = printed.join(repeated, ["_fp1", "_fp2"], "left_semi")
+    return singles, candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def copy_groups(
-    df: DataFrame, columns: list[str] | None = None, fingerprint: bool | None = None
-) -> DataFrame:
+def copy_groups(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Groups of two or more identical rows: the row's ``columns`` plus ``_n``, its count."""
-    _, groups = split_by_fingerprint(df, columns, fingerprint)
+    _, groups = split_by_fingerprint(df, columns)
     return groups.where(F.col("_n") > 1)

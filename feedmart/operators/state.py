@@ -38,7 +38,9 @@ class Ledger:
     def entries(self) -> list[Row]:
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: (r["seq"] if r["seq"] is not None else -1))
 
@@ -60,7 +62,8 @@ class Ledger:
 class ResumableRun:
     """A run over named items that, after a stop, finishes only the uncommitted ones.
 
-    The run's delivery and load time are fixed when it starts and reused on resume.
+    The run's items, delivery and load time are fixed when it starts and reused on resume, so
+    an item that is listed later belongs to the next run.
     """
 
     def __init__(
@@ -74,6 +77,7 @@ class ResumableRun:
         """Resume the last run if unfinished; if finished, start a new run, or with
         ``restart_completed=False`` keep the finished one, leaving nothing pending."""
         self.ledger = ledger
+        listed = items
         entries = ledger.entries()
         starts = [e for e in entries if e["kind"] == "start"]
         last = starts[-1] if starts else None
@@ -82,6 +86,7 @@ class ResumableRun:
             committed = {
                 e["item"] for e in entries if e["kind"] == "commit" and e["run_id"] == last["run_id"]
             }
+            items = last["detail"].split("\n") if last["detail"] else items
         finished = last is not None and set(items) <= committed
         if last is not None and (not finished or not restart_completed):
             self.run_id = last["run_id"]
@@ -95,7 +100,10 @@ class ResumableRun:
             self.load_ts = load_ts
             self.committed = set()
             self.resumed = False
-            ledger.append(run_id=self.run_id, kind="start", delivery_id=delivery_id, load_ts=load_ts)
+            items = listed
+            ledger.append(
+                run_id=self.run_id, kind="start", delivery_id=delivery_id, load_ts=load_ts, detail="\n".join(items)
+            )
         self.items = items
 
     @property

@@ -37,7 +37,7 @@ def _merged(ledger: Ledger) -> tuple[list[str], str | None]:
     merged, snapshot = [], None
     for e in ledger.entries():
         if e["kind"] == "merge":
-            merged.append(e["item"])
+            merged.extend(e["item"].split("\n"))
             snapshot = e["detail"]
     return merged, snapshot
 
@@ -83,8 +83,8 @@ def merge_current(
         seq = len([e for e in ledger.entries()]) + 1
         snapshot = f"{state_root}/snapshots/{seq:06d}"
         latest.write.mode("overwrite").parquet(snapshot)
-        for d in pending:
-            ledger.append(kind="merge", item=d, detail=snapshot, load_ts=ts)
+        # One row for the whole merge: after a stop, either all of it counts or none.
+        ledger.append(kind="merge", item="\n".join(pending), detail=snapshot, load_ts=ts)
     if snapshot is None:
         raise ValueError("No listed delivery to merge.")
     return spark.read.parquet(snapshot)
@@ -168,11 +168,13 @@ def profile_sets(rows: DataFrame, key: str, profile: Column) -> DataFrame:
     Distinct profiles are found by grouping, which combines map-side, and the set is
     summarised by its size and two order-independent 64-bit hash folds, so a key with
     many rows never has its profiles collected into one task. Two sets are taken as equal
-    when their signatures are.
+    when their signatures are. Hashes skip nulls, so the signature also covers which
+    fields are null.
     """
     distinct = rows.select(key, DELIVERY_COLUMN, profile.alias("_p")).distinct()
-    h1 = F.xxhash64(F.col("_p"))
-    h2 = F.xxhash64(F.lit("second"), F.col("_p"))
+    nulls = F.concat(*[F.col("_p")[f].isNull().cast("string") for f in distinct.schema["_p"].dataType.names])
+    h1 = F.xxhash64(F.col("_p"), nulls)
+    h2 = F.xxhash64(F.lit("second"), F.col("_p"), nulls)
     return distinct.groupBy(key, DELIVERY_COLUMN).agg(
         F.struct(
             F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("h1"), F.bit_xor(h2).alias("h2")
@@ -238,8 +240,7 @@ def individual_scd2_history(
         seq = len(ledger.entries()) + 1
         snapshot = f"{state_root}/snapshots/{seq:06d}"
         new_history.write.mode("overwrite").parquet(snapshot)
-        for d in pending:
-            ledger.append(kind="merge", item=d, detail=snapshot)
+        ledger.append(kind="merge", item="\n".join(pending), detail=snapshot)
     if snapshot is None:
         raise ValueError("No listed delivery to merge.")
     history = spark.read.parquet(snapshot)

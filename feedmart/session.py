@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Layout version of the job state kept under the work folder; a new layout gets a new
 # folder instead of misreading state written by an older release.
-STATE_LAYOUT = "state-v1"
+STATE_LAYOUT = "state-v2"
 
 
 # Session setting that remembers the folder chosen for a local session without a checkpoint dir.
@@ -64,17 +64,3 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the feed's folder, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than the cluster has slots.
-
-    A scan yields one task per file split. A large input has far more splits than cores,
-    and this is a no-op; a small input stored as one split would otherwise run heavy
-    per-row work (exploding hundreds of columns, matrix products) on a single core. Only
-    then are its rows dealt round-robin over the default parallelism.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -1,7 +1,5 @@
 """Exact-copy detection on hand-built rows with nulls, blanks and repeats."""
 
-import pytest
-
 from feedmart.operators.copies import copy_groups, split_by_fingerprint
 
 ROWS = [
@@ -17,34 +15,30 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("fingerprint", [True, False])
-def test_copy_groups(spark, fingerprint):
+def test_copy_groups(spark):
     df = spark.createDataFrame(ROWS, "k string, v string, w string")
-    got = {(tuple(r[:3]), r["_n"]) for r in copy_groups(df, fingerprint=fingerprint).collect()}
+    got = {(tuple(r[:3]), r["_n"]) for r in copy_groups(df).collect()}
     assert got == {(("a", None, "x"), 3), (("b", "1", None), 2), ((None, None, None), 2)}
 
 
-@pytest.mark.parametrize("fingerprint", [True, False])
-def test_split_accounts_for_every_row(spark, fingerprint):
+def test_split_accounts_for_every_row(spark):
     df = spark.createDataFrame(ROWS, "k string, v string, w string")
-    singles, groups = split_by_fingerprint(df, fingerprint=fingerprint)
+    singles, groups = split_by_fingerprint(df)
     total = singles.count() + sum(r["_n"] for r in groups.collect())
     assert total == len(ROWS)
     assert {tuple(r) for r in singles.collect()} == {("a", "", "x"), ("c", "2", "z")}
 
 
-@pytest.mark.parametrize("fingerprint", [True, False])
-def test_no_copies(spark, fingerprint):
+def test_no_copies(spark):
     df = spark.createDataFrame([("a",), ("b",)], "k string")
-    assert copy_groups(df, fingerprint=fingerprint).count() == 0
-    singles, groups = split_by_fingerprint(df, fingerprint=fingerprint)
+    assert copy_groups(df).count() == 0
+    singles, groups = split_by_fingerprint(df)
     assert singles.count() == 2 and groups.count() == 0
 
 
-@pytest.mark.parametrize("fingerprint", [True, False])
-def test_both_paths_agree_on_the_feed(spark, sf001, fingerprint):
+def test_copies_of_the_feed(spark, sf001):
     feed = spark.read.parquet(f"{sf001}/consumer_feed.parquet")
-    got = sorted(tuple(str(x) for x in r) for r in copy_groups(feed, fingerprint=fingerprint).collect())
+    got = sorted(tuple(str(x) for x in r) for r in copy_groups(feed).collect())
     want = sorted(
         tuple(str(x) for x in r)
         for r in feed.groupBy(*feed.columns).count().where("count > 1").collect()

@@ -192,7 +192,7 @@ def test_components_of_a_long_chain(spark):
     edges = [(names[i], f"h{i}") for i in range(n - 1)] + [(names[i + 1], f"h{i}") for i in range(n - 1)]
     members = spark.createDataFrame([(m,) for m in names + ["lonely"]], "member string")
     links = spark.createDataFrame(edges, "member string, group string")
-    got = {r.member: r.component for r in bipartite_components(members, links, max_rounds=30).collect()}
+    got = {r.member: r.component for r in bipartite_components(members, links).collect()}
     assert got == {**{m: "c0000" for m in names}, "lonely": "lonely"}
 
 
@@ -252,3 +252,27 @@ def test_household_current_brute_force(spark, sf001, scratch):
             None if pd.isna(pick.CITY_NM) else pick.CITY_NM,
             None if pd.isna(pick.ST_CD) else pick.ST_CD,
         )
+
+
+def test_profile_sets_tell_where_a_value_is_missing(spark):
+    from pyspark.sql import functions as F
+
+    from feedmart.plans.history import profile_sets
+
+    rows = spark.createDataFrame([("k", "d1", 1, None), ("k", "d2", None, 1)], "k string, delivery_id string, a int, b int")
+    signatures = profile_sets(rows, "k", F.struct("a", "b")).select("_sig").collect()
+    assert signatures[0] != signatures[1]
+
+
+def test_a_run_keeps_the_items_that_it_started_with(spark, scratch):
+    from datetime import datetime
+
+    from feedmart.operators.state import Ledger, ResumableRun
+
+    first, later = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    run = ResumableRun(Ledger(spark, scratch), ["a", "b"], None, first)
+    run.commit("a")
+    assert ResumableRun(Ledger(spark, scratch), ["a", "b", "c"], None, later).pending == ["b"]
+    run.commit("b")
+    new = ResumableRun(Ledger(spark, scratch), ["a", "b", "c"], None, later)
+    assert new.pending == ["a", "b", "c"] and new.load_ts == later

@@ -1,6 +1,6 @@
-"""Work folders and input spreading."""
+"""Work folders."""
 
-from feedmart.session import job_folder, spread_narrow_scan, work_root
+from feedmart.session import job_folder, work_root
 
 
 def test_job_folder_is_stable_per_input(spark):
@@ -8,11 +8,3 @@ def test_job_folder_is_stable_per_input(spark):
     assert a == job_folder(spark, "merge", "/data/feed/")
     assert a != job_folder(spark, "merge", "/data/other")
     assert a.startswith(work_root(spark))
-
-
-def test_narrow_input_is_spread_and_wide_input_kept(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(100).repartition(slots * 2)
-    assert spread_narrow_scan(wide).rdd.getNumPartitions() == slots * 2
