@@ -140,8 +140,8 @@ def disclosing_terms(documents: DataFrame, near: DataFrame, text: str = "text")
         .checkpoint()
     )
     words = F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("term")
-    everywhere = join_few(documents.select(words), pairs.select("term").distinct().checkpoint(), "term")
-    counts = everywhere.groupBy("term").agg(F.count("*").alias("anywhere"))
+    # Counted before the join, where a frequent term is then one row.
+    counts = documents.select(words).groupBy("term").agg(F.count("*").alias("anywhere"))
     hidden = -F.log2(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0)))
     return pairs.join(counts, "term").select("entity", "term", hidden.alias("hidden_bits")).where(F.col("hidden_bits") <= GENERALISE_BITS)
 
