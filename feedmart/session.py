@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Layout version of the job state kept under the work folder; a new layout gets a new
 # folder instead of misreading state written by an older release.
-STATE_LAYOUT = "state-v2"
+STATE_LAYOUT = "state-v3"
 
 
 # Session setting that remembers the folder chosen for a local session without a checkpoint dir.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.plans.landing import CREATED_PREFIX, MARKER_NAME, POINTER_KEY, delay_seconds, delivery_of_key
-from feedmart.streaming.tables import BatchTable
+from feedmart.streaming.tables import BatchTable, update_table
 
 # How long a notification may trail its copies; copies arrive together, so a day is ample.
 DEDUP_HORIZON = "1 day"
@@ -60,21 +60,12 @@ def delivery_arrivals(
         .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes"))
         .select("delivery_id", F.col("window.start").alias("window_start"), "files", "bytes")
     )
-    table = BatchTable(notifications.sparkSession, output_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        def update(current):
-            if current is None:
-                return batch
-            kept = current.join(batch.select("delivery_id", "window_start"), ["delivery_id", "window_start"], "left_anti")
-            return kept.unionByName(batch)
 
-        table.apply(batch_id, update)
+    def upsert(batch: DataFrame, current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return batch
+        window = ["delivery_id", "window_start"]
+        return current.join(batch.select(window), window, "left_anti").unionByName(batch)
 
-    writer = (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    table = BatchTable(notifications.sparkSession, output_root)
+    return update_table(counted, table, upsert, checkpoint, available_now, output_mode="update")

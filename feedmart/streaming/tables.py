@@ -1,46 +1,82 @@
 """Result tables that micro-batches update idempotently.
 
-A keyed table is stored as numbered snapshots; a ledger records which micro-batch wrote
-which snapshot. A replayed micro-batch (same batch id after a restart) is skipped, so it
-changes nothing.
+A table is kept as numbered snapshots. Beside each lies a record of the last micro-batch that
+it holds of every stream writing to the table. A micro-batch replayed after a restart is
+skipped; one of a stream with a new checkpoint, whose numbers start again, is not.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.operators.state import Ledger
+# Snapshots that one run keeps; their folders are reused in turn.
+KEPT = 4
+_RECORD = "version long, snapshot string, applied map<string,long>"
 
 
 class BatchTable:
+    """A table with one writer at a time and any number of readers."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger = Ledger(spark, f"{self.root}/ledger")
+        self._run = uuid.uuid4().hex
 
-    def _state(self) -> tuple[set[int], str | None]:
-        done, snapshot = set(), None
-        for e in self.ledger.entries():
-            if e["kind"] == "batch":
-                done.add(int(e["item"]))
-                snapshot = e["detail"]
-        return done, snapshot
+    def _latest(self) -> Row | None:
+        records = self.spark.read.schema(_RECORD).option("recursiveFileLookup", True)
+        try:
+            return records.parquet(f"{self.root}/records").orderBy(F.desc("version")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def current(self) -> DataFrame | None:
-        _, snapshot = self._state()
-        return self.spark.read.parquet(snapshot) if snapshot else None
+        latest = self._latest()
+        return self.spark.read.parquet(latest["snapshot"]) if latest else None
 
-    def apply(self, batch_id: int, update: Callable[[DataFrame | None], DataFrame | None]) -> None:
-        """Write ``update(current table)`` as the next snapshot, once per batch id."""
-        done, snapshot = self._state()
-        if batch_id in done:
+    def apply(self, stream: str, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Write ``update(current table)`` as the next snapshot, once per stream and batch id."""
+        latest = self._latest()
+        version, applied = (latest["version"] + 1, latest["applied"]) if latest else (1, {})
+        if batch_id <= applied.get(stream, -1):
             return
-        current = self.spark.read.parquet(snapshot) if snapshot else None
-        new = update(current)
-        path = snapshot
-        if new is not None:
-            path = f"{self.root}/snapshots/{batch_id:09d}"
-            new.write.mode("overwrite").parquet(path)
-        self.ledger.append(kind="batch", item=str(batch_id), detail=path)
+        place = f"{self._run}/{version % KEPT}"
+        snapshot = f"{self.root}/snapshots/{place}"
+        update(self.spark.read.parquet(latest["snapshot"]) if latest else None).write.mode("overwrite").parquet(snapshot)
+        record = self.spark.createDataFrame([(version, snapshot, applied | {stream: batch_id})], _RECORD)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/records/{place}")
+
+
+def update_table(
+    rows: DataFrame,
+    table: BatchTable,
+    update: Callable[[DataFrame, DataFrame | None], DataFrame],
+    checkpoint: str,
+    available_now: bool = True,
+    output_mode: str = "append",
+    persist: bool = False,
+) -> StreamingQuery:
+    """Replace ``table`` by ``update(micro-batch, current table)`` for each micro-batch of ``rows``."""
+    spark, name = rows.sparkSession, f"table-{uuid.uuid4().hex}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark stores a stream's id in its checkpoint, so it outlives restarts.
+        stream = next(query.id for query in spark.streams.active if query.name == name)
+        if persist:
+            batch.persist()
+        try:
+            table.apply(stream, batch_id, lambda current: update(batch, current))
+        finally:
+            if persist:
+                batch.unpersist()
+
+    writer = rows.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(on_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
