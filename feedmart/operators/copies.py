@@ -14,13 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _fingerprint(columns: list[Column]) -> list[Column]:
+def _hashes(columns: list[Column]) -> list[Column]:
     return [
         F.xxhash64(*columns).alias("_fp1"),
         F.xxhash64(F.lit("feedmart"), *columns).alias("_fp2"),
     ]
 
 
+def fingerprint(columns: list[Column]) -> list[Column]:
+    """Two independent 64-bit hashes, ``_fp1`` and ``_fp2``, by which rows can be told apart.
+
+    Spark's hashes skip nulls, so which columns are null is hashed too.
+    """
+    return _hashes([*columns, *[c.isNull() for c in columns]])
+
+
 def split_by_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows that have no copy, and exact groups (with ``_n``) of the rows that might.
 
@@ -29,7 +37,7 @@ def split_by_fingerprint(df: DataFrame, columns: list[str] | None = None) -> tup
     and rows that only share a fingerprint by collision, with ``_n`` = 1.
     """
     cols = [F.col(f"`{c}`") for c in columns or df.columns]
-    printed = df.select(*cols, *_fingerprint(cols))
+    printed = df.select(*cols, *_hashes(cols))
     repeated = (
         printed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("_fp1", "_fp2")
     )

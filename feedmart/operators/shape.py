@@ -136,8 +136,8 @@ def missing_sources(df: DataFrame, product: Product, links: tuple[str, ...] = (C
     return [c for c in wanted if c.lower() not in present]
 
 
-def require_sources(df: DataFrame, product: Product) -> None:
-    missing = missing_sources(df, product)
+def require_sources(df: DataFrame, product: Product, links: tuple[str, ...] = (CONSUMER_LINK, ADDRESS_LINK)) -> None:
+    missing = missing_sources(df, product, links)
     if missing:
         shown = ", ".join(missing[:10]) + (" ..." if len(missing) > 10 else "")
         raise ValueError(

@@ -91,8 +91,7 @@ def hot_address_links(spark: SparkSession, tables_dir: str, top: int = 10) -> Da
     feed = FeedTables(spark, tables_dir).feed
     link = col(ADDRESS_LINK)
     per_link = feed.groupBy(link.alias("address_link")).agg(F.count(F.lit(1)).alias("rows"))
-    # The grand total comes from the same small aggregate, null links included.
-    total = per_link.agg(F.sum("rows")).first()[0] or 0
+    total = feed.count()
     order = [F.col("rows").desc(), F.col("address_link")]
     best = per_link.where(F.col("address_link").isNotNull()).orderBy(*order).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -11,12 +11,15 @@ pending delivery wins, which is what applying them one after another gives.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.convert import convert_sql
 from feedmart.functions.keys import consumer_key, household
+from feedmart.operators.copies import fingerprint
 from feedmart.operators.dictionary import INDIVIDUAL, Product
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_TEXT_SQL as _TEXT
@@ -142,10 +145,6 @@ def household_current(
     )
 
 
-def _profile(product: Product) -> Column:
-    return F.struct(*[payload_column(f) for f in product.fields])
-
-
 def first_listed_at(tables: FeedTables) -> Column:
     """written_at of the first pointer version listing a delivery, as a column expression."""
     firsts = (
@@ -254,25 +253,59 @@ def individual_scd2_history(
     )
 
 
-def _single_distinct(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Keys whose rows all carry one distinct ``value`` (null equal to null), with it."""
-    per_key = rows.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    return per_key.where(F.col("_lo") == F.col("_hi")).select(key, F.col("_lo").alias("_v"))
+def _compared_keys(rows: DataFrame, old: str, new: str, values: list[Column]) -> DataFrame:
+    """Consumers with one distinct set of ``values`` in each of two deliveries.
+
+    Columns: ``_key``, whether the two sets differ (``_differs``), and the id of one row of
+    each (``_row_old``, ``_row_new``). Only keys, ids and fingerprints are shuffled, combined
+    map-side.
+    """
+    marked = rows.select("_key", "_row", F.col(DELIVERY_COLUMN), *fingerprint(values))
+    measures = []
+    for side, delivery in (("old", old), ("new", new)):
+        for name in ("_fp1", "_fp2", "_row"):
+            value = F.when(F.col(DELIVERY_COLUMN) == F.lit(delivery), F.col(name))
+            measures += [F.min(value).alias(f"{name}_{side}"), F.max(value).alias(f"{name}_{side}_max")]
+    one_each = [F.col(f"{fp}_{side}") == F.col(f"{fp}_{side}_max") for fp in ("_fp1", "_fp2") for side in ("old", "new")]
+    differs = (F.col("_fp1_old") != F.col("_fp1_new")) | (F.col("_fp2_old") != F.col("_fp2_new"))
+    found = marked.groupBy("_key").agg(*measures).where(reduce(and_, one_each))
+    return found.select("_key", differs.alias("_differs"), "_row_old", "_row_new")
+
+
+def _keyed_rows(tables: FeedTables, deliveries: tuple[str, str]) -> DataFrame:
+    """Raw rows of ``deliveries`` that have a consumer key, with ``_key`` and a row id, ``_row``."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = tables.feed.where(F.col(DELIVERY_COLUMN).isin(*deliveries))
+    return rows.select("*", consumer_key_column().alias("_key"), place.alias("_row")).where(F.col("_key").isNotNull())
+
+
+def _row_pairs(rows: DataFrame, keys: DataFrame, deliveries: tuple[str, str], columns: list[Column]) -> DataFrame:
+    """``columns`` of the old and the new row of each of ``keys``, as structs ``_old`` and ``_new``.
+
+    Rows are picked by key and id, so copies of a row, however many, never meet in one task.
+    """
+    sides = []
+    for side, delivery in zip(("old", "new"), deliveries):
+        picked = keys.select("_key", F.col(f"_row_{side}").alias("_row"))
+        given = rows.where(F.col(DELIVERY_COLUMN) == F.lit(delivery)).select(
+            "_key", "_row", F.struct(*columns).alias(f"_{side}")
+        )
+        sides.append(given.join(picked, ["_key", "_row"], "left_semi").drop("_row"))
+    return sides[0].join(sides[1], "_key")
 
 
 def individual_changes_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column by column, how individual profiles changed from the previous to the last delivery."""
+    """Column by column, how individual profiles changed from the previous to the last delivery.
+
+    Only the rows of consumers whose profile changed are brought together.
+    """
     tables = FeedTables(spark, tables_dir)
     product = tables.dictionary.get(INDIVIDUAL)
-    old, new = tables.pointer.previous_and_last
-
-    def profiles(delivery: str) -> DataFrame:
-        rows = tables.delivery_rows(delivery).select(consumer_key_column().alias("consumer_key"), _profile(product).alias("_p"))
-        return _single_distinct(rows.where(F.col("consumer_key").isNotNull()), "consumer_key", F.col("_p"))
-
-    pair = profiles(old).withColumnRenamed("_v", "_old").join(
-        profiles(new).withColumnRenamed("_v", "_new"), "consumer_key"
-    )
+    deliveries = tables.pointer.previous_and_last
+    rows = _keyed_rows(tables, deliveries)
+    profile = [payload_column(f) for f in product.fields]
+    changed = _compared_keys(rows, *deliveries, profile).where("_differs")
+    pair = _row_pairs(rows, changed, deliveries, profile)
     entries = [
         F.struct(
             F.lit(f.target).alias("target_column"),
@@ -282,41 +315,41 @@ def individual_changes_between_deliveries(spark: SparkSession, tables_dir: str)
         )
         for f in product.fields
     ]
-    long = pair.select("consumer_key", F.inline(F.filter(F.array(*entries), lambda s: s["_changed"])))
+    long = pair.select(
+        F.col("_key").alias("consumer_key"), F.inline(F.filter(F.array(*entries), lambda s: s["_changed"]))
+    )
     return long.select("consumer_key", "target_column", "old_value", "new_value")
 
 
 def attribute_churn_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per product column: consumers compared between the last two deliveries, and changed."""
+    """Per product column: consumers compared between the last two deliveries, and changed.
+
+    Consumers whose raw row stayed the same are only counted; the others' rows are compared
+    column by column.
+    """
     tables = FeedTables(spark, tables_dir)
-    old, new = tables.pointer.previous_and_last
+    deliveries = tables.pointer.previous_and_last
     raw_columns = [c for c in tables.feed.columns if c != DELIVERY_COLUMN]
-
-    def single_rows(delivery: str) -> DataFrame:
-        rows = tables.delivery_rows(delivery).select(
-            consumer_key_column().alias("_key"), F.struct(*[col(c) for c in raw_columns]).alias("_raw")
-        )
-        return _single_distinct(rows.where(F.col("_key").isNotNull()), "_key", F.col("_raw"))
-
-    pair = single_rows(old).withColumnRenamed("_v", "_old").join(
-        single_rows(new).withColumnRenamed("_v", "_new"), "_key"
-    )
-    # The pair of raw rows is written once, so each aggregation pass below reads it
-    # instead of recomputing both deliveries' grouping and the join.
+    rows = _keyed_rows(tables, deliveries)
+    # Written once each: the keys are read for their count and twice for their rows, the pairs
+    # by every aggregation pass.
     ensure_checkpoint_dir(spark)
+    keys = _compared_keys(rows, *deliveries, [col(c) for c in raw_columns]).checkpoint()
+    compared = keys.count()
+    pair = _row_pairs(rows, keys.where("_differs"), deliveries, [col(c) for c in raw_columns])
     flat = pair.select(
         *[F.col("_old")[c].alias(f"o{i}") for i, c in enumerate(raw_columns)],
         *[F.col("_new")[c].alias(f"n{i}") for i, c in enumerate(raw_columns)],
     ).checkpoint()
     index = {c: i for i, c in enumerate(raw_columns)}
-    tagged = [(p.table, f) for p in tables.dictionary for f in p.fields]
     items = []
-    for table, f in tagged:
-        o = convert_sql(f"o{index[f.source]}", f.type)
-        n = convert_sql(f"n{index[f.source]}", f.type)
-        items.append(([table, f.target], ["count(1)", f"count(CASE WHEN NOT ({o} <=> {n}) THEN 1 END)"]))
-    long = measure_columns(flat, ["product_table", "target_column"], items, ["compared", "changed"])
-    return long.select("product_table", "target_column", "compared", "changed")
+    for p in tables.dictionary:
+        for f in p.fields:
+            o = convert_sql(f"o{index[f.source]}", f.type)
+            n = convert_sql(f"n{index[f.source]}", f.type)
+            items.append(([p.table, f.target], [f"count(CASE WHEN NOT ({o} <=> {n}) THEN 1 END)"]))
+    long = measure_columns(flat, ["product_table", "target_column"], items, ["changed"])
+    return long.select("product_table", "target_column", F.lit(compared).cast("bigint").alias("compared"), "changed")
 
 
 # Cross-check SQL (DuckDB, tables as views under their names) of the diffs above.

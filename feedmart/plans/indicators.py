@@ -135,11 +135,13 @@ def household_rollup(rows: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
         household(col(ADDRESS_LINK)).alias("_household"),
         consumer_key(col(CONSUMER_LINK)).alias("_key"),
     ).where(F.col("_household").isNotNull())
+    # Members are counted apart: a distinct count beside the indicators would group them by
+    # household and consumer first, and shuffle them twice.
+    members = keyed.groupBy("_household").agg(F.countDistinct("_key").alias("members"))
     per_household = keyed.groupBy("_household").agg(
-        F.countDistinct("_key").alias("members"),
         F.count(F.lit(1)).alias("rows"),
         *[F.max(value(f)).alias(f"v{i}") for i, f in enumerate(fields)],
-    )
+    ).join(members, "_household")
     entries = [
         F.struct(F.lit(f.target).alias("indicator"), F.col(f"v{i}").alias("value"))
         for i, f in enumerate(fields)

@@ -18,6 +18,7 @@ from feedmart.functions.keys import consumer_key
 from feedmart.operators.copies import split_by_fingerprint
 from feedmart.operators.dictionary import INDIVIDUAL, Product
 from feedmart.operators.shape import (
+    ADDRESS_LINK,
     CONSUMER_LINK,
     build_product,
     col,
@@ -29,11 +30,12 @@ from feedmart.operators.shape import (
 from feedmart.operators.state import Ledger, ResumableRun
 from feedmart.session import job_folder
 from feedmart.sources.delimited import read_delimited, to_delimited_lines, write_delimited
-from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
+from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables, read_delivery
 
 
-def default_product_root(spark: SparkSession, tables_dir: str) -> str:
-    return job_folder(spark, "products", tables_dir)
+def default_product_root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A product zone of the job's own, so that no other job replaces files its result reads."""
+    return job_folder(spark, f"products/{job}", tables_dir)
 
 
 def _check_output_path(tables_dir: str, product_root: str) -> None:
@@ -55,8 +57,18 @@ def shape_delivery(
     strict: bool = False,
 ) -> DataFrame:
     """Checked product rows of one delivery; raises before any write if a check fails."""
-    rows = tables.delivery_rows(delivery_id)
-    require_sources(rows, product)
+    return shape_rows(tables.delivery_rows(delivery_id), product, load_ts, strict=strict)
+
+
+def shape_rows(
+    rows: DataFrame,
+    product: Product,
+    load_ts: datetime,
+    strict: bool = False,
+    household_link: str | None = None,
+) -> DataFrame:
+    """Checked product rows of ``rows``; the household link defaults to the address link."""
+    require_sources(rows, product, (CONSUMER_LINK, ADDRESS_LINK, household_link or ADDRESS_LINK))
     if strict:
         lossy = first_lossy_field(rows, product)
         if lossy is not None:
@@ -65,7 +77,7 @@ def shape_delivery(
                 f"Strict publish of {product.table} refused: {lost} delivered value(s) of "
                 f"{field.target} ({field.source} as {field.type}) would become null."
             )
-    return build_product(rows, product, load_ts=load_ts)
+    return build_product(rows, product, load_ts=load_ts, household_link=household_link)
 
 
 def publish_product(
@@ -77,27 +89,39 @@ def publish_product(
     strict: bool = False,
     overrides: dict[str, str] | None = None,
     delivery_id: str | None = None,
+    sources: dict[str, str] | None = None,
+    household_link: str | None = None,
+    raw_zone: str | None = None,
 ) -> DataFrame:
     """Publish one product from the current delivery and return its rows.
 
-    ``overrides`` maps target columns to replacement types, e.g. ``{"POSTL_CD": "string"}``.
-    The returned rows carry the written load time, so recomputing them gives the same values.
+    ``overrides`` maps target columns to replacement types, e.g. ``{"POSTL_CD": "string"}``,
+    and ``sources`` maps them to other source columns. ``household_link`` names the feed's
+    household link, if it has one besides the address link. With ``raw_zone``, a folder
+    holding the pointer file and one Parquet folder per delivery, rows come from there and
+    ``tables_dir`` only supplies the dictionary. The returned rows carry the written load
+    time, so recomputing them gives the same values.
     """
     _check_output_path(tables_dir, product_root)
     tables = FeedTables(spark, tables_dir)
     product = tables.dictionary.get(name)
     for target, target_type in (overrides or {}).items():
         product = product.override(target, type=target_type)
-    delivery = delivery_id or tables.pointer.current
-    ts = load_time(load_ts)
-    rows = shape_delivery(tables, product, delivery, ts, strict=strict)
+    for target, source in (sources or {}).items():
+        product = product.override(target, source=source)
+    if raw_zone is None:
+        delivered = tables.delivery_rows(delivery_id or tables.pointer.current)
+    else:
+        _check_output_path(raw_zone, product_root)
+        delivered = read_delivery(spark, raw_zone, delivery_id)
+    rows = shape_rows(delivered, product, load_time(load_ts), strict=strict, household_link=household_link)
     write_delimited(rows, product_path(product_root, product))
     return rows
 
 
-def _publish_named(name: str, **options):
+def _publish_named(name: str, zone: str | None = None, **options):
     def job(spark: SparkSession, tables_dir: str, product_root: str | None = None) -> DataFrame:
-        root = product_root or default_product_root(spark, tables_dir)
+        root = product_root or default_product_root(spark, tables_dir, zone or name)
         return publish_product(spark, tables_dir, root, name, **options)
 
     return job
@@ -115,14 +139,14 @@ publish_age = _publish_named("ACXIOM_AGE_DTL")
 publish_age.__doc__ = "Publish the age indicators and age-based area shares product."
 publish_individual = _publish_named(INDIVIDUAL)
 publish_individual.__doc__ = "Publish the individual (name, address, profile) product."
-publish_individual_strict = _publish_named(INDIVIDUAL, strict=True)
+publish_individual_strict = _publish_named(INDIVIDUAL, zone="strict", strict=True)
 publish_individual_strict.__doc__ = (
     "Publish the individual product, refusing to write if any delivered value would be lost."
 )
 
 # ZIP, ZIP+4 and delivery point as text, so leading zeros and five-digit codes survive.
 POSTAL_AS_TEXT = {"POSTL_CD": "string", "POSTL_EXT_CD": "string", "DLVRY_PNT_NUM": "string"}
-publish_individual_postal_as_text = _publish_named(INDIVIDUAL, overrides=POSTAL_AS_TEXT)
+publish_individual_postal_as_text = _publish_named(INDIVIDUAL, zone="postal_as_text", overrides=POSTAL_AS_TEXT)
 publish_individual_postal_as_text.__doc__ = "Publish the individual product with postal codes as text."
 
 
@@ -143,7 +167,7 @@ def publish_all_products(
     A finished run is followed by a new one, unless ``restart_completed`` is False: then
     nothing is written again. Returns one summary row per product.
     """
-    product_root = product_root or default_product_root(spark, tables_dir)
+    product_root = product_root or default_product_root(spark, tables_dir, "all")
     _check_output_path(tables_dir, product_root)
     state_root = state_root or job_folder(spark, "publish_all_products", tables_dir)
     tables = FeedTables(spark, tables_dir)
@@ -209,7 +233,7 @@ def readback_individual_snapshot(
     spark: SparkSession, tables_dir: str, product_root: str | None = None
 ) -> DataFrame:
     """Publish the individual product, then read its text snapshot back into typed rows."""
-    root = product_root or default_product_root(spark, tables_dir)
+    root = product_root or default_product_root(spark, tables_dir, "readback")
     publish_product(spark, tables_dir, root, INDIVIDUAL)
     product = FeedTables(spark, tables_dir).dictionary.get(INDIVIDUAL)
     return read_product(spark, root, product)
@@ -241,9 +265,7 @@ def backfill_individual_by_delivery(
     its own, so a rerun after a stop rewrites only the folders not yet committed, with the
     run's original load time.
     """
-    # By default the backfill gets a product zone of its own, so that publishing the
-    # current snapshot and rebuilding past ones never replace each other's folders.
-    product_root = product_root or job_folder(spark, "backfill_products", tables_dir)
+    product_root = product_root or default_product_root(spark, tables_dir, "backfill")
     _check_output_path(tables_dir, product_root)
     state_root = state_root or job_folder(spark, "backfill_individual", tables_dir)
     tables = FeedTables(spark, tables_dir)
@@ -311,7 +333,7 @@ def quarantine_unkeyed_rows(
     through unshuffled, and only candidate rows are grouped on every column, which combines
     map-side, so a group of copies, however large, shrinks to one row per task.
     """
-    product_root = product_root or default_product_root(spark, tables_dir)
+    product_root = product_root or default_product_root(spark, tables_dir, "quarantine")
     _check_output_path(tables_dir, product_root)
     tables = FeedTables(spark, tables_dir)
     product = tables.dictionary.get(INDIVIDUAL)

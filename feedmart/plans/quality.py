@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.convert import lost_sql, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
-from feedmart.operators.copies import copy_groups
+from feedmart.operators.copies import copy_groups, fingerprint
 from feedmart.operators.reshape import measure_columns
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import CONVERTED_IS_NULL_SQL as _CONV_NULL
@@ -305,8 +305,12 @@ def area_stat_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.current_rows().select(
         household(col(ADDRESS_LINK)).alias("_household"), *[col(c) for c in stats]
     ).where(F.col("_household").isNotNull())
-    # Collapse identical combinations map-side, then count them per household.
-    combos = rows.groupBy("_household", *[col(c) for c in stats]).agg(F.count(F.lit(1)).alias("n"))
+    # Combinations are told apart by 128 bits of hash, so no statistic itself is shuffled.
+    combos = (
+        rows.select("_household", *fingerprint([col(c) for c in stats]))
+        .groupBy("_household", "_fp1", "_fp2")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     per_household = combos.groupBy("_household").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants")
     )

@@ -55,7 +55,7 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_pipe_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the individual product and return the text lines of the written files."""
-    root = default_product_root(spark, tables_dir)
+    root = default_product_root(spark, tables_dir, "text_lines")
     _publish.publish_product(spark, tables_dir, root, INDIVIDUAL)
     product = FeedTables(spark, tables_dir).dictionary.get(INDIVIDUAL)
     return spark.read.text(product_path(root, product)).select(F.col("value").alias("line"))
@@ -69,7 +69,7 @@ def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     are left alone.
     """
     tables = FeedTables(spark, tables_dir)
-    root = default_product_root(spark, tables_dir) + "/overwrite"
+    root = default_product_root(spark, tables_dir, "overwrite")
     product = tables.dictionary.get(INDIVIDUAL)
     listed = tables.pointer.listed
     older = listed[-2] if len(listed) > 1 else listed[-1]
@@ -186,7 +186,7 @@ product_individual = _product_query(INDIVIDUAL)
 
 def publish_product(spark: SparkSession, tables_dir: str, name: str = INDIVIDUAL) -> DataFrame:
     """Publish one named product (default: individual) from the current delivery."""
-    return _publish.publish_product(spark, tables_dir, default_product_root(spark, tables_dir), name)
+    return _publish.publish_product(spark, tables_dir, default_product_root(spark, tables_dir, "one"), name)
 
 
 

@@ -80,8 +80,10 @@ class FeedTables:
         return F.try_element_at(F.array(*[F.lit(n) for n in self.pointer.listed]), position)
 
 
-def read_latest_delivery(spark: SparkSession, feed_root: str, pointer_name: str = "notification.txt") -> DataFrame:
-    """Read the delivery that a raw zone's pointer file names, from its own folder.
+def read_delivery(
+    spark: SparkSession, feed_root: str, delivery_id: str | None = None, pointer_name: str = "notification.txt"
+) -> DataFrame:
+    """Read one delivery of a raw zone, by default the one that its pointer file names.
 
     The raw-zone layout is ``<feed_root>/<pointer_name>`` plus one Parquet folder per
     delivery, ``<feed_root>/<delivery_id>/``. Only the named folder is listed and read.
@@ -89,5 +91,5 @@ def read_latest_delivery(spark: SparkSession, feed_root: str, pointer_name: str
     from feedmart.sources.pointer import read_pointer_text
 
     root = feed_root.rstrip("/")
-    listing = read_pointer_text(spark, f"{root}/{pointer_name}")
-    return spark.read.parquet(f"{root}/{listing.current}")
+    delivery = delivery_id or read_pointer_text(spark, f"{root}/{pointer_name}").current
+    return spark.read.parquet(f"{root}/{delivery}")

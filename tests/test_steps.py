@@ -5,7 +5,7 @@ import os
 import pytest
 
 from feedmart.plans import steps
-from feedmart.sources.tables import read_latest_delivery
+from feedmart.sources.tables import read_delivery
 
 WIDTH = {
     steps.scan_latest_batch: 780,
@@ -68,5 +68,5 @@ def test_read_latest_delivery_from_raw_zone(spark, scratch, content, current):
     local = root[len("file:"):] if root.startswith("file:") else root
     with open(os.path.join(local, "notification.txt"), "w", encoding="utf-8", newline="") as fh:
         fh.write(content)
-    ids = sorted(r.id for r in read_latest_delivery(spark, root).collect())
+    ids = sorted(r.id for r in read_delivery(spark, root).collect())
     assert ids == [1, 3, 5, 7, 9]
