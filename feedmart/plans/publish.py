@@ -172,8 +172,8 @@ def publish_all_products(
     state_root = state_root or job_folder(spark, "publish_all_products", tables_dir)
     tables = FeedTables(spark, tables_dir)
     products = list(tables.dictionary)
-    for product in products:  # a delivery that can't be published starts no run
-        shape_delivery(tables, product, delivery_id or tables.pointer.current, load_time(load_ts))
+    for product in products:  # a feed that can't be published starts no run
+        require_sources(tables.feed, product)
     run = ResumableRun(
         Ledger(spark, f"{state_root}/ledger"),
         [p.table for p in products],
