@@ -5,7 +5,8 @@ entity. A term that keeps turning up beside an entity can reveal it even where t
 itself is masked: with IC(e) = -log2 p(e), the information in the entity, and PMI(e; t), how
 much of it the term t discloses, IC(e) - PMI(e; t) = -log2 p(e | t) bits stay hidden. Terms
 that leave almost nothing hidden are removed, and those that leave little are generalised to
-a placeholder. Both probabilities are counted over all texts.
+a placeholder. p(e | t) is estimated from all texts, smoothed so that a term seen once or twice
+is judged too, but with less certainty than one that always comes with the entity.
 
 Everything runs as DataFrame expressions.
 """
@@ -36,8 +37,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # Characters on each side of a value in which a term counts as beside it.
 WINDOW = 80
-# Different surroundings in which a term must stand beside an entity to say anything of it.
-MIN_CONTEXTS = 3
+# Texts assumed to hold a term without the entity, besides those counted. With one, a term seen
+# a single time leaves one bit hidden, and each further text beside the entity leaves less.
+UNSEEN_TEXTS = 1
 REMOVE_BITS = 0.2
 GENERALISE_BITS = 1.0
 
@@ -92,7 +94,7 @@ def _spans_of(kind: str, text: str) -> Column:
 
 
 def _terms_beside(mentions: DataFrame) -> DataFrame:
-    """A row for each term beside a mention: ``row``, ``entity``, ``context``, ``term``, ``start``, ``end``."""
+    """A row for each term beside a mention: ``row``, ``entity``, ``term``, ``start``, ``end``."""
     value = F.col("mention")
     before_from = F.greatest(value["start"] - WINDOW, F.lit(0))
     sides = mentions.select(
@@ -102,7 +104,7 @@ def _terms_beside(mentions: DataFrame) -> DataFrame:
         F.substring("text", value["end"] + 1, F.lit(WINDOW)).alias("after"),
         before_from.alias("before_from"),
         value["end"].alias("after_from"),
-    ).withColumn("context", F.xxhash64("before", "after"))
+    )
     both = F.array(
         # A word cut off by the window's edge is blanked out, not read as a shorter word.
         *(
@@ -114,11 +116,11 @@ def _terms_beside(mentions: DataFrame) -> DataFrame:
         F.concat(F.expr("substring(side, 1, length(side) - length(blank))"), "blank")
     )
     return (
-        sides.select("row", "entity", "context", F.inline(both))
-        .select("row", "entity", "context", "from", text.alias("near"))
-        .select("row", "entity", "context", "from", F.explode(_matches("near", _WORD)).alias("word"))
+        sides.select("row", "entity", F.inline(both))
+        .select("row", "entity", "from", text.alias("near"))
+        .select("row", "entity", "from", F.explode(_matches("near", _WORD)).alias("word"))
         .select(
-            "row", "entity", "context", F.lower("word.value").alias("term"),
+            "row", "entity", F.lower("word.value").alias("term"),
             (F.col("from") + F.col("word.start")).alias("start"), (F.col("from") + F.col("word.end")).alias("end"),
         )
     )
@@ -128,21 +130,12 @@ def disclosing_terms(documents: DataFrame, near: DataFrame, text: str = "text")
     """Terms that leave at most ``GENERALISE_BITS`` of an entity hidden.
 
     ``near`` has the terms beside mentions. Returns ``entity``, ``term`` and ``hidden_bits``.
-    Copies of one passage count as one context, so that a passage's words aren't taken to
-    disclose an entity only because the passage was copied.
     """
-    pairs = (
-        near.groupBy("entity", "term", "context")
-        .agg(F.count_distinct("row").alias("texts"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("texts").alias("together"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-        .checkpoint()
-    )
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together")).checkpoint()
     words = F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("term")
     # Counted before the join, where a frequent term is then one row.
     counts = documents.select(words).groupBy("term").agg(F.count("*").alias("anywhere"))
-    hidden = -F.log2(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0)))
+    hidden = F.log2((F.col("anywhere") + UNSEEN_TEXTS) / F.col("together"))
     return pairs.join(counts, "term").select("entity", "term", hidden.alias("hidden_bits")).where(F.col("hidden_bits") <= GENERALISE_BITS)
 
 

@@ -132,6 +132,8 @@ def test_personal_data_matches_plain_patterns_and_is_masked(spark):
         "Write to a.b@mail.example.com_x@y.example.org, or call +1 (555) 010-9999.",
         "1.2.3.4.5.6.7.8 and 300.1.1.1 and 4111 1111 1111 1111, 4111111111111112",
         "\U0001f600 +12 x@ @y a@b +123456789012345678", *ODD,
+        # Everyday words, which give nothing away.
+        *["write to or call and x y a b"] * 5,
     ]
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -163,6 +165,14 @@ def test_terms_beside_one_entity_are_found(spark):
     assert all("writes" not in [s["value"] for s in row["spans"]] for row in found)
 
 
+def test_a_name_beside_one_number_is_masked_even_if_seen_once_or_twice(spark):
+    # Made-up people and numbers.
+    rows = ["call Quillon at +1 (555) 010-0001", "call Brantha at +1 (555) 010-0002", "so Brantha has +1 (555) 010-0002"]
+    found = disclosure.find_personal_data(texts(spark, rows + ["so they call at noon and has it"] * 20))
+    got = {r.doc_id: r.masked for r in found.select("doc_id", disclosure.masked("text", "spans").alias("masked")).collect()}
+    assert [got[i] for i in range(3)] == ["call [TERM] at [PHONE]", "call [TERM] at [PHONE]", "so [TERM] has [PHONE]"]
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark, scratch):
     records = spark.range(3000).select("id", (F.hash("id") % 100 + 200).cast("long").alias("size"), sharding.slot_of(F.col("id")).alias("virtual_slot"))
     totals = sharding.slot_totals(records)
