@@ -1,7 +1,7 @@
 """Personal data in texts, and the terms that would give it away once it is masked.
 
 Addresses, numbers and the like are found by pattern. Each different value is a protected
-entity. A term that keeps turning up beside an entity can reveal it even where the value
+entity. A term that keeps turning up in an entity's texts can reveal it even where the value
 itself is masked: with IC(e) = -log2 p(e), the information in the entity, and PMI(e; t), how
 much of it the term t discloses, IC(e) - PMI(e; t) = -log2 p(e | t) bits stay hidden. Terms
 that leave almost nothing hidden are removed, and those that leave little are generalised to
@@ -32,13 +32,13 @@ PATTERNS = {
     "phone": rf"\G((?:[^+]++|\+(?![0-9][\x20().0-9-]+[0-9]))*+)({_NUMBER})",
 }
 KINDS = [*PATTERNS, "term"]
-_WORD = r"\G((?:\P{L}++|\p{L}{1,3}+(?!\p{L}))*+)(\p{L}{4,}+)"
+_WORD = r"\G(\P{L}*+)(\p{L}++)"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# Characters on each side of a value in which a term counts as beside it.
-WINDOW = 80
+# Letters that a term has at least.
+SHORTEST_TERM = 4
 # Texts assumed to hold a term without the entity, besides those counted. With one, a term seen
-# a single time leaves one bit hidden, and each further text beside the entity leaves less.
+# a single time leaves one bit hidden, and each further text with the entity leaves less.
 UNSEEN_TEXTS = 1
 REMOVE_BITS = 0.2
 GENERALISE_BITS = 1.0
@@ -46,8 +46,11 @@ GENERALISE_BITS = 1.0
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
-def _matches(text: str, pattern: str) -> Column:
-    """All matches of one of the patterns above in a column, with their places in code points."""
+def _matches(text: str, pattern: str, keep: str = "true") -> Column:
+    """Matches of one of the patterns above in a column, with their places in code points.
+
+    ``keep`` is a condition on the match, ``next['1']``.
+    """
     literal = "'" + pattern.replace("\\", "\\\\") + "'"
     return F.expr(f"""
         aggregate(
@@ -55,10 +58,10 @@ def _matches(text: str, pattern: str) -> Column:
             cast(named_struct('at', 0, 'spans', array()) as struct<at:int,spans:array<{_SPAN}>>),
             (done, next) -> cast(named_struct(
                 'at', done.at + length(next['0']) + length(next['1']),
-                'spans', concat(done.spans, array(named_struct(
+                'spans', if({keep}, concat(done.spans, array(named_struct(
                     'start', done.at + length(next['0']),
                     'end', done.at + length(next['0']) + length(next['1']),
-                    'value', next['1'])))
+                    'value', next['1']))), done.spans)
             ) as struct<at:int,spans:array<{_SPAN}>>),
             done -> done.spans)""")
 
@@ -93,50 +96,53 @@ def _spans_of(kind: str, text: str) -> Column:
     )
 
 
-def _terms_beside(mentions: DataFrame) -> DataFrame:
-    """A row for each term beside a mention: ``row``, ``entity``, ``term``, ``start``, ``end``."""
-    value = F.col("mention")
-    before_from = F.greatest(value["start"] - WINDOW, F.lit(0))
-    sides = mentions.select(
-        "row",
-        F.concat(value["kind"], F.lit(":"), F.lower(value["value"])).alias("entity"),
-        F.substring("text", before_from + 1, value["start"] - before_from).alias("before"),
-        F.substring("text", value["end"] + 1, F.lit(WINDOW)).alias("after"),
-        before_from.alias("before_from"),
-        value["end"].alias("after_from"),
-    )
-    both = F.array(
-        # A word cut off by the window's edge is blanked out, not read as a shorter word.
-        *(
-            F.struct(F.expr(f"rpad('', length(regexp_extract({side}, '{cut}', 0)), ' ')").alias("blank"), F.col(side).alias("side"), F.col(f"{side}_from").alias("from"), F.lit(side == "before").alias("leads"))
-            for side, cut in (("before", r"^\\p{L}+"), ("after", r"\\p{L}+$"))
-        )
-    )
-    text = F.when(F.col("leads"), F.concat("blank", F.expr("substring(side, length(blank) + 1)"))).otherwise(
-        F.concat(F.expr("substring(side, 1, length(side) - length(blank))"), "blank")
+def _terms_of(text: str) -> Column:
+    """The different terms of a text."""
+    return F.filter(F.array_distinct(F.transform(F.split(text, r"\P{L}+"), F.lower)), lambda term: F.length(term) >= SHORTEST_TERM)
+
+
+def disclosing_terms(searched: DataFrame, others: DataFrame) -> DataFrame:
+    """Terms of each text that leave at most ``GENERALISE_BITS`` of one of its entities hidden.
+
+    ``searched`` has ``row``, ``text`` and the different ``entities`` of texts, ``others`` the
+    ``text`` of those without any. Returns ``row``, ``term`` and ``hidden_bits``.
+    """
+    guarded = F.size("entities") > 0
+    terms = searched.select(F.explode(_terms_of("text")).alias("term"), F.when(guarded, F.col("row")).alias("row"))
+    terms = terms.unionByName(others.select(F.explode(_terms_of("text")).alias("term"), F.lit(None).cast("long").alias("row")))
+    # A term can only disclose an entity if more than this share of its texts have one.
+    # Everyday words drop out here, where each is one row.
+    counts = (
+        terms.groupBy("term")
+        .agg(F.count("*").alias("anywhere"), F.count("row").alias("guarded"), F.min("row").alias("row"))
+        .where(F.col("guarded") > F.col("anywhere") * 2**-GENERALISE_BITS)
+        .checkpoint()
     )
-    return (
-        sides.select("row", "entity", F.inline(both))
-        .select("row", "entity", "from", text.alias("near"))
-        .select("row", "entity", "from", F.explode(_matches("near", _WORD)).alias("word"))
-        .select(
-            "row", "entity", F.lower("word.value").alias("term"),
-            (F.col("from") + F.col("word.start")).alias("start"), (F.col("from") + F.col("word.end")).alias("end"),
-        )
+    hidden = F.log2((F.col("anywhere") + UNSEEN_TEXTS) / F.col("together")).alias("hidden_bits")
+    # Most of the rest stand in a single text, together with all of its entities.
+    single = counts.where("anywhere = 1").withColumn("together", F.lit(1)).select("row", "term", hidden)
+    repeated = counts.where("anywhere > 1").select("term", "anywhere")
+    held = searched.where(guarded).select("row", "entities", F.explode(_terms_of("text")).alias("term"))
+    pairs = join_few(held, repeated, "term").select("row", "term", "anywhere", F.explode("entities").alias("entity")).checkpoint()
+    telling = (
+        pairs.groupBy("entity", "term", "anywhere")
+        .agg(F.count("*").alias("together"))
+        .select("entity", "term", hidden)
+        .where(F.col("hidden_bits") <= GENERALISE_BITS)
+        .checkpoint()
     )
+    several = join_few(pairs, telling, ["entity", "term"]).groupBy("row", "term").agg(F.min("hidden_bits").alias("hidden_bits"))
+    return single.where(F.col("hidden_bits") <= GENERALISE_BITS).unionByName(several)
 
 
-def disclosing_terms(documents: DataFrame, near: DataFrame, text: str = "text") -> DataFrame:
-    """Terms that leave at most ``GENERALISE_BITS`` of an entity hidden.
+def _hiding_little(searched: DataFrame, texts: int) -> list[str]:
+    """Entities in so many texts that they have less than ``GENERALISE_BITS`` to hide.
 
-    ``near`` has the terms beside mentions. Returns ``entity``, ``term`` and ``hidden_bits``.
+    Such as a support address below most texts, with which every word would keep company.
+    There are at most a few times as many as a text has on average.
     """
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together")).checkpoint()
-    words = F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("term")
-    # Counted before the join, where a frequent term is then one row.
-    counts = documents.select(words).groupBy("term").agg(F.count("*").alias("anywhere"))
-    hidden = F.log2((F.col("anywhere") + UNSEEN_TEXTS) / F.col("together"))
-    return pairs.join(counts, "term").select("entity", "term", hidden.alias("hidden_bits")).where(F.col("hidden_bits") <= GENERALISE_BITS)
+    counts = searched.select(F.explode("entities").alias("entity")).groupBy("entity").count()
+    return [row.entity for row in counts.where(F.col("count") > texts * 2**-GENERALISE_BITS).collect()]
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
@@ -158,22 +164,27 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
         .withColumn("entities", F.concat(*(_spans_of(kind, "text") for kind in PATTERNS)))
         .checkpoint()
     )
-    mentions = searched.select("row", "text", F.explode("entities").alias("mention"))
-    near = _terms_beside(mentions).checkpoint()
-    telling = disclosing_terms(documents, near, text).checkpoint()
+    entities = F.array_distinct(F.transform("entities", lambda e: F.concat(e["kind"], F.lit(":"), F.lower(e["value"]))))
+    named = searched.select("row", "text", entities.alias("entities"))
+    known = F.array(*map(F.lit, _hiding_little(named, documents.count()))).cast("array<string>")
+    named = named.withColumn("entities", F.array_except("entities", known))
     hidden = (
-        join_few(near, telling, ["entity", "term"])
-        .groupBy("row", "start", "end", "term")
-        .agg(F.min("hidden_bits").alias("hidden_bits"))
+        disclosing_terms(named, documents.where(~likely).select(F.col(text).alias("text")))
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "term", "hidden_bits"))).alias("terms"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "hidden_bits"))).alias("terms"))
     )
-    outside = F.expr("""filter(coalesce(terms, array()), t -> not exists(entities, e -> e.start < t.end and t.start < e.end))""")
+    places = _matches("text", _WORD, "array_contains(map_keys(terms), lower(next['1']))")
+    outside = F.filter(places, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     spans = F.concat(
         F.expr(f"transform(entities, e -> cast(struct(e.kind, e.start, e.end, e.value, null) as {element}))"),
-        F.transform("terms", lambda t: F.struct(F.lit("term"), t["start"], t["end"], t["term"], t["hidden_bits"]).cast(element)),
+        F.when(F.col("terms").isNull(), F.array().cast(f"array<{element}>")).otherwise(
+            F.transform(
+                outside,
+                lambda t: F.struct(F.lit("term"), t["start"], t["end"], F.lower(t["value"]), F.col("terms")[F.lower(t["value"])]).cast(element),
+            )
+        ),
     )
-    found = searched.join(hidden, "row", "left").withColumn("terms", outside).select("document.*", spans.alias("_found"))
+    found = searched.join(hidden, "row", "left").select("document.*", spans.alias("_found"))
     none = documents.where(~likely).withColumn("_found", F.array().cast(f"array<{element}>"))
     return found.unionByName(none).withColumn(into, F.col("_found")).drop("_found")
 

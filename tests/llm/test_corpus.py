@@ -173,6 +173,17 @@ def test_a_name_beside_one_number_is_masked_even_if_seen_once_or_twice(spark):
     assert [got[i] for i in range(3)] == ["call [TERM] at [PHONE]", "call [TERM] at [PHONE]", "so [TERM] has [PHONE]"]
 
 
+def test_a_disclosing_name_is_masked_anywhere_in_a_long_text(spark):
+    # Made-up people and numbers.
+    rows = [f"Quillon\n{'they call at noon ' * 50}+1 (555) 010-0001{' they call at noon' * 50}\nBrantha, quillon"]
+    rows += ["they call at noon, write to help@mail.example.com"] * 20 + ["they call at noon"] * 5
+    found = disclosure.find_personal_data(texts(spark, rows))
+    got = {r.doc_id: r.masked for r in found.select("doc_id", disclosure.masked("text", "spans").alias("masked")).collect()}
+    assert got[0] == f"[TERM]\n{'they call at noon ' * 50}[PHONE]{' they call at noon' * 50}\n[TERM], [TERM]"
+    # An address in most texts is no secret that their words could give away.
+    assert got[1] == "they call at noon, write to [EMAIL]"
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark, scratch):
     records = spark.range(3000).select("id", (F.hash("id") % 100 + 200).cast("long").alias("size"), sharding.slot_of(F.col("id")).alias("virtual_slot"))
     totals = sharding.slot_totals(records)
