@@ -32,11 +32,10 @@ PATTERNS = {
     "phone": rf"\G((?:[^+]++|\+(?![0-9][\x20().0-9-]+[0-9]))*+)({_NUMBER})",
 }
 KINDS = [*PATTERNS, "term"]
-_WORD = r"\G(\P{L}*+)(\p{L}++)"
+# Words of any length, with their combining marks.
+_WORD = r"\G([^\p{L}\p{M}]*+)([\p{L}\p{M}]++)"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# Letters that a term has at least.
-SHORTEST_TERM = 4
 # Texts assumed to hold a term without the entity, besides those counted. With one, a term seen
 # a single time leaves one bit hidden, and each further text with the entity leaves less.
 UNSEEN_TEXTS = 1
@@ -98,7 +97,7 @@ def _spans_of(kind: str, text: str) -> Column:
 
 def _terms_of(text: str) -> Column:
     """The different terms of a text."""
-    return F.filter(F.array_distinct(F.transform(F.split(text, r"\P{L}+"), F.lower)), lambda term: F.length(term) >= SHORTEST_TERM)
+    return F.filter(F.array_distinct(F.transform(F.split(text, r"[^\p{L}\p{M}]+"), F.lower)), lambda term: term != "")
 
 
 def disclosing_terms(searched: DataFrame, others: DataFrame) -> DataFrame:

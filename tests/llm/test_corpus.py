@@ -184,6 +184,14 @@ def test_a_disclosing_name_is_masked_anywhere_in_a_long_text(spark):
     assert got[1] == "they call at noon, write to [EMAIL]"
 
 
+def test_short_names_are_masked_and_short_words_are_not(spark):
+    # Made-up people and numbers.
+    names = ["Kim", "Li", "王芳", "राम", "İpek"]
+    rows = [f"{name} is at +1 (555) 010-000{i}" for i, name in enumerate(names)] + ["it is at noon"] * 20
+    found = disclosure.find_personal_data(texts(spark, rows)).where(f"doc_id < {len(names)}")
+    assert [r.masked for r in found.select(disclosure.masked("text", "spans").alias("masked")).collect()] == ["[TERM] is at [PHONE]"] * len(names)
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark, scratch):
     records = spark.range(3000).select("id", (F.hash("id") % 100 + 200).cast("long").alias("size"), sharding.slot_of(F.col("id")).alias("virtual_slot"))
     totals = sharding.slot_totals(records)
