@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import use_text_batches
@@ -14,6 +14,7 @@ from feedmart.llm.encoding import build_lexicon, decode, encode
 from feedmart.llm.exact_search import exact_top_k
 from feedmart.llm.jaccard import similar_texts
 from feedmart.llm.language import LanguageModel, fit_languages, identify_language
+from feedmart.llm.mixing import mix_sources, set_targets
 from feedmart.llm.neighbours import nearest
 from feedmart.llm.packing import pack_pieces, token_pieces
 from feedmart.llm.quality import fit_quality, quality_score, text_statistics
@@ -148,3 +149,30 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share at least 80% of their five-word shingles."""
     return similar_texts(_documents(spark, tables_dir))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document a mixture of half as many words again as there are takes.
+
+    Sources weigh 3, 1, 2 and so on in their order; none gives more than twice what it has.
+    """
+    ensure_checkpoint_dir(spark)
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size")).checkpoint()
+    sources = documents.groupBy("source").agg(F.sum("size").alias("size"))
+    order = [F.col("source").isNull(), F.col("source")]
+    sources = sources.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    # Parts are in order, and so are the rows in each: together they number all sources.
+    parts = sources.groupBy("part").count()
+    earlier = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    sources = sources.join(parts.select("part", earlier.alias("earlier")), "part").select(
+        "source", "size", F.element_at(F.array(*map(F.lit, [3, 1, 2])), (place % 3 + 1).cast("int")).alias("weight")
+    ).checkpoint()
+    total = sources.agg(F.sum("size")).first()[0] or 0
+    sources = set_targets(sources, 1.5 * total)
+    taken = mix_sources(documents, sources).groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    facts = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
+    return documents.join(taken, "doc_id", "left").join(facts, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
