@@ -12,9 +12,10 @@ running numbers are built in parts, so that no task gets a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.running import sums_before
 from feedmart.session import ensure_checkpoint_dir
 
 # Words in a turn, about. Sources smaller than that get one turn.
@@ -47,19 +48,12 @@ def set_targets(sources: DataFrame, words: float, most: float = 2.0) -> DataFram
     return sources.withColumn("target", share.cast("double"))
 
 
-def _before(rows: DataFrame, value: str, hashed: Column, order: Column | None = None) -> DataFrame:
+def _before(rows: DataFrame, value: str, hashed: Column, order: Column) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the rows with the same ``key`` that come earlier.
 
     Rows are ordered by ``hashed``, evenly spread whole numbers of 64 bits, then by ``order``.
-    They are added up in parts by the first bits of ``hashed``, and the parts' sums in turn.
     """
-    rows = rows.withColumn("hashed", hashed).withColumn("part", F.shiftright("hashed", 64 - PART_BITS))
-    up_to_here = Window.unboundedPreceding, -1
-    earlier = F.sum("sum").over(Window.partitionBy("key").orderBy("part").rowsBetween(*up_to_here))
-    parts = rows.groupBy("key", "part").agg(F.sum(value).alias("sum")).select("key", "part", earlier.alias("earlier"))
-    inside = F.sum(value).over(Window.partitionBy("key", "part").orderBy("hashed", *([] if order is None else [order])).rowsBetween(*up_to_here))
-    before = F.coalesce("earlier", F.lit(0)) + F.coalesce(inside, F.lit(0))
-    return rows.join(parts, ["key", "part"]).withColumn("before", before).drop("hashed", "part", "earlier")
+    return sums_before(rows, ["key"], F.shiftright(hashed, 64 - PART_BITS), [hashed, order], {"before": value})
 
 
 def _count_turns(sources: DataFrame, block_words: int) -> tuple[DataFrame, int]:
@@ -93,7 +87,7 @@ def _take_turns(sources: DataFrame, bits: int) -> DataFrame:
     turns = points.select("key", turn.alias("turn"), F.lit(1).alias("one"))
     # The turn's number, moved to fill 64 bits, is as evenly spread as a hash.
     spread = F.shiftleft(F.col("turn") - (1 << (bits - 1)), 64 - bits)
-    return _before(turns, "one", spread).select("key", "turn", F.col("before").alias("block"))
+    return _before(turns, "one", spread, F.col("turn")).select("key", "turn", F.col("before").alias("block"))
 
 
 def mix_sources(documents: DataFrame, sources: DataFrame, id: str = "doc_id", block_words: int = BLOCK_WORDS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import use_text_batches
@@ -18,6 +18,7 @@ from feedmart.llm.mixing import mix_sources, set_targets
 from feedmart.llm.neighbours import nearest
 from feedmart.llm.packing import pack_pieces, token_pieces
 from feedmart.llm.quality import fit_quality, quality_score, text_statistics
+from feedmart.llm.running import sums_before
 from feedmart.llm.sharding import assign_slots, load_slot_map, place_records, save_slot_map, slot_of, slot_totals
 from feedmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from feedmart.session import ensure_checkpoint_dir, read_table, work_root
@@ -161,14 +162,10 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size")).checkpoint()
     sources = documents.groupBy("source").agg(F.sum("size").alias("size"))
     order = [F.col("source").isNull(), F.col("source")]
-    sources = sources.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
-    # Parts are in order, and so are the rows in each: together they number all sources.
-    parts = sources.groupBy("part").count()
-    earlier = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
-    sources = sources.join(parts.select("part", earlier.alias("earlier")), "part").select(
-        "source", "size", F.element_at(F.array(*map(F.lit, [3, 1, 2])), (place % 3 + 1).cast("int")).alias("weight")
-    ).checkpoint()
+    # Parts by ranges of sources are in order too.
+    ranges = sources.repartitionByRange(*order).select("*", F.spark_partition_id().alias("range"), F.lit(0).alias("all"), F.lit(1).alias("one")).checkpoint()
+    weight = F.element_at(F.array(*map(F.lit, [3, 1, 2])), (F.col("place") % 3 + 1).cast("int")).alias("weight")
+    sources = sums_before(ranges, ["all"], F.col("range"), order, {"place": "one"}).select("source", "size", weight).checkpoint()
     total = sources.agg(F.sum("size")).first()[0] or 0
     sources = set_targets(sources, 1.5 * total)
     taken = mix_sources(documents, sources).groupBy("doc_id").agg(F.sum("length").alias("taken"))
