@@ -38,6 +38,8 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     """
     said = F.md5(F.concat(F.octet_length("role").cast("string"), F.lit(":"), "role", "text"))
     rows = turns.select("conv_id", "turn", said.alias("said"), F.octet_length("text").cast("long").alias("bytes"), F.lit(1).alias("one"))
+    # From here on no text is moved.
+    rows = rows.checkpoint()
     order = [F.asc_nulls_first("turn"), F.col("said")]
     rows = sums_before(rows, ["conv_id"], stretch_of("turn"), order, {"above": "one"})
     hashes = [*_halves(F.xxhash64("above", "said")), *_halves(F.xxhash64("said", "above"))]
