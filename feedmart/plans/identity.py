@@ -17,6 +17,8 @@ from feedmart.operators.copies import copy_groups
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.operators.spelling import close_pairs
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import FeedTables
 
@@ -82,6 +84,57 @@ def possible_duplicate_identities(spark: SparkSession, tables_dir: str) -> DataF
     return per_identity.where(F.col("consumer_keys") >= 2)
 
 
+# Spellings of a person's name in one household differ by at most so many characters.
+NAME_EDITS = 3
+
+
+def _people(rows: DataFrame) -> DataFrame:
+    """Consumer key, and household, birth year and full name where a row has them all."""
+
+    def part(name: str):
+        return F.when(F.trim(col(name)) != F.lit(""), F.upper(F.trim(col(name))))
+
+    born = F.trim(col(BIRTH_YEAR_COLUMN))
+    return rows.select(
+        consumer_key(col(CONSUMER_LINK)).alias("consumer_key"),
+        household(col(ADDRESS_LINK)).alias("household"),
+        F.when(~born.isin("", "0000"), born).alias("birth_year"),
+        F.concat(part(FIRST_NAME_COLUMN), F.lit(" "), part(LAST_NAME_COLUMN)).alias("name"),
+    ).where(F.col("consumer_key").isNotNull())
+
+
+def person_links(people: DataFrame, edits: int = NAME_EDITS) -> DataFrame:
+    """Give the consumer keys of one person the smallest of them as ``person_id``.
+
+    Keys belong together if they share a household and a birth year under names at most ``edits``
+    characters apart, directly or through other keys. Rows without all of these match nothing.
+    """
+    ensure_checkpoint_dir(people.sparkSession)
+    people = people.distinct().checkpoint()
+    spelled = ["household", "birth_year", "name"]
+    known = people.dropna(subset=spelled)
+    identity = F.concat_ws("\n", *spelled)
+    # One key stands for all that share a spelling, so that large groups of copies stay small.
+    spellings = known.groupBy(*spelled).agg(F.min("consumer_key").alias("key")).withColumn("id", identity)
+    spellings = spellings.withColumnRenamed("name", "text").checkpoint()
+    pairs = close_pairs(spellings, ["household", "birth_year"], edits)
+    pair = F.concat_ws("\n\n", "one", "other")
+    links = [known.select(F.col("consumer_key").alias("member"), identity.alias("group"))]
+    for side in ("one", "other"):
+        keys = spellings.select(F.col("id").alias(side), F.col("key").alias("member"))
+        links.append(pairs.join(keys, side).select("member", pair.alias("group")))
+    labels = bipartite_components(people.select(F.col("consumer_key").alias("member")), links[0].union(links[1]).union(links[2]))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("links"))
+    return labels.join(sizes, "component").select(
+        F.col("member").alias("consumer_key"), F.col("component").alias("person_id"), "links"
+    )
+
+
+def resolve_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One id for each person across consumer links and listed deliveries, despite misspelled names."""
+    return person_links(_people(FeedTables(spark, tables_dir).listed_rows()))
+
+
 def household_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers grouped into clusters connected by shared households, all listed deliveries."""
     rows = FeedTables(spark, tables_dir).listed_rows().select(

@@ -89,6 +89,50 @@ def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# An upload that follows the one before it sooner than this belongs to the same session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def upload_sessions(landing_log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Uploads of each delivery's data files, grouped into sessions without a gap.
+
+    Uploads in the same stretch of ``gap_seconds`` on the clock are always closer than a gap, so
+    they are first summed by stretch. Only these sums, whose number depends on the time and not on
+    the number of files, are put in order per delivery.
+    """
+    key = F.col("object_key")
+    data_file = key.startswith(FEED_PREFIX) & key.rlike(r"^[^/]+/[^/]+/[^/]+/[^/]+\.snappy\.parquet$")
+    uploads = landing_log.where(F.col("event_name").startswith(CREATED_PREFIX) & data_file).dropDuplicates(["message_id"])
+    uploads = uploads.select(
+        delivery_of_key(key).alias(DELIVERY_COLUMN),
+        "object_key",
+        "event_ts",
+        F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+        F.floor(F.unix_micros("event_ts") / (gap_seconds * 1_000_000)).alias("stretch"),
+    )
+    per_file = uploads.groupBy(DELIVERY_COLUMN, "stretch", "object_key").agg(
+        F.count(F.lit(1)).alias("uploads"), F.sum("size_bytes").alias("bytes"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
+    )
+    stretches = per_file.groupBy(DELIVERY_COLUMN, "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(DELIVERY_COLUMN).orderBy("stretch")
+    waited = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(in_order)
+    starts = stretches.withColumn("starts", F.when(waited < gap_seconds * 1_000_000, None).otherwise(F.col("first")))
+    session = F.last("starts", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = per_file.join(starts.select(DELIVERY_COLUMN, "stretch", session.alias("session_start")), [DELIVERY_COLUMN, "stretch"])
+    # Each file once per session, then the session's files.
+    files = placed.groupBy(DELIVERY_COLUMN, "session_start", "object_key").agg(
+        F.sum("uploads").alias("uploads"), F.sum("bytes").alias("bytes"), F.max("last").alias("last")
+    )
+    return files.groupBy(DELIVERY_COLUMN, "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("uploads").alias("uploads"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")
+    )
+
+
+def delivery_upload_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload sessions per delivery: several of them point to a stopped upload or replaced files."""
+    return upload_sessions(FeedTables(spark, tables_dir).landing_log)
+
+
 # Notifications later than this after their event count as late.
 LATE_AFTER_SECONDS = 3600
 
@@ -217,3 +261,17 @@ SELECT p.version_no, CAST(p.written_at AS TIMESTAMP) AS written_at, v.cur AS cur
        (row_number() OVER (ORDER BY p.version_no) = 1)
          OR (lag(v.cur) OVER (ORDER BY p.version_no) IS DISTINCT FROM v.cur) AS changed
 FROM pointer_log p LEFT JOIN v USING (version_no) LEFT JOIN fr ON fr.delivery_id = v.cur"""
+
+DELIVERY_UPLOAD_SESSIONS_SQL = r"""WITH u AS (
+    SELECT DISTINCT message_id, split_part(object_key, '/', 3) AS delivery_id, object_key, event_ts, coalesce(size_bytes, 0) AS size_bytes
+    FROM landing_log
+    WHERE starts_with(event_name, 'ObjectCreated') AND regexp_matches(object_key, '^PROSPECT/feed/[^/]+/[^/]+\.snappy\.parquet$')
+),
+s AS (
+    SELECT *, CASE WHEN event_ts - lag(event_ts) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+    FROM u WINDOW w AS (PARTITION BY delivery_id ORDER BY event_ts)
+),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY delivery_id ORDER BY event_ts) AS session FROM s)
+SELECT delivery_id, CAST(min(event_ts) AS TIMESTAMP) AS session_start, CAST(max(event_ts) AS TIMESTAMP) AS session_end,
+       count(*) AS uploads, count(DISTINCT object_key) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM n GROUP BY delivery_id, session"""

@@ -92,8 +92,9 @@ def publish_product(
     sources: dict[str, str] | None = None,
     household_link: str | None = None,
     raw_zone: str | None = None,
+    feed: str = "consumer_feed",
 ) -> DataFrame:
-    """Publish one product from the current delivery and return its rows.
+    """Publish one product from the current delivery of the table ``feed`` and return its rows.
 
     ``overrides`` maps target columns to replacement types, e.g. ``{"POSTL_CD": "string"}``,
     and ``sources`` maps them to other source columns. ``household_link`` names the feed's
@@ -110,7 +111,7 @@ def publish_product(
     for target, source in (sources or {}).items():
         product = product.override(target, source=source)
     if raw_zone is None:
-        delivered = tables.delivery_rows(delivery_id or tables.pointer.current)
+        delivered = tables.table(feed).where(F.col(DELIVERY_COLUMN) == F.lit(delivery_id or tables.pointer.current))
     else:
         _check_output_path(raw_zone, product_root)
         delivered = read_delivery(spark, raw_zone, delivery_id)
@@ -139,9 +140,9 @@ publish_age = _publish_named("ACXIOM_AGE_DTL")
 publish_age.__doc__ = "Publish the age indicators and age-based area shares product."
 publish_individual = _publish_named(INDIVIDUAL)
 publish_individual.__doc__ = "Publish the individual (name, address, profile) product."
-publish_individual_strict = _publish_named(INDIVIDUAL, zone="strict", strict=True)
+publish_individual_strict = _publish_named(INDIVIDUAL, zone="strict", strict=True, feed="clean_feed")
 publish_individual_strict.__doc__ = (
-    "Publish the individual product, refusing to write if any delivered value would be lost."
+    "Publish the individual product from its own feed, refusing to write if any delivered value would be lost."
 )
 
 # ZIP, ZIP+4 and delivery point as text, so leading zeros and five-digit codes survive.

@@ -39,6 +39,7 @@ CASES = [
     (landing.late_notifications, landing.LATE_NOTIFICATIONS_SQL),
     (landing.out_of_order_deliveries, landing.OUT_OF_ORDER_DELIVERIES_SQL),
     (landing.pointer_resolution_history, landing.POINTER_RESOLUTION_HISTORY_SQL),
+    (landing.delivery_upload_sessions, landing.DELIVERY_UPLOAD_SESSIONS_SQL),
     (steps.scan_latest_batch, steps.SCAN_LATEST_BATCH_SQL),
     (steps.scan_parquet, steps.SCAN_PARQUET_SQL),
     (steps.add_channel_tags, steps.ADD_CHANNEL_TAGS_SQL),

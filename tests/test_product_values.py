@@ -120,7 +120,7 @@ def test_one_load_time_between_start_and_end(spark, digits, job):
 
 
 def test_strict_publish_of_a_clean_delivery(spark, digits, scratch):
-    rows = publish.publish_individual_strict(spark, digits[0], product_root=scratch)
+    rows = publish.publish_product(spark, digits[0], scratch, "individual", strict=True)
     assert rows.count() == ROWS
     assert spark.read.csv(f"{scratch}/ACXIOM_INDIV_DTL", sep="|").count() == ROWS
 

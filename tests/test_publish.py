@@ -129,10 +129,18 @@ def test_strict_refuses_and_keeps_previous_snapshot(spark, sf001, scratch):
     folder = os.path.join(local(scratch), INDIVIDUAL)
     before = sorted(os.listdir(folder))
     with pytest.raises(ValueError, match="POSTL_CD"):
-        publish.publish_individual_strict(spark, sf001, product_root=scratch)
+        publish.publish_product(spark, sf001, scratch, INDIVIDUAL, strict=True)
     assert sorted(os.listdir(folder)) == before
 
 
+def test_strict_publishes_the_clean_feed(spark, sf001, scratch):
+    rows = publish.publish_individual_strict(spark, sf001, product_root=scratch)
+    clean = spark.read.parquet(f"{sf001}/clean_feed.parquet").where("delivery_id = '20240420_restate'")
+    assert rows.count() == clean.count() == spark.read.csv(f"{scratch}/{INDIVIDUAL}", sep="|", multiLine=True).count()
+    with pytest.raises(ValueError, match="would become null"):
+        publish.publish_product(spark, sf001, scratch, INDIVIDUAL, strict=True, feed="clean_feed", delivery_id="20240504_delta")
+
+
 def test_postal_as_text(spark, sf001, scratch):
     df = publish.publish_individual_postal_as_text(spark, sf001, product_root=scratch)
     types = dict(df.dtypes)
