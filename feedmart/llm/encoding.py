@@ -24,10 +24,10 @@ from feedmart.llm.characters import text_groups
 from feedmart.llm.lexicon import Lexicon
 
 LEXICON_WORDS = 100_000
-# Different words that a task counts, or remembers ids of, before it starts afresh.
-REMEMBERED = 200_000
-# A word counts as frequent only where it comes up this often between fresh starts.
-MIN_COUNT = 4
+# Different chunks that a task counts before it passes the counts on.
+COUNTED = 200_000
+# Different chunks that a task remembers tokens of. Up to twice as many are held at a time.
+REMEMBERED = 150_000
 
 _SPACES = r"\t-\r \x85\xa0  -     　"
 _NOT_SPACES = re.compile(f"[^{_SPACES}]+")
@@ -87,16 +87,17 @@ def vocabulary(path: str) -> Vocabulary:
 def build_lexicon(texts: DataFrame, tokenizer: str, text: str = "text", words: int = LEXICON_WORDS) -> Lexicon:
     """Compile the most frequent words of all ``texts``, at most ``words`` of them.
 
-    Tasks drop rare words while they count, which affects only what the lexicon holds.
+    Words are taken in steps of about 5% of their number of occurrences; a step that would make
+    too many is left out as a whole.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, chunks = vocabulary(tokenizer), Counter()
 
-        def frequent() -> pd.DataFrame:
+        def counted() -> pd.DataFrame:
             found = Counter()
             for chunk, times in chunks.items():
-                for word in own.words(chunk) if times >= MIN_COUNT and chunk not in own.special else ():
+                for word in own.words(chunk) if chunk not in own.special else ():
                     found[word] += times
             chunks.clear()
             return pd.DataFrame({"word": pd.Series(list(found), dtype=object), "times": list(found.values())})
@@ -104,52 +105,78 @@ def build_lexicon(texts: DataFrame, tokenizer: str, text: str = "text", words: i
         for frame in frames:
             for one in frame["text"]:
                 chunks.update(own.chunks(one))
-                if len(chunks) > REMEMBERED:
-                    yield frequent()
-        yield frequent()
+                if len(chunks) > COUNTED:
+                    yield counted()
+        yield counted()
 
     counted = texts.select(F.col(text).alias("text")).dropna().mapInPandas(count, "word string, times long")
-    top = counted.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(words)
+    total = counted.groupBy("word").agg(F.sum("times").alias("times")).withColumn("step", F.floor(F.log("times") * 20)).checkpoint()
+    lowest, taken = None, 0
+    for row in total.groupBy("step").count().orderBy(F.desc("step")).collect():
+        taken += row["count"]
+        if taken > words:
+            break
+        lowest = row["step"]
+    frequent = total.where(F.col("step") >= F.lit(lowest)).select("word").collect()
     own = vocabulary(tokenizer)
-    return Lexicon({row["word"].encode("utf-8"): own.merge(row["word"]) for row in top.collect()})
+    return Lexicon({row["word"].encode("utf-8"): own.merge(row["word"]) for row in frequent})
 
 
 def encode(text: Column, tokenizer: str, lexicon: Lexicon) -> Column:
-    """Token ids of a whole text: ``struct<n_tokens long, ids string>``.
+    """Tokens of a whole text: ``struct<n_tokens long, ids string, tokens string>``.
 
-    ``ids`` are decimal numbers with one space between them. A null text counts as empty.
+    ``ids`` are decimal numbers with one space between them, ``tokens`` is what :func:`decode`
+    makes of them. A null text counts as empty.
     """
     shared = SparkSession.active().sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = vocabulary(tokenizer)
-        known: dict[str, tuple[str, int]] = {}
-
-        def learn(chunks: list[str]) -> None:
-            """Remember the ids of chunks that aren't known yet."""
-            split = [own.words(chunk) for chunk in chunks]
+        # Chunks in use move on to the newer part, so only those that are rare are forgotten.
+        known: dict[str, tuple[str, str, int]] = {}
+        older: dict[str, tuple[str, str, int]] = {}
+
+        def learn(chunks: set[str]) -> None:
+            """Remember the tokens of chunks that aren't in the newer part yet."""
+            again = chunks & older.keys()
+            known.update((chunk, older[chunk]) for chunk in again)
+            new = list(chunks - again)
+            split = [own.words(chunk) for chunk in new]
             words = list({word for part in split for word in part})
             found = shared.value.find([word.encode("utf-8") for word in words])
-            ids = {word: one if one is not None else own.merge(word) for word, one in zip(words, found)}
-            for chunk, part in zip(chunks, split):
-                of_chunk = [own.special[chunk]] if chunk in own.special else [i for word in part for i in ids[word]]
-                known[chunk] = " ".join(map(str, of_chunk)), len(of_chunk)
+            texts = {}
+            for word, ids in zip(words, found):
+                ids = [str(i) for i in (ids if ids is not None else own.merge(word))]
+                texts[word] = " ".join(ids), " ".join([own.tokens[i] for i in ids]), len(ids)
+            for chunk, part in zip(new, split):
+                if chunk in own.special:
+                    known[chunk] = str(own.special[chunk]), chunk, 1
+                elif len(part) == 1:
+                    known[chunk] = texts[part[0]]
+                else:
+                    known[chunk] = _joined([texts[word] for word in part])
 
         for batch in batches:
             texts = batch.fillna("").tolist()
-            encoded, counts = [], []
+            encoded = []
             for start, stop in text_groups(texts):
                 chunks = [own.chunks(one) for one in texts[start:stop]]
                 if len(known) > REMEMBERED:
-                    known.clear()
-                learn(list(set().union(*chunks) - known.keys()))
-                for part in chunks:
-                    pairs = [known[chunk] for chunk in part]
-                    encoded.append(" ".join([ids for ids, n in pairs if n]))
-                    counts.append(sum([n for _, n in pairs]))
-            yield pd.DataFrame({"n_tokens": counts, "ids": pd.Series(encoded, dtype=object)})
-
-    return F.pandas_udf(run, "n_tokens long, ids string")(text)
+                    known, older = {}, known
+                learn(set().union(*chunks) - known.keys())
+                encoded += [_joined([known[chunk] for chunk in part]) for part in chunks]
+            yield pd.DataFrame(encoded, columns=["ids", "tokens", "n_tokens"])[["n_tokens", "ids", "tokens"]]
+
+    return F.pandas_udf(run, "n_tokens long, ids string, tokens string")(text)
+
+
+def _joined(parts: list[tuple[str, str, int]]) -> tuple[str, str, int]:
+    """Ids, tokens and their number of consecutive parts of a text; some parts have no tokens."""
+    parts = [part for part in parts if part[2]]
+    if not parts:
+        return "", "", 0
+    ids, tokens, counts = zip(*parts)
+    return " ".join(ids), " ".join(tokens), sum(counts)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:

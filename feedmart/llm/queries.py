@@ -138,12 +138,12 @@ def search_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
+    ensure_checkpoint_dir(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = _documents(spark, tables_dir)
     encoded = documents.select("doc_id", encode(F.col("text"), tokenizer, build_lexicon(documents, tokenizer)).alias("encoded"))
     return encoded.select(
-        "doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("encoded.ids"), tokenizer), 256).alias("decoded_sha256"),
+        "doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"), F.sha2("encoded.tokens", 256).alias("decoded_sha256")
     )
 
 

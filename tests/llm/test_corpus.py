@@ -87,6 +87,7 @@ def test_encoding_and_decoding_match_the_library(spark):
     encoded = encoding.encode(F.col("text"), path, encoding.build_lexicon(table, path))
     rows = table.select("text", encoded.alias("e")).select("text", "e.*", encoding.decode(F.col("e.ids"), path).alias("back")).collect()
     for row in rows:
+        assert row["tokens"] == row["back"]
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert (row["ids"], row["n_tokens"]) == (" ".join(map(str, ids)), len(ids))
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
