@@ -8,6 +8,9 @@ rows and would otherwise form one giant household.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +21,10 @@ from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
 from feedmart.operators.spelling import close_pairs
-from feedmart.session import ensure_checkpoint_dir
+from feedmart.operators.state import Ledger
+from feedmart.session import ensure_checkpoint_dir, job_folder
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
-from feedmart.sources.tables import FeedTables
+from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
 FIRST_NAME_COLUMN = "INPUT_FIRST_NAME_3131"
 LAST_NAME_COLUMN = "INPUT_LAST_NAME_3131"
@@ -242,6 +246,73 @@ def new_consumers_per_delivery(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+# Size of a delivery's consumer summary, as a power of two: counts below it are exact, larger
+# ones are off by about 0.8%.
+SUMMARY_BITS = 14
+
+
+def summarise_consumers(tables: FeedTables, root: str) -> DataFrame:
+    """A mergeable summary of each listed delivery's consumers: ``delivery_id`` and ``consumers``.
+
+    Summaries are kept under ``root`` once a delivery has rows, and only deliveries without one are
+    read. Delivered rows don't change; a correction is a delivery of its own.
+    """
+    spark, listed = tables.spark, tables.pointer.listed
+    ledger = Ledger(spark, f"{root}/ledger")
+    kept = {entry["item"]: entry["detail"] for entry in ledger.entries()}
+    new = [delivery for delivery in listed if delivery not in kept]
+    if new:
+        rows = tables.feed.where(F.col(DELIVERY_COLUMN).isin(new))
+        keys = rows.select(DELIVERY_COLUMN, consumer_key(col(CONSUMER_LINK)).alias("key"))
+        folder = f"{root}/summaries/{uuid.uuid4().hex}"
+        keys.groupBy(DELIVERY_COLUMN).agg(F.theta_sketch_agg("key", SUMMARY_BITS).alias("consumers")).write.parquet(folder)
+        for row in spark.read.parquet(folder).select(DELIVERY_COLUMN).collect():
+            ledger.append(kind="summary", item=row[0], detail=folder)
+            kept[row[0]] = folder
+    folders = sorted({kept[delivery] for delivery in listed if delivery in kept})
+    schema = f"{DELIVERY_COLUMN} string, consumers binary"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).where(F.col(DELIVERY_COLUMN).isin(list(listed)))
+
+
+def delivery_overlap(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Consumers that each set of two or more listed deliveries has in common, and in all.
+
+    Sets grow by one later delivery at a time. Both counts are estimates, exact for small sets.
+    """
+    tables = FeedTables(spark, tables_dir)
+    summaries = summarise_consumers(tables, root or job_folder(spark, "delivery_overlap", tables_dir))
+    listed = tables.pointer.listed
+    places = spark.createDataFrame(list(enumerate(listed, 1)), f"last int, {DELIVERY_COLUMN} string")
+    # A delivery without rows has no summary: it adds no consumer, and no set with it has common ones.
+    single = places.join(summaries, DELIVERY_COLUMN, "left").select(
+        "last", F.array(DELIVERY_COLUMN).alias("deliveries"), F.col("consumers").alias("any"), F.col("consumers").alias("all")
+    )
+    ensure_checkpoint_dir(spark)
+    single = single.checkpoint()
+    added = single.select(F.col("last").alias("next"), F.col("deliveries").alias("delivery"), F.col("all").alias("consumers"))
+    grown, sets = single, []
+    for _ in listed[1:]:
+        later = F.explode(F.expr(f"if(last < {len(listed)}, sequence(last + 1, {len(listed)}), array())")).alias("next")
+        grown = grown.select("*", later).join(added, "next").select(
+            F.col("next").alias("last"),
+            F.concat("deliveries", "delivery").alias("deliveries"),
+            F.coalesce(F.theta_union("any", "consumers", SUMMARY_BITS), "any", "consumers").alias("any"),
+            F.theta_intersection("all", "consumers").alias("all"),
+        )
+        sets.append(grown)
+    if not sets:
+        sets = [single.limit(0)]
+    every = reduce(DataFrame.union, sets)
+    return every.select(
+        F.array_join("deliveries", ",").alias("deliveries"),
+        F.size("deliveries").alias("size"),
+        F.coalesce(F.theta_sketch_estimate("all"), F.lit(0)).alias("in_all"),
+        F.coalesce(F.theta_sketch_estimate("any"), F.lit(0)).alias("in_any"),
+    )
+
+
 # Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 DUPLICATE_CONSUMER_LINKS_SQL = f"""WITH {_CTES},
@@ -293,3 +364,15 @@ SELECT s.k AS consumer_key, a.delivery_id AS from_delivery, b.delivery_id AS to_
        old_hh AS old_household, new_hh AS new_household
 FROM s JOIN listed a ON a.position = s.fp JOIN listed b ON b.position = s.tp
 WHERE old_hh <> new_hh"""
+
+DELIVERY_OVERLAP_SQL = f"""WITH RECURSIVE {_CTES},
+k AS (SELECT DISTINCT {_K} AS k, position FROM consumer_feed JOIN listed USING (delivery_id)),
+s(last, names, places) AS (
+    SELECT position, delivery_id, [position] FROM listed
+    UNION ALL
+    SELECT l.position, s.names || ',' || l.delivery_id, list_append(s.places, l.position) FROM s JOIN listed l ON l.position > s.last
+),
+c AS (SELECT names, len(places) AS size, k, count(*) AS n FROM s JOIN k ON list_contains(s.places, k.position) AND k IS NOT NULL GROUP BY ALL)
+SELECT s.names AS deliveries, CAST(len(s.places) AS INTEGER) AS size,
+       count(*) FILTER (WHERE c.n = len(s.places)) AS in_all, count(c.k) AS in_any
+FROM s LEFT JOIN c ON c.names = s.names WHERE len(s.places) > 1 GROUP BY ALL"""

@@ -8,6 +8,7 @@ so the scan is read once and only one row per group and task is shuffled.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.functions.sql import STATE_SQL as _ST
 from feedmart.functions.sql import TINYINT_VALUE_SQL as _ONE
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.pointer import POINTER_SQL_CTES as _CTES
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
@@ -201,6 +203,33 @@ def indicator_share_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Consumers that must hold a group of interests together: this share of all, and at least so many.
+GROUP_SHARE, GROUP_CONSUMERS = 0.05, 5
+
+
+def interest_groups(spark: SparkSession, tables_dir: str, least: int = 3) -> DataFrame:
+    """Every set of three or more interests that many consumers of the current delivery share."""
+    tables = FeedTables(spark, tables_dir)
+    fields = indicator_fields(tables, INTERESTS)
+    key = consumer_key(col(CONSUMER_LINK)).alias("consumer_key")
+    flags = [F.max(is_one(f)).alias(f"i{i}") for i, f in enumerate(fields)]
+    held = tables.current_rows().where(key.isNotNull()).groupBy(key).agg(*flags)
+    interests = F.array_compact(F.array(*[F.when(F.col(f"i{i}"), F.lit(f.target)) for i, f in enumerate(fields)]))
+    ensure_checkpoint_dir(spark)
+    baskets = held.select(interests.alias("items")).checkpoint()
+    total = baskets.count()
+    if not total:
+        return spark.createDataFrame([], "interests string, size int, consumers long, share double")
+    # The search rounds its limit up, so it gets a slightly lower one; the exact limit follows.
+    support = max(GROUP_SHARE, GROUP_CONSUMERS / total)
+    found = FPGrowth(itemsCol="items", minSupport=min(support, 1.0) * (1 - 1e-9)).fit(baskets).freqItemsets
+    share = F.col("freq") / total
+    enough = (F.size("items") >= least) & (share >= GROUP_SHARE) & (F.col("freq") >= GROUP_CONSUMERS)
+    return found.where(enough).select(
+        F.array_join(F.array_sort("items"), ",").alias("interests"), F.size("items").alias("size"), F.col("freq").alias("consumers"), share.alias("share")
+    )
+
+
 # Cross-check SQL (DuckDB, tables as views under their names) of the reports above.
 
 

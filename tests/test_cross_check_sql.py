@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedmart.plans import audience, history, identity, indicators, landing, quality, steps
+from feedmart.plans import audience, history, identity, indicators, landing, profiles, quality, steps
 from tests.compare import duck, duck_rows, spark_rows
 
 CASES = [
@@ -32,6 +32,8 @@ CASES = [
     (identity.consumer_delivery_history, identity.CONSUMER_DELIVERY_HISTORY_SQL),
     (identity.new_consumers_per_delivery, identity.NEW_CONSUMERS_PER_DELIVERY_SQL),
     (identity.address_moves, identity.ADDRESS_MOVES_SQL),
+    (identity.delivery_overlap, identity.DELIVERY_OVERLAP_SQL),
+    (profiles.frequent_values, profiles.FREQUENT_VALUES_SQL),
     (history.attribute_churn_between_deliveries, history.ATTRIBUTE_CHURN_BETWEEN_DELIVERIES_SQL),
     (history.individual_changes_between_deliveries, history.INDIVIDUAL_CHANGES_BETWEEN_DELIVERIES_SQL),
     (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
