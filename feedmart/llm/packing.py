@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
@@ -20,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedmart.llm.byte_level import byte_characters
 from feedmart.session import ensure_checkpoint_dir
@@ -28,6 +30,20 @@ from feedmart.session import ensure_checkpoint_dir
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The faster encoder fails on about a million white-space characters in a row. Texts with such
+# stretches go to the tokenizers library, which gives the same ids.
+_LONG_SPACE = 100_000
+_has_long_space = re.compile(r"\s{%d}" % _LONG_SPACE).search
+
+
+@cache
+def _library(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @cache
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """Encoding of a byte-level BPE vocabulary in a ``tokenizers`` file, whose ids are merge ranks."""
@@ -55,7 +71,9 @@ def token_pieces(
         for frame in frames:
             rows: dict[str, list] = {name: [] for name in ("id", "piece", "start", "length", "ids")}
             for key, whole in zip(frame["id"], frame["text"]):
-                if any(token in whole for token in special):
+                if len(whole) >= _LONG_SPACE and _has_long_space(whole):
+                    ids = _library(tokenizer).encode(whole, add_special_tokens=False).ids
+                elif any(token in whole for token in special):
                     ids = encoding.encode(whole, allowed_special="all")
                 else:
                     ids = encoding.encode_ordinary(whole)
