@@ -95,8 +95,16 @@ def _count_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sample(rows: DataFrame, n: int) -> DataFrame:
-    """``n`` ids, the same ones however the table is stored."""
-    return rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(n)
+    """``n`` ids, the same ones however the table is stored.
+
+    They have the smallest hashes. A limit for these, with some room, leaves only about ``n``
+    ids to be put in order.
+    """
+    share = (1.1 * n + 100) / max(rows.count(), 1)
+    hashed = rows.select("id", F.xxhash64("id").alias("hash"))
+    if share < 1:
+        hashed = hashed.where(F.col("hash") < int((share - 0.5) * 2**64))
+    return hashed.distinct().orderBy("hash", "id").limit(n).select("id")
 
 
 def _minimise(toxic: list[np.ndarray], other: list[np.ndarray], n_parts: int, prior: float) -> tuple[np.ndarray, float]:
@@ -134,26 +142,33 @@ def _minimise(toxic: list[np.ndarray], other: list[np.ndarray], n_parts: int, pr
 
 
 def fit_toxicity(
-    documents: DataFrame, toxic: DataFrame, prior: float, id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    toxic: DataFrame,
+    prior: float,
+    id: str = "doc_id",
+    text: str = "text",
+    max_toxic: int = MAX_TOXIC,
+    max_unlabelled: int = MAX_UNLABELLED,
 ) -> ToxicityModel:
     """Fit the classifier on ``documents``, of which those with an id in ``toxic`` are confirmed.
 
-    It learns from at most ``MAX_TOXIC`` confirmed and ``MAX_UNLABELLED`` other texts, chosen
-    by a hash of their id. ``prior`` is the share of toxic texts in the collection. Without
+    It learns from at most ``max_toxic`` confirmed and ``max_unlabelled`` other texts, chosen
+    by a hash of their id. ``prior`` is the share of toxic texts in the collection; it counts as
+    at least 0.0001 and at most 0.9999, so that the risk is finite. Without
     a confirmed or an unlabelled text every text scores ``prior``.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna()
-    confirmed = _sample(toxic.select(F.col(id).alias("id")).dropna(), MAX_TOXIC)
+    confirmed = _sample(toxic.select(F.col(id).alias("id")).dropna(), max_toxic)
     chosen = (
-        _sample(rows, MAX_UNLABELLED)
+        _sample(rows, max_unlabelled)
         .withColumn("toxic", F.lit(False))
         .unionByName(confirmed.withColumn("toxic", F.lit(True)))
     )
-    # At most MAX_TOXIC + MAX_UNLABELLED ids are broadcast.
+    # At most max_toxic + max_unlabelled ids are broadcast.
     sample = rows.join(F.broadcast(chosen), "id").select("text", "toxic").checkpoint()
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    prior = min(max(prior, 1e-4), 0.5)
+    prior = min(max(prior, 1e-4), 1 - 1e-4)
     empty = ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), float(np.log(prior / (1 - prior))))
     if len(sizes) < 2:
         return empty
