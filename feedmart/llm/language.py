@@ -24,6 +24,8 @@ from feedmart.llm.sums import PARTS_SCHEMA, add_parts, parts_frame
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 _SLOTS = 128  # letters share this many random vectors; Latin letters have their own
+# Different sequences whose vectors and counts are in memory at a time.
+_SLICE = 4_096
 
 
 @dataclass(frozen=True)
@@ -48,19 +50,32 @@ def _sequence_vectors(sequences: np.ndarray) -> np.ndarray:
     return bound.astype(np.float32)
 
 
-def _sequence_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct three-letter sequences of a group of texts, and each text's counts of them."""
+def _profiles(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
+    """The summed sequence vectors of each group of texts; ``group`` has each text's number.
+
+    Sequences are counted and multiplied a slice at a time, however many a script has.
+    """
     codes, owner = letters(texts)
     slots = np.where((codes >= 97) & (codes <= 122), codes - 96, 27 + codes % 101)
     slots[codes == 0] = 0
     slots = slots.astype(np.int32)
     middle = np.flatnonzero(slots[1:-1]) + 1
     found = (slots[middle - 1] * _SLOTS + slots[middle]) * _SLOTS + slots[middle + 1]
+    of = group[owner[middle]]
     used = np.flatnonzero(np.bincount(found, minlength=_SLOTS**3))
     number = np.zeros(_SLOTS**3, np.int32)
     number[used] = np.arange(len(used))
-    cells = owner[middle].astype(np.int64) * len(used) + number[found]
-    return used, np.bincount(cells, minlength=len(texts) * len(used)).reshape(len(texts), len(used))
+    if len(used) > _SLICE:
+        order = np.argsort(found)
+        found, of = found[order], of[order]
+    profiles = np.zeros((groups, DIMENSIONS))
+    for start in range(0, len(used), _SLICE):
+        part = used[start : start + _SLICE]
+        begin, end = (0, len(found)) if len(used) <= _SLICE else np.searchsorted(found, [part[0], part[-1] + 1])
+        cells = of[begin:end].astype(np.int64) * len(part) + number[found[begin:end]] - start
+        counts = np.bincount(cells, minlength=groups * len(part)).reshape(groups, -1)
+        profiles += counts.astype(np.float32) @ _sequence_vectors(part)
+    return profiles
 
 
 def _language_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,10 +83,8 @@ def _language_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts, languages = frame["text"].tolist(), frame["language"].to_numpy()
         for start, stop in text_groups(texts):
-            used, counts = _sequence_counts(texts[start:stop])
-            names = sorted(set(languages[start:stop]))
-            by_language = np.stack([counts[languages[start:stop] == name].sum(axis=0) for name in names])
-            for name, profile in zip(names, by_language.astype(np.float64) @ _sequence_vectors(used)):
+            names, group = np.unique(languages[start:stop].astype(str), return_inverse=True)
+            for name, profile in zip(names.tolist(), _profiles(texts[start:stop], group, len(names))):
                 sums[name] = sums.get(name, 0) + profile
     yield parts_frame(sums)
 
@@ -101,12 +114,11 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         whole = texts.fillna("").tolist()
         languages, scores = [UNDETERMINED] * len(whole), np.zeros(len(whole))
         for start, stop in text_groups(whole) if model.languages else ():
-            used, counts = _sequence_counts(whole[start:stop])
-            profiles = counts.astype(np.float32) @ _sequence_vectors(used)
+            profiles = _profiles(whole[start:stop], np.arange(stop - start), stop - start)
             length = np.linalg.norm(profiles, axis=1)
             cosines = profiles @ model.prototypes.T / np.maximum(length, 1e-9)[:, None]
             best = cosines.argmax(axis=1)
-            for i in np.flatnonzero(counts.any(axis=1)):
+            for i in np.flatnonzero(length):
                 languages[start + i] = model.languages[best[i]]
                 scores[start + i] = min(max(float(cosines[i, best[i]]), 0.0), 1.0)
         return pd.DataFrame({"language": pd.Series(languages, dtype=object), "score": scores})
