@@ -14,6 +14,8 @@ from feedmart.session import ensure_checkpoint_dir
 # Rows in a block; two blocks of common vector widths and a slice of their product fit in a task.
 BLOCK_ROWS = 8_192
 SLICE_ROWS = 256
+# Candidates are dealt to up to so many lanes, each of which gets a copy of the queries.
+LANES = 1_024
 _BLOCK = "width int, ids binary, vectors binary"
 
 # Picks the best candidates of a slice: (query ids, queries, candidate ids in ascending
@@ -47,7 +49,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
         for width in list(kept):
             yield block(width)
 
-    return rows.mapInPandas(gather, _BLOCK).checkpoint()
+    return rows.mapInPandas(gather, _BLOCK)
 
 
 def best_per_query(queries: DataFrame, candidates: DataFrame, k: int, pick: Pick, score: str) -> DataFrame:
@@ -56,11 +58,16 @@ def best_per_query(queries: DataFrame, candidates: DataFrame, k: int, pick: Pick
     Both tables have a long ``id`` and a finite ``vector``. Only vectors of equal width meet,
     and a query doesn't meet the row with its own id. ``pick`` chooses at least the ``k``
     best of a slice; ``score`` is the SQL type of its scores. Ties go to the smaller id.
-    Each pair of blocks is a task's work, so neither table has to fit anywhere.
+    The lanes' tasks work through pairs of blocks, so neither table has to fit anywhere.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    asked = _blocks(queries.coalesce(max(1, queries.count() // BLOCK_ROWS)))
-    asked = asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    shards = _blocks(candidates).withColumn("lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(LANES))).checkpoint()
+    lanes = [row[0] for row in shards.select("lane").distinct().collect()]
+    # Queries are read where they lie; only they are moved to make full blocks.
+    asked = _blocks(queries.repartition(queries.count() // BLOCK_ROWS + 1)).select(
+        "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        F.explode(F.array(*map(F.lit, lanes)).cast("array<long>")).alias("lane"),
+    )
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -71,13 +78,16 @@ def best_per_query(queries: DataFrame, candidates: DataFrame, k: int, pick: Pick
                 for start in range(0, len(query_ids), SLICE_ROWS):
                     part = query_ids[start : start + SLICE_ROWS]
                     of, found, scores = pick(part, wanted[start : start + SLICE_ROWS], ids, vectors)
-                    yield pd.DataFrame({"query_id": part[of], "vec_id": found, "score": scores})
-
-    pairs = _blocks(candidates).join(asked, "width").drop("width")
-    picked = pairs.mapInPandas(meet, f"query_id long, vec_id long, score {score}")
-    # Each task keeps its own best rows of a query before they are shuffled and merged.
-    rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
-    return picked.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                    yield pd.DataFrame({"lane": row.lane, "query_id": part[of], "vec_id": found, "score": scores})
+
+    tasks = max(len(lanes), 1)
+    pairs = shards.repartition(tasks, "lane").join(asked.repartition(tasks, "lane"), ["lane", "width"])
+    merged = pairs.select("lane", "ids", "vectors", "query_ids", "queries").mapInPandas(meet, f"lane long, query_id long, vec_id long, score {score}")
+    # A query's lists are merged like a tree: those of one task, of some lanes, and all of them.
+    for group in ("lane div 32, query_id", "query_id"):
+        rank = F.expr(f"row_number() over (partition by {group} order by score desc, vec_id)")
+        merged = merged.withColumn("rank", rank).where(F.col("rank") <= k)
+    return merged.select("query_id", "rank", "vec_id", "score")
 
 
 def select_best(scores: np.ndarray, k: int) -> np.ndarray:
