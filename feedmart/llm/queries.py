@@ -70,7 +70,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _documents(spark, tables_dir)
     # The statistics are a few numbers a text: labels join them, and no text is shuffled.
     measured = documents.select("doc_id", text_statistics(F.col("text")).alias("statistics")).checkpoint()
-    labels = read_table(spark, tables_dir, "labels").where(_remainder("doc_id", 5) != 0)
+    labels = read_table(spark, tables_dir, "labels").where(_remainder("doc_id", 5) != 0).select("doc_id", "quality")
     examples = measured.join(labels, "doc_id").select(
         "statistics", F.col("quality").alias("label"), F.xxhash64("doc_id").alias("fold")
     )
