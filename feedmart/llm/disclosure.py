@@ -6,14 +6,15 @@ itself is masked: with IC(e) = -log2 p(e), the information in the entity, and PM
 much of it the term t discloses, IC(e) - PMI(e; t) = -log2 p(e | t) bits stay hidden. Terms
 that leave almost nothing hidden are removed, and those that leave little are generalised to
 a placeholder. p(e | t) is estimated from all texts, smoothed so that a term seen once or twice
-is judged too, but with less certainty than one that always comes with the entity.
+is judged too, but with less certainty than one that always comes with the entity. Words that are
+written with a capital may be names, and little evidence is enough for them.
 
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.joins import join_few
@@ -36,33 +37,44 @@ KINDS = [*PATTERNS, "term"]
 _WORD = r"\G([^\p{L}\p{M}]*+)([\p{L}\p{M}]++)"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# Texts assumed to hold a term without the entity, besides those counted. With one, a term seen
-# a single time leaves one bit hidden, and each further text with the entity leaves less.
-UNSEEN_TEXTS = 1
+# Texts assumed to hold a term without the entity, besides those counted. With one, a name seen
+# a single time leaves one bit hidden, and each further text with the entity leaves less. Other
+# words must stand in three texts or more, always with the entity, to leave as little.
+UNSEEN_TEXTS, UNSEEN_TEXTS_OF_WORDS = 1, 3
 REMOVE_BITS = 0.2
 GENERALISE_BITS = 1.0
 
 _SPAN = "struct<start:int,end:int,value:string>"
+# Long lists are worked through in stretches of this many, long texts in blocks of so many
+# characters, because adding to a list or cutting a text takes as long as it is.
+_STRETCH, _BLOCK = 128, 4_096
 
 
-def _matches(text: str, pattern: str, keep: str = "true") -> Column:
+def _matches(text: str, pattern: str) -> Column:
     """Matches of one of the patterns above in a column, with their places in code points.
 
-    ``keep`` is a condition on the match, ``next['1']``.
+    Places are counted within each stretch of matches first, and each stretch is then moved to
+    where it begins.
     """
     literal = "'" + pattern.replace("\\", "\\\\") + "'"
-    return F.expr(f"""
+    found = f"arrays_zip(regexp_extract_all({text}, {literal}, 1), regexp_extract_all({text}, {literal}, 2))"
+    stretch = f"""
         aggregate(
-            arrays_zip(regexp_extract_all({text}, {literal}, 1), regexp_extract_all({text}, {literal}, 2)),
+            slice(found, i + 1, {_STRETCH}),
             cast(named_struct('at', 0, 'spans', array()) as struct<at:int,spans:array<{_SPAN}>>),
-            (done, next) -> cast(named_struct(
-                'at', done.at + length(next['0']) + length(next['1']),
-                'spans', if({keep}, concat(done.spans, array(named_struct(
-                    'start', done.at + length(next['0']),
-                    'end', done.at + length(next['0']) + length(next['1']),
-                    'value', next['1']))), done.spans)
-            ) as struct<at:int,spans:array<{_SPAN}>>),
-            done -> done.spans)""")
+            (so_far, next) -> named_struct(
+                'at', so_far.at + length(next['0']) + length(next['1']),
+                'spans', concat(so_far.spans, array(named_struct(
+                    'start', so_far.at + length(next['0']),
+                    'end', so_far.at + length(next['0']) + length(next['1']),
+                    'value', next['1'])))))"""
+    begins = "aggregate(stretches, array(0), (begins, stretch) -> concat(begins, array(element_at(begins, -1) + stretch.at)))"
+    moved = "transform(stretch.spans, span -> struct(span.start + begin as start, span.end + begin as end, span.value as value))"
+    # Transforming an array of one gives its element a name, so that it is worked out once.
+    return F.expr(f"""
+        flatten(flatten(transform(array({found}), found -> flatten(transform(
+            array(transform(if(size(found) > 0, sequence(0, size(found) - 1, {_STRETCH}), array()), i -> {stretch})),
+            stretches -> zip_with(stretches, slice({begins}, 1, size(stretches)), (stretch, begin) -> {moved}))))))""")
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -96,8 +108,16 @@ def _spans_of(kind: str, text: str) -> Column:
 
 
 def _terms_of(text: str) -> Column:
-    """The different terms of a text."""
-    return F.filter(F.array_distinct(F.transform(F.split(text, r"[^\p{L}\p{M}]+"), F.lower)), lambda term: term != "")
+    """The different terms of a text, and whether each may be a name: not only in small letters."""
+    words = F.array_distinct(F.split(text, r"[^\p{L}\p{M}]+"))
+    terms = F.filter(F.array_distinct(F.transform(words, F.lower)), lambda term: term != "")
+    # Scripts without capitals tell nothing, so their words may all be names.
+    names = F.transform(F.filter(words, lambda word: (word != F.lower(word)) | (word == F.upper(word))), F.lower)
+
+    def marked(some: Column, name: bool) -> Column:
+        return F.transform(some, lambda term: F.struct(term.alias("term"), F.lit(name).alias("name")))
+
+    return F.concat(marked(F.array_intersect(terms, names), True), marked(F.array_except(terms, names), False))
 
 
 def disclosing_terms(searched: DataFrame, others: DataFrame) -> DataFrame:
@@ -107,24 +127,25 @@ def disclosing_terms(searched: DataFrame, others: DataFrame) -> DataFrame:
     ``text`` of those without any. Returns ``row``, ``term`` and ``hidden_bits``.
     """
     guarded = F.size("entities") > 0
-    terms = searched.select(F.explode(_terms_of("text")).alias("term"), F.when(guarded, F.col("row")).alias("row"))
-    terms = terms.unionByName(others.select(F.explode(_terms_of("text")).alias("term"), F.lit(None).cast("long").alias("row")))
+    terms = searched.select(F.inline(_terms_of("text")), F.when(guarded, F.col("row")).alias("row"))
+    terms = terms.unionByName(others.select(F.inline(_terms_of("text")), F.lit(None).cast("long").alias("row")))
     # A term can only disclose an entity if more than this share of its texts have one.
     # Everyday words drop out here, where each is one row.
     counts = (
         terms.groupBy("term")
-        .agg(F.count("*").alias("anywhere"), F.count("row").alias("guarded"), F.min("row").alias("row"))
+        .agg(F.count("*").alias("anywhere"), F.count("row").alias("guarded"), F.min("row").alias("row"), F.max("name").alias("name"))
         .where(F.col("guarded") > F.col("anywhere") * 2**-GENERALISE_BITS)
         .checkpoint()
     )
-    hidden = F.log2((F.col("anywhere") + UNSEEN_TEXTS) / F.col("together")).alias("hidden_bits")
+    unseen = F.when(F.col("name"), UNSEEN_TEXTS).otherwise(UNSEEN_TEXTS_OF_WORDS)
+    hidden = F.log2((F.col("anywhere") + unseen) / F.col("together")).alias("hidden_bits")
     # Most of the rest stand in a single text, together with all of its entities.
     single = counts.where("anywhere = 1").withColumn("together", F.lit(1)).select("row", "term", hidden)
-    repeated = counts.where("anywhere > 1").select("term", "anywhere")
-    held = searched.where(guarded).select("row", "entities", F.explode(_terms_of("text")).alias("term"))
-    pairs = join_few(held, repeated, "term").select("row", "term", "anywhere", F.explode("entities").alias("entity")).checkpoint()
+    repeated = counts.where("anywhere > 1").select("term", "anywhere", "name")
+    held = searched.where(guarded).select("row", "entities", F.explode(F.transform(_terms_of("text"), lambda t: t["term"])).alias("term"))
+    pairs = join_few(held, repeated, "term").select("row", "term", "anywhere", "name", F.explode("entities").alias("entity")).checkpoint()
     telling = (
-        pairs.groupBy("entity", "term", "anywhere")
+        pairs.groupBy("entity", "term", "anywhere", "name")
         .agg(F.count("*").alias("together"))
         .select("entity", "term", hidden)
         .where(F.col("hidden_bits") <= GENERALISE_BITS)
@@ -144,6 +165,21 @@ def _hiding_little(searched: DataFrame, texts: int) -> list[str]:
     return [row.entity for row in counts.where(F.col("count") > texts * 2**-GENERALISE_BITS).collect()]
 
 
+def _places(searched: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the ``terms`` of each text stand outside its entities: ``start`` and ``end``."""
+    affected = join_few(searched, terms.select("row").distinct().checkpoint(), "row", "left_semi")
+    words = affected.select("row", F.inline(_matches("text", _WORD))).withColumn("term", F.lower("value"))
+    placed = words.join(terms, ["row", "term"]).select("row", "start", "end", "term", "hidden_bits")
+    # An entity overlaps a word if, of those that begin before the word's end, one ends after its start.
+    entities = affected.select("row", F.inline("entities")).select(
+        "row", "start", "end", F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("hidden_bits")
+    )
+    both = placed.unionByName(entities)
+    known = F.when(F.col("term").isNull(), F.col("end"))
+    so_far = Window.partitionBy("row").orderBy(F.when(F.col("term").isNull(), F.col("start")).otherwise(F.col("end") - 1))
+    return both.withColumn("covered", F.max(known).over(so_far)).where("term IS NOT NULL AND coalesce(covered, 0) <= start").drop("covered")
+
+
 def find_personal_data(documents: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
     """Add the places of personal data and of disclosing terms to every document.
 
@@ -167,21 +203,15 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
     named = searched.select("row", "text", entities.alias("entities"))
     known = F.array(*map(F.lit, _hiding_little(named, documents.count()))).cast("array<string>")
     named = named.withColumn("entities", F.array_except("entities", known))
+    terms = disclosing_terms(named, documents.where(~likely).select(F.col(text).alias("text"))).checkpoint()
     hidden = (
-        disclosing_terms(named, documents.where(~likely).select(F.col(text).alias("text")))
+        _places(searched, terms)
         .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "hidden_bits"))).alias("terms"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.lit("term"), "start", "end", "term", "hidden_bits").cast(element))).alias("terms"))
     )
-    places = _matches("text", _WORD, "array_contains(map_keys(terms), lower(next['1']))")
-    outside = F.filter(places, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     spans = F.concat(
         F.expr(f"transform(entities, e -> cast(struct(e.kind, e.start, e.end, e.value, null) as {element}))"),
-        F.when(F.col("terms").isNull(), F.array().cast(f"array<{element}>")).otherwise(
-            F.transform(
-                outside,
-                lambda t: F.struct(F.lit("term"), t["start"], t["end"], F.lower(t["value"]), F.col("terms")[F.lower(t["value"])]).cast(element),
-            )
-        ),
+        F.coalesce("terms", F.array().cast(f"array<{element}>")),
     )
     found = searched.join(hidden, "row", "left").select("document.*", spans.alias("_found"))
     none = documents.where(~likely).withColumn("_found", F.array().cast(f"array<{element}>"))
@@ -195,13 +225,21 @@ def masked(text: str, spans: str) -> Column:
     replaced together by the first one's placeholder.
     """
     label = f"if(span.kind = 'term' and span.hidden_bits <= {REMOVE_BITS}, '', concat('[', upper(span.kind), ']'))"
-    return F.expr(f"""
+    # A span over several blocks is cut; only its first part has the label, and the others come
+    # before any span that begins where they do.
+    parts = f"""
+        flatten(transform({spans}, span -> transform(sequence(span.start div {_BLOCK}, (span.end - 1) div {_BLOCK}), block -> struct(
+            block, greatest(span.start - block * {_BLOCK}, 0) as start, span.start >= block * {_BLOCK} as begins,
+            least(span.end - block * {_BLOCK}, {_BLOCK}) as end, if(span.start >= block * {_BLOCK}, {label}, '') as label))))"""
+    block = f"""
         aggregate(
-            array_sort(transform({spans}, s -> struct(s.start, s.end, s.kind, s.hidden_bits))),
-            cast(named_struct('at', 0, 'done', '') as struct<at:int,done:string>),
-            (so_far, span) -> cast(named_struct(
-                'at', greatest(so_far.at, span.end),
-                'done', if(span.start < so_far.at, so_far.done,
-                    concat(so_far.done, substring({text}, so_far.at + 1, span.start - so_far.at), {label}))
-            ) as struct<at:int,done:string>),
-            so_far -> concat(so_far.done, substring({text}, so_far.at + 1)))""")
+            filter(parts, part -> part.block = i),
+            named_struct('at', 0L, 'done', ''),
+            (so_far, part) -> named_struct(
+                'at', greatest(so_far.at, part.end),
+                'done', if(part.start < so_far.at, so_far.done,
+                    concat(so_far.done, substring(block, int(so_far.at + 1), int(part.start - so_far.at)), part.label))),
+            so_far -> concat(so_far.done, substring(block, int(so_far.at + 1))))"""
+    # ``parts`` is worked out once for all blocks.
+    blocks = f"regexp_extract_all({text}, '(?s).{{1,{_BLOCK}}}', 0)"
+    return F.expr(f"if(size({spans}) = 0, {text}, array_join(flatten(transform(array(array_sort({parts})), parts -> transform({blocks}, (block, i) -> {block}))), ''))")

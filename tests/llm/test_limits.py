@@ -4,6 +4,7 @@ import os
 import random
 import subprocess
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedmart.llm import blocks, packing, queries, toxicity
+from feedmart.llm.disclosure import find_personal_data, masked
 from feedmart.llm.exact_search import exact_top_k
 
 
@@ -90,3 +92,27 @@ print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
 def test_scripts_with_many_letters_take_little_memory():
     done = subprocess.run([sys.executable, "-c", LANGUAGE_MEMORY], capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
     assert int(done.stdout) < 500
+
+
+def test_long_texts_with_personal_data_take_seconds(spark):
+    rng = random.Random(5)
+    words = [f"{''.join(rng.choices('abcdefghijk', k=8)).title()}" for _ in range(40_000)]
+    addresses = [f"10.{i % 250}.{i // 250}.7" for i in range(20_000)]
+    texts = [" ".join(words) + " me@mail.example.org", " ".join(addresses), "é" * 10_000 + " 10.0.0.1 " + "é" * 4_090 + " 10.0.0.2x", "none"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    found = find_personal_data(table).withColumn("clean", masked("text", "spans")).collect()
+    assert time.monotonic() - began < 90
+    clean = {r.doc_id: r.clean for r in found}
+    assert clean[0] == " ".join(["[TERM]"] * len(words)) + " [EMAIL]"
+    assert clean[1] == " ".join(["[IP]"] * len(addresses))
+    assert clean[2] == f"{'é' * 10_000} [IP] {'é' * 4_090} [IP]x"
+    assert clean[3] == "none"
+
+
+def test_rare_words_in_small_letters_stay(spark):
+    # One text with a made-up number, a rare word and a rare name, among everyday texts.
+    texts = ["Call Brantha about the quillop on +1 (555) 010-0001"] + ["Call about the other one"] * 9
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(table).where("doc_id = 0").select(masked("text", "spans")).first()[0]
+    assert found == "Call [TERM] about the quillop on [PHONE]"
