@@ -2,12 +2,14 @@
 
 Each stage takes ``(spark, docs, tables_dir)``. All but the last return documents with the
 columns that they had. ``run`` writes each stage's result to the shared work folder and
-reads it again, so a stage that fails repeats none of the earlier ones' work.
+reads it again, so after a stop the next run goes on with the stage that was not finished.
+
+Null texts count as empty. Repeated rows are treated alike, and tables without rows stay empty.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +21,38 @@ from feedmart.llm.joins import join_few
 from feedmart.llm.language import UNDETERMINED, identify_language
 from feedmart.llm.queries import learn_languages, learn_toxicity, pack_texts
 from feedmart.llm.toxicity import toxicity_score
-from feedmart.session import ensure_checkpoint_dir, read_table, work_root
+from feedmart.operators.state import Ledger, ResumableRun
+from feedmart.session import ensure_checkpoint_dir, job_folder, read_table
+
+# A text of so many characters or more is in a known language only if its letters follow one
+# at least this much. Real texts of this length reach 0.21, random letters rarely 0.15.
+JUDGED_CHARS, LEAST_LIKENESS = 200, 0.15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters."""
+    """Drop documents without letters, and those whose letters follow none of the languages.
+
+    Short texts tell too little for the second rule. Languages are learned from ``lang``; without
+    any, every document goes.
+    """
     use_text_batches(spark)
     found = identify_language(F.col("text"), learn_languages(docs))
-    return docs.where(found["language"] != UNDETERMINED)
+    like_one = (F.length("text") < JUDGED_CHARS) | (found["score"] >= LEAST_LIKENESS)
+    return docs.where((found["language"] != UNDETERMINED) & like_one)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; those without text stay."""
     use_text_batches(spark)
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of similar texts."""
+    """Keep the document with the smallest id of each class of similar texts.
+
+    Documents without words are similar to none, so they all stay.
+    """
     use_text_batches(spark)
     ensure_checkpoint_dir(spark)
     others = similar_texts(docs).where("component_id < doc_id").select("doc_id").distinct().checkpoint()
@@ -45,9 +60,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and remove or generalise the terms that disclose it."""
-    cleaned = find_personal_data(docs, into="spans").withColumn("text", masked("text", "spans"))
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data by placeholders, and remove or generalise the terms that disclose it.
+
+    ``n_chars`` is brought up to date if there is such a column.
+    """
+    cleaned = find_personal_data(docs, into="_personal_data").withColumn("text", masked("text", "_personal_data"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return cleaned.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,10 +87,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``tables_dir``."""
-    folder = f"{work_root(spark)}/feedmart/corpus/{uuid.uuid4().hex}"
+    """Apply all stages to the ``documents`` table in ``tables_dir``.
+
+    A run that was stopped is resumed; after a finished one, a new run starts from the documents.
+    """
+    root = job_folder(spark, "corpus", tables_dir)
+    stages = ResumableRun(Ledger(spark, f"{root}/ledger"), [name for name, _ in STAGES], None, datetime.now(timezone.utc))
+    pending = stages.pending
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{root}/{stages.run_id}/{name}"
+        if name in pending:
+            stage(spark, docs, tables_dir).write.mode("overwrite").parquet(path)
+            stages.commit(name)
+        docs = spark.read.parquet(path)
     return docs
