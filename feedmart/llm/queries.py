@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,9 @@ from feedmart.llm.neighbours import nearest
 from feedmart.llm.packing import pack_pieces, token_pieces
 from feedmart.llm.quality import fit_quality, quality_score, text_statistics
 from feedmart.llm.running import sums_before
-from feedmart.llm.sharding import assign_slots, load_slot_map, place_records, save_slot_map, slot_of, slot_totals
+from feedmart.llm.sharding import assign_slots, latest_slot_map, place_records, save_slot_map, slot_of, slot_totals
 from feedmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
-from feedmart.session import ensure_checkpoint_dir, read_table, work_root
+from feedmart.session import ensure_checkpoint_dir, job_folder, read_table
 
 
 def _remainder(id: str, n: int) -> Column:
@@ -94,7 +93,11 @@ def detect_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
-    """Documents in shards of near-equal bytes; the slot map is stored in the work folder."""
+    """Documents in shards of near-equal bytes.
+
+    The table's slot map is kept in the work folder. When the table has changed, only the slots
+    that must move do, and the edited map becomes the next version.
+    """
     ensure_checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
     records = (
@@ -103,9 +106,12 @@ def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Data
         .checkpoint()
     )
     totals = slot_totals(records)
-    folder = f"{work_root(spark)}/feedmart/slot-maps/{uuid.uuid4().hex}"
-    save_slot_map(spark, folder, 1, assign_slots(totals, shards))
-    placed = place_records(records, totals, load_slot_map(spark, folder), "doc_id")
+    folder = job_folder(spark, "slot-map", tables_dir)
+    version, current = latest_slot_map(spark, folder)
+    slots = assign_slots(totals, shards, current)
+    if slots != current:
+        save_slot_map(spark, folder, version + 1, slots)
+    placed = place_records(records, totals, slots, "doc_id")
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

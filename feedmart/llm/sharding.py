@@ -12,6 +12,7 @@ import heapq
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,17 @@ def load_slot_map(spark: SparkSession, folder: str, version: int | None = None)
     return [row["shard"] for row in chosen.collect()]
 
 
+def latest_slot_map(spark: SparkSession, folder: str) -> tuple[int, list[int] | None]:
+    """The latest version and its map; 0 and None where no map is stored yet."""
+    try:
+        version = spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    return version, load_slot_map(spark, folder, version)
+
+
 def place_records(records: DataFrame, totals: SlotTotals, placed: list[int], order: str) -> DataFrame:
     """Add each record's ``shard`` and its ``slot``: its place in the shard, gapless from 0.
 

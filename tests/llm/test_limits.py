@@ -116,3 +116,18 @@ def test_rare_words_in_small_letters_stay(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_personal_data(table).where("doc_id = 0").select(masked("text", "spans")).first()[0]
     assert found == "Call [TERM] about the quillop on [PHONE]"
+
+
+def test_a_grown_table_keeps_its_slot_map(spark, scratch):
+    schema = "doc_id long, text string"
+
+    def shards(n):
+        spark.createDataFrame([(i, "x" * (i % 50)) for i in range(n)], schema).write.mode("overwrite").parquet(f"{scratch}/documents.parquet")
+        return {r.doc_id: r.shard for r in queries.assign_shards(spark, scratch).select("doc_id", "shard").collect()}
+
+    before, again, after = shards(8_000), shards(8_000), shards(8_400)
+    assert before == again
+    moved = sum(after[i] != shard for i, shard in before.items())
+    assert 0 < len(set(after.values())) == 8 and moved < 400
+    bytes_held = [sum(i % 50 + 1 for i, s in after.items() if s == shard) for shard in range(8)]
+    assert max(bytes_held) - min(bytes_held) <= 0.02 * sum(bytes_held) / 8
