@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.convert import quote
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.components import bipartite_components
-from feedmart.operators.copies import copy_groups
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
 from feedmart.operators.shape import ADDRESS_LINK, CONSUMER_LINK, col
@@ -31,38 +31,26 @@ LAST_NAME_COLUMN = "INPUT_LAST_NAME_3131"
 BIRTH_YEAR_COLUMN = "IBE8623_01"
 
 
-def _all_columns(df: DataFrame):
-    return [col(c) for c in df.columns]
-
-
 def duplicate_consumer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers held by more than one row of the current delivery.
 
-    ``distinct_rows`` tells exact copies (1) from conflicting records (> 1): it is the
-    key's rows minus the surplus copies of each group of identical rows.
+    ``distinct_rows`` tells exact copies (1) from conflicting records (> 1). Rows are compared by
+    two 64-bit hashes of all their columns, so only a few bytes of each row leave its task.
     """
     rows = FeedTables(spark, tables_dir).current_rows()
-    key = consumer_key(col(CONSUMER_LINK))
-    per_key = (
-        rows.select(key.alias("consumer_key"), col(CONSUMER_LINK).alias("_raw"))
-        .where(F.col("consumer_key").isNotNull())
-        .groupBy("consumer_key")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_raw").alias("raw_links"))
-        .where(F.col("rows") > 1)
-    )
-    surplus = (
-        copy_groups(rows)
-        .select(key.alias("consumer_key"), (F.col("_n") - 1).alias("_extra"))
-        .where(F.col("consumer_key").isNotNull())
-        .groupBy("consumer_key")
-        .agg(F.sum("_extra").alias("_extra"))
+    # Hashes skip nulls, so which columns are null is hashed too.
+    values = ", ".join([*map(quote, rows.columns), *[f"{quote(name)} IS NULL" for name in rows.columns]])
+    marked = rows.select(
+        consumer_key(col(CONSUMER_LINK)).alias("consumer_key"),
+        col(CONSUMER_LINK).alias("raw_link"),
+        F.expr(f"xxhash64({values})").alias("one"),
+        F.expr(f"xxhash64('copy', {values})").alias("other"),
     )
-    out = per_key.join(surplus, "consumer_key", "left")
-    return out.select(
-        "consumer_key",
-        "rows",
-        (F.col("rows") - F.coalesce(F.col("_extra"), F.lit(0))).cast("bigint").alias("distinct_rows"),
-        "raw_links",
+    different = marked.where("consumer_key IS NOT NULL").groupBy("consumer_key", "raw_link", "one", "other").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        different.groupBy("consumer_key")
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.countDistinct("raw_link").alias("raw_links"))
+        .where("rows > 1")
     )
 
 
