@@ -27,7 +27,9 @@ from feedmart.session import ensure_checkpoint_dir
 
 # Texts link when 100 * shared >= PERCENT * different shingles of both.
 PERCENT = 80
-GROUPS = 128
+# With so many groups, texts that share a template but not enough else fail the bound, so the pairs
+# to verify grow with the texts and not with their square.
+GROUPS = 512
 BANDS, BAND_ROWS = 24, 3
 # Points on a page, and texts of one band that a tree gets; more are dealt to several trees,
 # each with two parts of the band, so that every pair meets in one.
@@ -53,7 +55,8 @@ def _profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bands = np.arange(BANDS, dtype=np.uint64)
             for values in least.reshape(BAND_ROWS, BANDS).astype(np.uint64):
                 bands = mixed(bands + values * np.uint64(0x9E3779B97F4A7C15))
-            counts = np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4")
+            # Sets are too small for a count to exceed 16 bits: that would take over 30 million shingles.
+            counts = np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u2")
             low, high = (x.sum(dtype=np.uint64).astype(np.int64) for x in (found, mixed(found)))
             rows.append((key, len(found), int(low), int(high), bands.astype(np.int64), counts.tobytes()))
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "low", "high", "bands", "counts"])
@@ -63,7 +66,7 @@ class CountTree:
     """Pages of points with the largest count in each group and the smallest set size."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        self.counts, self.sizes = counts, counts.sum(axis=1)
+        self.counts, self.sizes = counts, counts.sum(axis=1, dtype=np.int64)
         self._order = np.lexsort((counts[:, 1], counts[:, 0], self.sizes))
         starts = np.arange(0, len(counts), PAGE)
         self._most = np.maximum.reduceat(counts[self._order], starts)
@@ -113,7 +116,7 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rest: pd.DataFrame | None = None
 
     def search(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        ids, counts = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, GROUPS)
+        ids, counts = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["counts"]), "<u2").reshape(-1, GROUPS)
         labels = rows["label"].to_numpy() if "label" in rows else None
         tree = rows["tree"].to_numpy()
         starts = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))

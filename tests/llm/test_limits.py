@@ -7,11 +7,12 @@ import sys
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedmart.llm import blocks, packing, queries, toxicity
+from feedmart.llm import blocks, jaccard, packing, queries, toxicity
 from feedmart.llm.disclosure import find_personal_data, masked
 from feedmart.llm.exact_search import exact_top_k
 
@@ -131,3 +132,13 @@ def test_a_grown_table_keeps_its_slot_map(spark, scratch):
     assert 0 < len(set(after.values())) == 8 and moved < 400
     bytes_held = [sum(i % 50 + 1 for i, s in after.items() if s == shard) for shard in range(8)]
     assert max(bytes_held) - min(bytes_held) <= 0.02 * sum(bytes_held) / 8
+
+
+def test_a_common_template_gives_few_pairs_to_verify():
+    # 600 texts share three quarters of their words, too little for a link.
+    rng = random.Random(9)
+    template = " ".join(str(rng.randrange(10**6)) for _ in range(225))
+    texts = [f"{template} {' '.join(str(rng.randrange(10**6)) for _ in range(75))}" for _ in range(600)]
+    frame = pd.concat(jaccard._profile([pd.DataFrame({"id": range(600), "text": texts})]))
+    counts = np.frombuffer(b"".join(frame["counts"]), "<u2").reshape(600, -1)
+    assert len(jaccard._spanning_pairs(counts, None)) < 60
