@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space that may surround a value: space, tab, line ends, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
 # Address link that the vendor uses for "address not resolved"; it is not a household.
 UNRESOLVED_ADDRESS = "0000000000000000"
 
@@ -25,12 +27,12 @@ def _blank_to_null(value: Column) -> Column:
 
 def consumer_key(link: Column) -> Column:
     """Consumer link trimmed and upper-cased; null for null or blank links."""
-    return _blank_to_null(F.upper(F.trim(link)))
+    return _blank_to_null(F.upper(F.btrim(link, F.lit(WHITE_SPACE))))
 
 
 def household(link: Column) -> Column:
     """Address link trimmed and upper-cased; null for null, blank or unresolved links."""
-    norm = F.upper(F.trim(link))
+    norm = F.upper(F.btrim(link, F.lit(WHITE_SPACE)))
     return F.when((norm != F.lit("")) & (norm != F.lit(UNRESOLVED_ADDRESS)), norm)
 
 

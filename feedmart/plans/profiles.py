@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.convert import quote, sql_text
+from feedmart.functions.keys import WHITE_SPACE
 from feedmart.operators.dependencies import column_pairs
 from feedmart.operators.reshape import measure_columns
 from feedmart.plans.quality import NUMERIC_PATTERN
 from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.tables import DELIVERY_COLUMN, FeedTables
 
-WHITE_SPACE = " \t\n\r\f\v"
 # A value is frequent if at least this share of all rows holds it.
 FREQUENT_SHARE = 0.01
 # Values tracked per column: counts are off by less than 0.05% of all rows.
