@@ -22,6 +22,7 @@ from feedmart.session import ensure_checkpoint_dir
 # for each determinant that is searched by value.
 BLOCKS, BLOCK_ROWS = 8, 1_000
 VALUE_ROWS = 5_000
+FIRST_ROWS = 100
 # Dependents of one determinant that are checked in one pass over all rows.
 PER_PASS = 60
 # xxhash64 of a null.
@@ -29,20 +30,24 @@ _NULL = 42
 
 
 def _refuted(hashes: np.ndarray, determinant: int) -> np.ndarray:
-    """Per column, whether two rows agree in the determinant but not in the column."""
-    rows = hashes[hashes[:, determinant] != _NULL]
-    if len(rows) < 2:
-        return np.zeros(hashes.shape[1], bool)
-    rows = rows[np.argsort(rows[:, determinant], kind="stable")]
-    values = rows[:, determinant]
-    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    if len(starts) == len(rows):
-        return np.zeros(hashes.shape[1], bool)
-    known = rows != _NULL
+    """Per column, whether two rows agree in the determinant but not in the column.
+
+    The first rows refute most columns, so only the others are compared over all rows.
+    """
+    refuted = np.zeros(hashes.shape[1], bool)
     limits = np.iinfo(np.int64)
-    least = np.minimum.reduceat(np.where(known, rows, limits.max), starts)
-    most = np.maximum.reduceat(np.where(known, rows, limits.min), starts)
-    return (least < most).any(axis=0)
+    for end in (FIRST_ROWS, len(hashes)):
+        known = np.flatnonzero(hashes[:end, determinant] != _NULL)
+        order = known[np.argsort(hashes[known, determinant], kind="stable")]
+        values, open_ = hashes[order, determinant], np.flatnonzero(~refuted)
+        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+        if len(starts) == len(values):  # no value comes up twice
+            continue
+        rows = hashes[np.ix_(order, open_)]
+        least = np.minimum.reduceat(np.where(rows == _NULL, limits.max, rows), starts)
+        most = np.maximum.reduceat(np.where(rows == _NULL, limits.min, rows), starts)
+        refuted[open_] = (least < most).any(axis=0)
+    return refuted
 
 
 def _search(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
