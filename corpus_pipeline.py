@@ -9,6 +9,7 @@ Null texts count as empty. Repeated rows are treated alike, and tables without r
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,13 +93,15 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     A run that was stopped is resumed; after a finished one, a new run starts from the documents.
     """
     root = job_folder(spark, "corpus", tables_dir)
-    stages = ResumableRun(Ledger(spark, f"{root}/ledger"), [name for name, _ in STAGES], None, datetime.now(timezone.utc))
-    pending = stages.pending
+    ledger = Ledger(spark, f"{root}/ledger")
+    stages = ResumableRun(ledger, [name for name, _ in STAGES], None, datetime.now(timezone.utc))
+    done = {entry["item"]: entry["detail"] for entry in ledger.entries() if entry["run_id"] == stages.run_id}
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        path = f"{root}/{stages.run_id}/{name}"
-        if name in pending:
-            stage(spark, docs, tables_dir).write.mode("overwrite").parquet(path)
-            stages.commit(name)
-        docs = spark.read.parquet(path)
+        if name not in done:
+            # A new folder each time: what a stopped stage left behind is not touched.
+            done[name] = f"{root}/{uuid.uuid4().hex}/{name}"
+            stage(spark, docs, tables_dir).write.parquet(done[name])
+            stages.commit(name, done[name])
+        docs = spark.read.parquet(done[name])
     return docs

@@ -6,6 +6,8 @@ map-side, so a consumer or an address with very many rows is no burden to one ta
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -91,7 +93,7 @@ def _only(values: Column) -> Column:
 
 
 def release_anonymous_profiles(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write consumer profiles without links, names or addresses, and return what was written.
+    """Write consumer profiles without links, names or addresses to a new folder, and return them.
 
     A profile is released with state, birth decade and gender if enough consumers share them,
     else with fewer of them; those that still stand out are withheld.
@@ -111,7 +113,7 @@ def release_anonymous_profiles(spark: SparkSession, tables_dir: str, output_path
     held = F.array_compact(F.array(*[F.when(F.col(f"i{i}"), F.lit(f.target)) for i, f in enumerate(interests)]))
     left = left.select(*traits, held.alias("interests")).checkpoint()
     kinds = dict(left.dtypes)
-    folder = output_path or job_folder(spark, "anonymous_profiles", tables_dir)
+    folder = output_path or f"{job_folder(spark, 'anonymous_profiles', tables_dir)}/{uuid.uuid4().hex}"
     released = []
     for level, kept in enumerate((["state", "birth_decade", "gender"], ["state", "gender"], ["gender"]), start=1):
         sizes = left.groupBy(*kept).agg(F.count(F.lit(1)).alias("sharing")).select(*[F.col(name).alias(f"of_{name}") for name in kept], "sharing")
@@ -122,5 +124,5 @@ def release_anonymous_profiles(spark: SparkSession, tables_dir: str, output_path
         left = sized.where("NOT enough").drop("enough")
     # Rows in random order, so that their place tells nothing about the delivery either.
     every = released[0].unionByName(released[1]).unionByName(released[2])
-    every.repartition(F.rand(5)).write.mode("overwrite").parquet(folder)
+    every.repartition(F.rand(5)).write.parquet(folder)
     return spark.read.parquet(folder)
