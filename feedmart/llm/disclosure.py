@@ -109,15 +109,22 @@ def _spans_of(kind: str, text: str) -> Column:
 
 def _terms_of(text: str) -> Column:
     """The different terms of a text, and whether each may be a name: not only in small letters."""
-    words = F.array_distinct(F.split(text, r"[^\p{L}\p{M}]+"))
-    terms = F.filter(F.array_distinct(F.transform(words, F.lower)), lambda term: term != "")
-    # Scripts without capitals tell nothing, so their words may all be names.
-    names = F.transform(F.filter(words, lambda word: (word != F.lower(word)) | (word == F.upper(word))), F.lower)
 
-    def marked(some: Column, name: bool) -> Column:
-        return F.transform(some, lambda term: F.struct(term.alias("term"), F.lit(name).alias("name")))
+    def written(words: Column) -> Column:
+        # Scripts without capitals tell nothing, so their words may all be names.
+        names = F.filter(words, lambda word: (word != F.lower(word)) | (word == F.upper(word)))
+        return F.struct(F.array_distinct(F.transform(words, F.lower)).alias("terms"), F.transform(names, F.lower).alias("names"))
 
-    return F.concat(marked(F.array_intersect(terms, names), True), marked(F.array_except(terms, names), False))
+    def marked(terms: Column, name: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(name).alias("name")))
+
+    def listed(forms: Column) -> Column:
+        both = forms["terms"], forms["names"]
+        return F.concat(marked(F.array_intersect(*both), True), marked(F.array_except(*both), False))
+
+    # Each step transforms an array of one, so that it is worked out once.
+    words = F.array(F.array_distinct(F.split(text, r"[^\p{L}\p{M}]+")))
+    return F.filter(F.flatten(F.transform(F.transform(words, written), listed)), lambda found: found["term"] != "")
 
 
 def disclosing_terms(searched: DataFrame, others: DataFrame) -> DataFrame:
