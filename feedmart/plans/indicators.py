@@ -8,7 +8,6 @@ so the scan is read once and only one row per group and task is shuffled.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from feedmart.functions.convert import convert, convert_sql
 from feedmart.functions.keys import consumer_key, household, normalise_state
 from feedmart.operators.cooccurrence import pair_counts
 from feedmart.operators.dictionary import INTERESTS, PURCHASES, Field
+from feedmart.operators.itemsets import frequent_sets, pack_baskets
 from feedmart.operators.reshape import measure_columns, unpivot_structs
 from feedmart.functions.sql import CONSUMER_KEY_SQL as _K
 from feedmart.functions.sql import HOUSEHOLD_SQL as _HH
@@ -212,21 +212,21 @@ def interest_groups(spark: SparkSession, tables_dir: str, least: int = 3) -> Dat
     tables = FeedTables(spark, tables_dir)
     fields = indicator_fields(tables, INTERESTS)
     key = consumer_key(col(CONSUMER_LINK)).alias("consumer_key")
-    flags = [F.max(is_one(f)).alias(f"i{i}") for i, f in enumerate(fields)]
+    flags = [F.coalesce(F.max(is_one(f)), F.lit(False)).alias(f"i{i}") for i, f in enumerate(fields)]
     held = tables.current_rows().where(key.isNotNull()).groupBy(key).agg(*flags)
-    interests = F.array_compact(F.array(*[F.when(F.col(f"i{i}"), F.lit(f.target)) for i, f in enumerate(fields)]))
     ensure_checkpoint_dir(spark)
-    baskets = held.select(interests.alias("items")).checkpoint()
-    total = baskets.count()
+    blocks = pack_baskets(held.drop("consumer_key")).checkpoint()
+    total = blocks.agg(F.sum("baskets")).first()[0]
     if not total:
         return spark.createDataFrame([], "interests string, size int, consumers long, share double")
-    # The search rounds its limit up, so it gets a slightly lower one; the exact limit follows.
-    support = max(GROUP_SHARE, GROUP_CONSUMERS / total)
-    found = FPGrowth(itemsCol="items", minSupport=min(support, 1.0) * (1 - 1e-9)).fit(baskets).freqItemsets
-    share = F.col("freq") / total
-    enough = (F.size("items") >= least) & (share >= GROUP_SHARE) & (F.col("freq") >= GROUP_CONSUMERS)
+    # The search gets a slightly lower limit, free of rounding; the exact limit follows.
+    found = frequent_sets(blocks, len(fields), max(GROUP_CONSUMERS, int(GROUP_SHARE * total * (1 - 1e-9))))
+    share = F.col("n") / total
+    enough = (F.size("items") >= least) & (share >= GROUP_SHARE)
+    names = F.array(*[F.lit(f.target) for f in fields])
+    interests = F.array_sort(F.transform("items", lambda i: F.element_at(names, i + 1)))
     return found.where(enough).select(
-        F.array_join(F.array_sort("items"), ",").alias("interests"), F.size("items").alias("size"), F.col("freq").alias("consumers"), share.alias("share")
+        F.array_join(interests, ",").alias("interests"), F.size("items").alias("size"), F.col("n").alias("consumers"), share.alias("share")
     )
 
 
