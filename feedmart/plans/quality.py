@@ -1,17 +1,18 @@
 """Checks and profiles that guard publishing: dictionaries, schemas, row counts, losses.
 
-Per-column measures are computed for all columns in one pass: either a single wide
-aggregate (one row per group, combined map-side) that is unpivoted afterwards, or, where
-exact distinct counts are needed, one explode into (column, value) that is reduced
-map-side before the shuffle.
+Per-column measures are either wide aggregates (one row per group, combined map-side) that
+are unpivoted afterwards, or, where equal values can be handled together, an explode into
+(column, value) that is reduced map-side before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.convert import lost_sql, quote, sql_text
+from feedmart.functions.convert import is_lost, quote, sql_text
 from feedmart.functions.keys import consumer_key, household
 from feedmart.operators.dictionary import HEADER_WIDTH
 from feedmart.operators.copies import copy_groups, fingerprint
@@ -148,18 +149,34 @@ def cast_loss_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def loss_measures(rows: DataFrame, tagged, detail: bool = False, group_by=()) -> DataFrame:
-    """Per (product, field): non-null inputs and values lost by conversion, over ``rows``."""
+def loss_measures(rows: DataFrame, tagged, detail: bool = False, group_by=(), per_pass: int | None = None) -> DataFrame:
+    """Per (product, field): non-null inputs and values lost by conversion, over ``rows``.
+
+    Equal values are counted before they are converted, so each is converted once per group
+    and not once per row. Text targets lose nothing; of their values only the presence counts.
+    ``per_pass`` columns are read at a time; ``rows`` that are costly to read again want all at once.
+    """
+    keep, types = list(group_by), [f.type.strip().lower() for _, f in tagged]
+    inputs = [
+        f"CASE WHEN {quote(f.source)} IS NOT NULL THEN '' END" if kind == "string" else quote(f.source)
+        for (_, f), kind in zip(tagged, types)
+    ]
+    values = _column_values(rows, inputs, keep, per_pass or COLUMNS_PER_PASS)
+    counted = values.groupBy(*keep, "column_index", "value").agg(F.count(F.lit(1)).alias("n"))
+    kind = F.element_at(F.array(*[F.lit(t) for t in types]), F.col("column_index") + 1)
+    lost = F.lit(False)
+    for t in sorted(set(types) - {"string"}):
+        lost = F.when(kind == F.lit(t), is_lost(F.col("value"), t)).otherwise(lost)
+    measured = counted.groupBy(*keep, "column_index").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null_inputs"),
+        F.sum(F.when(lost, F.col("n"))).alias("lost"),
+    )
     labels = ["product_table", "target_column"] + (["source_column", "target_type"] if detail else [])
-    items = []
-    for table, f in tagged:
-        values = [table, f.target] + ([f.source, f.type] if detail else [])
-        exprs = [
-            f"count({quote(f.source)})",
-            f"count(CASE WHEN {lost_sql(f.source, f.type)} THEN 1 END)",
-        ]
-        items.append((values, exprs))
-    return measure_columns(rows, labels, items, ["non_null_inputs", "lost"], group_by=list(group_by))
+    fields = [(i, table, f.target) + ((f.source, f.type) if detail else ()) for i, (table, f) in enumerate(tagged)]
+    named = rows.sparkSession.createDataFrame(fields, ", ".join(["column_index int", *[f"{name} string" for name in labels]]))
+    # Without groups, fields get a row even if there are no rows to measure.
+    out = named.join(measured, "column_index", "inner" if keep else "left")
+    return out.select(*keep, *labels, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in ("non_null_inputs", "lost")])
 
 
 # Plain or exponent decimal notation, after trimming.
@@ -204,15 +221,22 @@ def pct_unit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _column_values(feed: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """One row per (kept columns, column index, value): the explode behind exact profiles.
+# Columns turned into rows per pass. Spark reads and runs narrow passes much faster than one over
+# hundreds of columns, and each pass reads its own columns only.
+COLUMNS_PER_PASS = 40
+
+
+def _column_values(rows: DataFrame, columns: list[str], keep: list[str], per_pass: int = COLUMNS_PER_PASS) -> DataFrame:
+    """One row per (kept columns, column index, value); ``columns`` are SQL expressions of text.
 
-    ``stack`` generates the rows inside generated code without building an array per row,
-    and the column travels as its small integer index rather than as its name.
+    The column travels as its small integer index rather than as its name.
     """
-    args = ", ".join(f"{i}, CAST({quote(c)} AS STRING)" for i, c in enumerate(columns))
-    generator = f"stack({len(columns)}, {args}) AS (column_index, value)"
-    return feed.selectExpr(*[quote(k) for k in keep], generator)
+    parts = []
+    for start in range(0, len(columns), per_pass):
+        generator = f"posexplode(array({', '.join(columns[start : start + per_pass])})) AS (place, value)"
+        part = rows.selectExpr(*[quote(k) for k in keep], generator)
+        parts.append(part.select(*keep, (F.col("place") + start).alias("column_index"), "value"))
+    return reduce(DataFrame.union, parts)
 
 
 def _column_name(columns: list[str]):
@@ -228,7 +252,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     feed = FeedTables(spark, tables_dir).feed
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
-    values = _column_values(feed, columns, [DELIVERY_COLUMN])
+    values = _column_values(feed, [quote(c) for c in columns], [DELIVERY_COLUMN])
     per_value = values.groupBy(DELIVERY_COLUMN, "column_index", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -267,7 +291,7 @@ def column_profile_approx(
     """
     feed = FeedTables(spark, tables_dir).feed
     columns = [c for c in feed.columns if c != DELIVERY_COLUMN]
-    values = _column_values(feed, columns, []).withColumn("column_name", _column_name(columns))
+    values = _column_values(feed, [quote(c) for c in columns], []).withColumn("column_name", _column_name(columns))
     estimated = values.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
         F.approx_count_distinct("value", relative_error).alias("estimate"),
@@ -279,7 +303,7 @@ def column_profile_approx(
     exact = None
     if small:
         exact = (
-            _column_values(feed, small, [])
+            _column_values(feed, [quote(c) for c in small], [])
             .withColumn("column_name", _column_name(small))
             .where(F.col("value").isNotNull())
             .distinct()
