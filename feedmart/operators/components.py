@@ -20,6 +20,30 @@ from pyspark.sql import functions as F
 from feedmart.session import ensure_checkpoint_dir
 
 
+def _spread(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round over links (``m``, ``g``) and labels (``m``, ``label``): new labels, and whether they ``moved``.
+
+    Both inputs grow with the graph, but a few columns of a wide table look small to the
+    optimizer, so the joins ask for a merge and no side is sent whole to every executor.
+    """
+    group_label = links.join(labels.hint("merge"), "m").groupBy("g").agg(F.min("label").alias("glabel"))
+    offered = links.join(group_label.hint("merge"), "g").groupBy("m").agg(F.min("glabel").alias("offer"))
+    propagated = labels.join(offered.hint("merge"), "m", "left").select(
+        "m",
+        F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+    )
+    hops = propagated.select(F.col("m").alias("label"), F.col("label").alias("hop"))
+    return (
+        propagated.join(hops.hint("merge"), "label", "left")
+        .select(
+            "m",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+        )
+        .join(labels.select("m", F.col("label").alias("old")).hint("merge"), "m")
+        .select("m", "label", (F.col("label") < F.col("old")).alias("moved"))
+    )
+
+
 def bipartite_components(
     members: DataFrame,
     edges: DataFrame,
@@ -37,23 +61,7 @@ def bipartite_components(
     labels = members.select(F.col(member).alias("m")).distinct().select("m", F.col("m").alias("label"))
     labels = labels.checkpoint()
     while True:
-        group_label = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
-        offered = links.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("offer"))
-        propagated = labels.join(offered, "m", "left").select(
-            "m",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        hops = propagated.select(F.col("m").alias("label"), F.col("label").alias("hop"))
-        updated = (
-            propagated.join(hops, "label", "left")
-            .select(
-                "m",
-                F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-            )
-            .join(labels.select("m", F.col("label").alias("old")), "m")
-            .select("m", "label", (F.col("label") < F.col("old")).alias("moved"))
-            .checkpoint()
-        )
+        updated = _spread(links, labels).checkpoint()
         changed = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select("m", "label")
         if not changed:

@@ -137,7 +137,7 @@ def household_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = rows.where(F.col("group").isNotNull())
     labels = bipartite_components(members, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(sizes.hint("merge"), "component").select(
         F.col("member").alias("consumer_key"), "component", "component_size"
     )
 

@@ -276,3 +276,13 @@ def test_a_run_keeps_the_items_that_it_started_with(spark, scratch):
     run.commit("b")
     new = ResumableRun(Ledger(spark, scratch), ["a", "b", "c"], None, later)
     assert new.pending == ["a", "b", "c"] and new.load_ts == later
+
+
+def test_component_rounds_send_no_side_to_every_executor(spark):
+    from feedmart.operators.components import _spread
+
+    links = spark.createDataFrame([("a", "x"), ("b", "x")], "m string, g string")
+    labels = spark.createDataFrame([("a", "a"), ("b", "b")], "m string, label string")
+    spread = _spread(links, labels)
+    assert "Broadcast" not in spread._jdf.queryExecution().toString()
+    assert sorted(map(tuple, spread.collect())) == [("a", "a", False), ("b", "a", True)]
