@@ -1,6 +1,8 @@
 """Exact-copy detection on hand-built rows with nulls, blanks and repeats."""
 
-from feedmart.operators.copies import copy_groups, split_by_fingerprint
+import re
+
+from feedmart.operators.copies import PROBED_COLUMNS, copy_groups, split_by_fingerprint
 
 ROWS = [
     ("a", None, "x"),
@@ -44,3 +46,15 @@ def test_copies_of_the_feed(spark, sf001):
         for r in feed.groupBy(*feed.columns).count().where("count > 1").collect()
     )
     assert got == want
+
+
+def test_copies_in_a_wide_table_are_sought_in_some_columns_first(spark, tmp_path):
+    names = [f"c{i}" for i in range(200)]
+    row = ["v"] * 200
+    rows = [row, row, ["w", *row[1:]], [*row[:-1], "w"]] + [[*row[:i], None, *row[i + 1 :]] for i in range(200)]
+    spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).write.parquet(f"{tmp_path}/wide")
+    groups = copy_groups(spark.read.parquet(f"{tmp_path}/wide"))
+    assert [tuple(r) for r in groups.collect()] == [(*row, 2)]
+    plan = spark._jvm.PythonSQLUtils.explainString(groups._jdf.queryExecution(), "formatted")
+    widths = {int(n) for n in re.findall(r"Scan parquet.*\nOutput \[(\d+)\]", plan)}
+    assert max(widths) == 200 and min(widths) <= PROBED_COLUMNS
