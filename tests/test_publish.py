@@ -239,3 +239,16 @@ def test_delivery_publisher_publishes_once(spark, sf001, scratch):
     assert before == after
     commits = [e for e in Ledger(spark, state + "/20240504_delta/ledger").entries() if e["kind"] == "commit"]
     assert len(commits) == 6
+
+
+def test_other_deliveries_are_dropped_before_rows_are_built(spark, sf0001, scratch, monkeypatch):
+    plans, write, before = [], publish.write_delimited, spark.conf.get("spark.sql.codegen.maxFields")
+
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(publish, "write_delimited", noted)
+    publish.publish_all_products(spark, sf0001, product_root=f"{scratch}/products", state_root=f"{scratch}/state")
+    assert len(plans) == len(WIDTHS) and all("Batched: true" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.codegen.maxFields") == before
