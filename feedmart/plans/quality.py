@@ -221,9 +221,9 @@ def pct_unit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Columns turned into rows per pass. Spark reads and runs narrow passes much faster than one over
-# hundreds of columns, and each pass reads its own columns only.
-COLUMNS_PER_PASS = 40
+# Columns turned into rows per pass. Spark reads and runs passes of under 100 columns much faster than
+# one over hundreds. More passes would only read the files' descriptions and the deliveries more often.
+COLUMNS_PER_PASS = 90
 
 
 def _column_values(rows: DataFrame, columns: list[str], keep: list[str], per_pass: int = COLUMNS_PER_PASS) -> DataFrame:

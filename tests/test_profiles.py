@@ -8,7 +8,7 @@ import pytest
 
 from feedmart.operators import dependencies
 from feedmart.operators.dictionary import INTERESTS
-from feedmart.plans import profiles
+from feedmart.plans import profiles, quality
 from feedmart.plans.identity import delivery_overlap
 from feedmart.plans.indicators import interest_groups
 from feedmart.sources.tables import FeedTables
@@ -112,3 +112,8 @@ def test_a_new_delivery_leaves_earlier_summaries(spark, scratch):
     assert listed("abc", "ab") == {"a,b": (2, 10, 60), "a,c": (2, 0, 30), "b,c": (2, 0, 40), "a,b,c": (3, 0, 60)}
     # Only the rows of c are there now: those of a and b are known.
     assert listed("abc", "c") == {"a,b": (2, 10, 60), "a,c": (2, 5, 35), "b,c": (2, 10, 40), "a,b,c": (3, 5, 60)}
+
+
+def test_profile_reads_the_feed_few_times(spark, sf0001):
+    plan = quality.column_profile(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan parquet") < 10 and "Batched: false" not in plan
