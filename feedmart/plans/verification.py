@@ -12,6 +12,7 @@ from feedmart.functions.convert import convert_sql
 from feedmart.operators.dictionary import HEADER_WIDTH, Product
 from feedmart.operators.shape import product_schema
 from feedmart.plans.publish import default_product_root, product_path, publish_all_products
+from feedmart.plans.quality import COLUMNS_PER_PASS
 from feedmart.sources.delimited import DEFAULT_SEPARATOR, read_delimited
 from feedmart.sources.tables import FeedTables
 
@@ -28,13 +29,13 @@ def read_by_position(spark: SparkSession, path: str, product: Product) -> DataFr
     return read_delimited(spark, path, StructType([StructField(f"c{i}", field.dataType) for i, field in enumerate(declared)]))
 
 
-def _values(rows: DataFrame, columns: list[str], published: bool) -> DataFrame:
-    """How often each column has each value, as text; blank text counts as null.
+def _values(rows: DataFrame, columns: list[str], published: bool, first: int = 0) -> DataFrame:
+    """How often each column has each value, as text; blank text counts as null. Places start at ``first``.
 
     The values go from the scan straight into a count within each task, so a value that many
     rows hold crosses the network once per task.
     """
-    entries = ", ".join(f"{i}, nullif(trim(CAST({column} AS STRING)), '')" for i, column in enumerate(columns))
+    entries = ", ".join(f"{i}, nullif(trim(CAST({column} AS STRING)), '')" for i, column in enumerate(columns, first))
     values = rows.selectExpr(f"stack({len(columns)}, {entries}) AS (place, value)")
     counted = values.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
     return counted.select("place", "value", *[F.when(F.lit(published == side), F.col("n")).otherwise(0).alias(name) for side, name in ((True, "published"), (False, "expected"))])
@@ -46,7 +47,10 @@ def compare_snapshot(delivered: DataFrame, published: DataFrame, product: Produc
     ``published`` comes from :func:`read_by_position`. Rows may be in any order; each value read
     back stands for one expected value.
     """
-    expected = _values(delivered, [convert_sql(f.source, f.type) for f in product.fields], False)
+    sources = [convert_sql(f.source, f.type) for f in product.fields]
+    # Each pass reads its own columns only, few enough for Spark to drop other deliveries before it builds rows.
+    passes = range(0, len(sources), COLUMNS_PER_PASS)
+    expected = reduce(DataFrame.union, [_values(delivered, sources[i : i + COLUMNS_PER_PASS], False, i) for i in passes])
     found = _values(published, [f"c{HEADER_WIDTH + i}" for i in range(len(product.fields))], True)
     both = expected.union(found).groupBy("place", "value").agg(F.sum("published").alias("published"), F.sum("expected").alias("expected"))
     known = F.col("value").isNotNull() & (F.col("published") > 0)

@@ -110,3 +110,15 @@ def test_changed_snapshots_are_noticed(spark, current, scratch):
     read.withColumn("more", F.lit(1)).write.option("sep", "|").csv(f"{scratch}/wide")
     with pytest.raises(ValueError, match=INDIVIDUAL):
         verification.read_by_position(spark, f"{scratch}/wide", product)
+
+
+def test_wide_products_are_compared_in_narrow_passes(spark, sf001, scratch):
+    tables = FeedTables(spark, sf001)
+    product = tables.dictionary.get("ACXIOM_POPTN_DTL")
+    publish.publish_population(spark, sf001, product_root=scratch)
+    published = verification.read_by_position(spark, publish.product_path(scratch, product), product)
+    compared = verification.compare_snapshot(tables.current_rows(), published, product)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Batched: true") == 3  # 198 fields, at most 90 at a time
+    found = compared.toPandas()
+    assert list(found.target_column.sort_values()) == sorted(f.target for f in product.fields) and not found.mismatches.any()
