@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +30,23 @@ from feedmart.llm.lexicon import Lexicon
 LEXICON_WORDS = 100_000
 # Different chunks that a task counts before it passes the counts on.
 COUNTED = 200_000
-# Different chunks that a task remembers tokens of. Up to twice as many are held at a time.
-REMEMBERED = 150_000
+# Different chunks that a process remembers tokens of. Up to twice as many are held at a time.
+REMEMBERED = 250_000
+# Characters encoded at once: the more, the fewer chunks are looked up again.
+ENCODED_CHARS = 2_000_000
+
+_ENCODED = pa.struct([("n_tokens", pa.int64()), ("ids", pa.string()), ("tokens", pa.string())])
 
 _SPACES = r"\t-\r \x85\xa0  -     　"
 _NOT_SPACES = re.compile(f"[^{_SPACES}]+")
 # str.split() also splits at these, which aren't white space to the vocabulary.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+_NOT_LATIN = re.compile("[ǰ-\U0010ffff]")
 
 
 def _is_latin(text: str) -> bool:
     """Whether a text has only Latin letters that every version of Unicode treats alike."""
-    return text.isascii() or max(text) < "ǰ"
+    return text.isascii() or not _NOT_LATIN.search(text)
 
 
 class Vocabulary:
@@ -52,10 +61,16 @@ class Vocabulary:
         self._split = tokenizer.pre_tokenizer[0].pre_tokenize_str
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.tokens = {str(i): token for token, i in {**stored["model"]["vocab"], **self.special}.items()}
+        # By id: the id as text, and the token.
+        ids = [str(i) for i in range(max(map(int, self.tokens)) + 1)]
+        self.names = pa.array(ids), pa.array([self.tokens.get(i, "") for i in ids])
         self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._words = regex.compile(pattern.replace(r"\s", _SPACES))
         self._letters = dict(enumerate(byte_characters()))
+        # Chunks in use move on to the newer part, so only those that are rare are forgotten.
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
         """The text, lower-cased, between white space; special tokens are chunks of their own."""
@@ -70,13 +85,31 @@ class Vocabulary:
 
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk."""
-        return self._words.findall(chunk) if _is_latin(chunk) else [word for word, _ in self._split(chunk)]
+        if _is_latin(chunk):
+            return [chunk] if chunk.isalpha() else self._words.findall(chunk)
+        return [word for word, _ in self._split(chunk)]
 
     def merge(self, word: str) -> list[int]:
         """Token ids of a word by the vocabulary's merges."""
         letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
         return [token.id for token in self.merger.tokenize(letters)]
 
+    def remember(self, chunks: list[str], lexicon: Lexicon) -> list[bytes]:
+        """Token ids of different chunks, four bytes each."""
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        missing = [chunk for chunk in chunks if chunk not in known]
+        known.update((chunk, older[chunk]) for chunk in missing if chunk in older)
+        new = [chunk for chunk in missing if chunk not in older]
+        split = [self.words(chunk) for chunk in new]
+        words = list({word for part in split for word in part})
+        found = lexicon.find([word.encode("utf-8") for word in words])
+        ids = {word: array("i", self.merge(word) if one is None else one).tobytes() for word, one in zip(words, found)}
+        known.update((chunk, ids[part[0]] if len(part) == 1 else b"".join([ids[word] for word in part])) for chunk, part in zip(new, split))
+        known.update((chunk, array("i", [self.special[chunk]]).tobytes()) for chunk in self.special.keys() & new)
+        return [known[chunk] for chunk in chunks]
+
 
 @cache
 def vocabulary(path: str) -> Vocabulary:
@@ -130,53 +163,30 @@ def encode(text: Column, tokenizer: str, lexicon: Lexicon) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(lexicon)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary(tokenizer)
-        # Chunks in use move on to the newer part, so only those that are rare are forgotten.
-        known: dict[str, tuple[str, str, int]] = {}
-        older: dict[str, tuple[str, str, int]] = {}
-
-        def learn(chunks: set[str]) -> None:
-            """Remember the tokens of chunks that aren't in the newer part yet."""
-            again = chunks & older.keys()
-            known.update((chunk, older[chunk]) for chunk in again)
-            new = list(chunks - again)
-            split = [own.words(chunk) for chunk in new]
-            words = list({word for part in split for word in part})
-            found = shared.value.find([word.encode("utf-8") for word in words])
-            texts = {}
-            for word, ids in zip(words, found):
-                ids = [str(i) for i in (ids if ids is not None else own.merge(word))]
-                texts[word] = " ".join(ids), " ".join([own.tokens[i] for i in ids]), len(ids)
-            for chunk, part in zip(new, split):
-                if chunk in own.special:
-                    known[chunk] = str(own.special[chunk]), chunk, 1
-                elif len(part) == 1:
-                    known[chunk] = texts[part[0]]
-                else:
-                    known[chunk] = _joined([texts[word] for word in part])
-
         for batch in batches:
-            texts = batch.fillna("").tolist()
-            encoded = []
-            for start, stop in text_groups(texts):
-                chunks = [own.chunks(one) for one in texts[start:stop]]
-                if len(known) > REMEMBERED:
-                    known, older = {}, known
-                learn(set().union(*chunks) - known.keys())
-                encoded += [_joined([known[chunk] for chunk in part]) for part in chunks]
-            yield pd.DataFrame(encoded, columns=["ids", "tokens", "n_tokens"])[["n_tokens", "ids", "tokens"]]
-
-    return F.pandas_udf(run, "n_tokens long, ids string, tokens string")(text)
-
-
-def _joined(parts: list[tuple[str, str, int]]) -> tuple[str, str, int]:
-    """Ids, tokens and their number of consecutive parts of a text; some parts have no tokens."""
-    parts = [part for part in parts if part[2]]
-    if not parts:
-        return "", "", 0
-    ids, tokens, counts = zip(*parts)
-    return " ".join(ids), " ".join(tokens), sum(counts)
+            texts = [text or "" for text in batch.to_pylist()]
+            groups = [_encoded(texts[start:stop], own, shared.value) for start, stop in text_groups(texts, ENCODED_CHARS)]
+            yield pa.concat_arrays(groups) if groups else pa.array([], _ENCODED)
+
+    return F.arrow_udf(run, "n_tokens long, ids string, tokens string")(text)
+
+
+def _encoded(texts: list[str], own: Vocabulary, lexicon: Lexicon) -> pa.Array:
+    """Tokens of some texts; each different chunk is looked up once and put in place by Arrow."""
+    parts = [own.chunks(text) for text in texts]
+    chunks = pa.array([chunk for part in parts for chunk in part], pa.string()).dictionary_encode()
+    known, places = own.remember(chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), lexicon), chunks.indices.to_numpy()
+    lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    counts = lengths[places]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    # Where each token of the texts is among the tokens of the different chunks.
+    tokens = np.repeat((np.cumsum(lengths) - lengths)[places] - ends[:-1], counts) + np.arange(ends[-1])
+    ids = pa.array(np.frombuffer(b"".join(known), np.int32)[tokens])
+    borders = ends[np.cumsum([0, *map(len, parts)])]
+    joined = [pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), names.take(ids)), " ") for names in own.names]
+    return pa.StructArray.from_arrays([pa.array(np.diff(borders)), *joined], fields=list(_ENCODED))
 
 
 def decode(ids: Column, tokenizer: str) -> Column:

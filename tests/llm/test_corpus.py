@@ -93,6 +93,20 @@ def test_encoding_and_decoding_match_the_library(spark):
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_looked_up_once_in_a_process():
+    looked_up = []
+
+    class Words(Lexicon):
+        def find(self, words):
+            looked_up.extend(words)
+            return super().find(words)
+
+    own, empty = encoding.Vocabulary(tokenizer("word_bpe_49k.json")), Words({})
+    first = own.remember(["zebra,", "zebra", "<|endoftext|>", "\x1c"], empty)
+    assert own.remember(["<|endoftext|>", "zebra"], empty) == [first[2], first[1]]
+    assert sorted(looked_up) == sorted({word.encode() for chunk in ("zebra,", "<|endoftext|>", "\x1c") for word in own.words(chunk)})
+
+
 def test_pieces_hold_the_library_ids_and_fill_sequences(spark):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
